@@ -235,3 +235,78 @@ SELECT *,
        ELSE 'quiet' END AS outcome
 FROM p
 """
+
+_READING_COLS = 'seq, id, name, value, "timestamp", device'
+
+# Reference SQL (DuckDB): alerting readings, unchanged.
+ALERTS_SQL = f"SELECT {_READING_COLS} FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert'"
+
+# Reference SQL (DuckDB): alerts per operator.
+ALERTS_EQUAL_SQL = f"SELECT {_READING_COLS} FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert' AND operator = 'EQUAL'"
+ALERTS_GREAT_SQL = f"SELECT {_READING_COLS} FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert' AND operator = 'GREAT'"
+ALERTS_LESS_SQL = f"SELECT {_READING_COLS} FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert' AND operator = 'LESS'"
+
+# Reference SQL (DuckDB): each valid reading with the rule in force.
+RULE_IN_FORCE_SQL = f"""
+SELECT seq, device, rule_seq, rule_id, rule_name, rule_state, rule_timestamp, threshold, operator
+FROM ({READING_OUTCOMES_SQL})
+"""
+
+# Reference SQL (DuckDB): readings recorded without an alert.
+RECORD_WITHOUT_ALERT_SQL = f"SELECT {_READING_COLS}, rule_seq FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'record_only'"
+
+# Reference SQL (DuckDB): alert audit log.
+ALERT_AUDIT_SQL = f"""
+SELECT {_READING_COLS}, rule_seq, rule_id, rule_name, operator, threshold, parsed
+FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert'
+"""
+
+# Reference SQL (DuckDB): unparsable values under a known operator.
+QUARANTINE_INVALID_VALUES_SQL = f"""
+SELECT {_READING_COLS}, rule_seq, 'invalid_value' AS reason FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'invalid'
+"""
+
+# Reference SQL (DuckDB): per-rule judgement counts.
+ALERT_COUNTS_BY_RULE_SQL = f"""
+WITH o AS ({READING_OUTCOMES_SQL}),
+q AS (SELECT DISTINCT seq, device, operator, value FROM alert_rules
+      WHERE device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE'))
+SELECT q.seq AS rule_seq, q.device, q.operator, q.value AS threshold,
+       count(o.seq) AS readings,
+       count(o.seq) FILTER (WHERE o.outcome = 'alert') AS alerts,
+       count(o.seq) FILTER (WHERE o.outcome = 'invalid') AS invalid,
+       count(o.seq) FILTER (WHERE o.outcome = 'record_only') AS record_only
+FROM q LEFT JOIN o ON o.rule_seq = q.seq
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): upper-cased device type per record.
+KEY_BY_DEVICE_TYPE_SQL = "SELECT DISTINCT seq, device, upper(device) AS type_key FROM device_readings WHERE device IS NOT NULL"
+
+# Reference SQL (DuckDB): what-if judgement under today's rules.
+ALERTS_UNDER_ACTIVE_RULES_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, id, name, value, "timestamp", device FROM device_readings
+  WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+    AND device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
+), a AS (
+  SELECT device, operator, value AS threshold FROM (
+    SELECT *, row_number() OVER (PARTITION BY device ORDER BY seq DESC) AS rn FROM alert_rules
+    WHERE device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')) WHERE rn = 1
+), p AS (
+  SELECT r.*, a.operator, a.threshold,
+         CASE WHEN regexp_full_match(r.value, '[+-]?[0-9]+') THEN TRY_CAST(r.value AS INTEGER) END AS parsed
+  FROM r JOIN a USING (device)
+)
+SELECT seq, id, name, value, "timestamp", device FROM p
+WHERE (operator = 'GREAT' AND threshold > parsed) OR (operator = 'LESS' AND threshold < parsed)
+   OR (operator = 'EQUAL' AND threshold = parsed)
+"""
+
+# Reference SQL (DuckDB): candidate rule TEMPERATURE LESS 30 over all history.
+RULE_BACKTEST_SQL = """
+SELECT DISTINCT seq, id, name, value, "timestamp", device FROM device_readings
+WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+  AND device = 'TEMPERATURE' AND regexp_full_match(value, '[+-]?[0-9]+')
+  AND 30 < TRY_CAST(value AS INTEGER)
+"""
