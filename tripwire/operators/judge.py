@@ -64,8 +64,15 @@ def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
 
 
 def prepare_rules(rules: DataFrame, *, ties: tuple[str, ...] = ()) -> DataFrame:
-    """Rules of known device types shaped for the as-of join: seq, device, ties, rule."""
-    return rules.where(known_device("device")).select("seq", "device", *ties, rule_struct(*ties).alias("rule"))
+    """Rules of known device types shaped for the as-of join: seq, device, ties, rule.
+
+    A rule carried over from an earlier run may sort by a position of its own
+    (`seq`) while keeping its identity in `rule_seq`.
+    """
+    struct = rule_struct(*ties)
+    if "rule_seq" in rules.columns:
+        struct = struct.withField("seq", F.coalesce(F.col("rule_seq"), F.col("seq")))
+    return rules.where(known_device("device")).select("seq", "device", *ties, struct.alias("rule"))
 
 
 def classify(

@@ -49,22 +49,27 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
-def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None when there is none."""
+def read_latest(spark: SparkSession, table: str, schema=None, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (below `before`, if given) of a versioned table, or None."""
     versions = committed_versions(spark, table)
+    if before is not None:
+        versions = [v for v in versions if v < before]
     if not versions:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{table}/v={versions[-1]}")
 
 
-def write_version(df: DataFrame, table: str) -> str:
-    """Write `df` as the next version of a versioned table and return its folder.
+def write_version(df: DataFrame, table: str, version: int | None = None) -> str:
+    """Write `df` as a version of a versioned table (default: the next one) and return its folder.
 
     The new version becomes visible only when its write commits, which makes
-    replacing a table that `df` itself reads from safe.
+    replacing a table that `df` itself reads from safe. Writing an explicit
+    version again rewrites it, which keeps a repeated micro-batch idempotent.
     """
-    versions = committed_versions(df.sparkSession, table)
-    target = f"{table}/v={(versions[-1] + 1) if versions else 0}"
+    if version is None:
+        versions = committed_versions(df.sparkSession, table)
+        version = (versions[-1] + 1) if versions else 0
+    target = f"{table}/v={version}"
     df.write.mode("overwrite").parquet(target)
     return target
