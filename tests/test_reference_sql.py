@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tripwire.plans import alerting, readings, rules, state
+from tripwire.plans import alerting, jobs, readings, rules, state
 
 CASES = [
     ("reading_outcomes", alerting.reading_outcomes, alerting.READING_OUTCOMES_SQL, ()),
@@ -28,6 +28,15 @@ CASES = [
     ("validate_rules", rules.validate_rules, rules.VALIDATE_RULES_SQL, ()),
     ("device_state", state.device_state, state.DEVICE_STATE_SQL, ("state_json",)),
     ("device_state_lookup", state.device_state_lookup, state.DEVICE_STATE_LOOKUP_SQL, ("state_json",)),
+    ("alert_json_log", alerting.alert_json_log, alerting.ALERT_JSON_LOG_SQL, ("json",)),
+    ("readings_to_json", readings.readings_to_json, readings.READINGS_TO_JSON_SQL, ("json",)),
+    ("rules_at_seq", rules.rules_at_seq, rules.RULES_AT_SEQ_SQL, ()),
+    ("device_state_changelog", state.device_state_changelog, state.DEVICE_STATE_CHANGELOG_SQL, ("state_json",)),
+    ("device_state_lookup_by_id", state.device_state_lookup_by_id, state.DEVICE_STATE_LOOKUP_BY_ID_SQL, ("state_json",)),
+    ("device_state_as_of", state.device_state_as_of, state.DEVICE_STATE_AS_OF_SQL, ("state_json",)),
+    ("device_state_upsert", state.device_state_upsert, state.DEVICE_STATE_UPSERT_SQL, ("state_json",)),
+    ("incremental_alert_run", jobs.incremental_alert_run, alerting.INCREMENTAL_ALERT_RUN_SQL, ()),
+    ("replay_alert_job", jobs.replay_alert_job, alerting.ALERTS_SQL, ()),
 ]
 
 

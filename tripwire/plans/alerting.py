@@ -310,3 +310,19 @@ WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp"
   AND device = 'TEMPERATURE' AND regexp_full_match(value, '[+-]?[0-9]+')
   AND 30 < TRY_CAST(value AS INTEGER)
 """
+
+# Reference SQL (DuckDB): every alert as its JSON line.
+ALERT_JSON_LOG_SQL = f"""
+SELECT seq, json_object('id', id, 'name', name, 'value', value, 'timestamp', "timestamp", 'device', device)::VARCHAR AS json
+FROM ({READING_OUTCOMES_SQL}) WHERE outcome = 'alert'
+"""
+
+# Reference SQL (DuckDB): the midpoint of arrival, the smallest seq with at
+# least half of the distinct reading positions at or below it.
+CUT_POSITION_SQL = """
+SELECT seq FROM (SELECT DISTINCT seq FROM device_readings) ORDER BY seq
+LIMIT 1 OFFSET (SELECT CAST(ceil(count(DISTINCT seq) / 2) AS BIGINT) - 1 FROM device_readings)
+"""
+
+# Reference SQL (DuckDB): alerts after the midpoint, as the resumed run emits them.
+INCREMENTAL_ALERT_RUN_SQL = f"SELECT * FROM ({ALERTS_SQL}) WHERE seq > ({CUT_POSITION_SQL})"

@@ -49,3 +49,12 @@ SELECT DISTINCT seq, value,
   CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS INTEGER) END AS parsed
 FROM device_readings
 """
+
+# Reference SQL (DuckDB): valid readings as compact JSON.
+READINGS_TO_JSON_SQL = """
+SELECT DISTINCT seq,
+  json_object('id', id, 'name', name, 'value', value, 'timestamp', "timestamp", 'device', device)::VARCHAR AS json
+FROM device_readings
+WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+  AND device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
+"""

@@ -64,3 +64,13 @@ SELECT * FROM (
   FROM alert_rules)
 WHERE reason IS NOT NULL
 """
+
+# Reference SQL (DuckDB): the rule set in force at the midpoint of arrival.
+RULES_AT_SEQ_SQL = """
+SELECT device, seq AS rule_seq, id, name, state, "timestamp", value, operator
+FROM (SELECT *, row_number() OVER (PARTITION BY device ORDER BY seq DESC) AS rn
+      FROM alert_rules WHERE device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
+        AND seq <= (SELECT seq FROM (SELECT DISTINCT seq FROM device_readings) ORDER BY seq
+                    LIMIT 1 OFFSET (SELECT CAST(ceil(count(DISTINCT seq) / 2) AS BIGINT) - 1 FROM device_readings)))
+WHERE rn = 1
+"""

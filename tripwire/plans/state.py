@@ -10,7 +10,7 @@ from tripwire.operators import state as state_ops
 from tripwire.operators.judge import classify
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import invalid_snapshot_rows
-from tripwire.plans.alerting import READING_OUTCOMES_SQL
+from tripwire.plans.alerting import CUT_POSITION_SQL, READING_OUTCOMES_SQL
 from tripwire.schemas import SNAPSHOT_SCHEMA
 from tripwire.sources.store import read_latest, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules, read_snapshot
@@ -108,3 +108,39 @@ WHERE rn = 1
 
 # Reference SQL (DuckDB): device state entries of the TEMPERATURE type.
 DEVICE_STATE_LOOKUP_SQL = f"SELECT id, state_json FROM ({DEVICE_STATE_SQL}) WHERE device = 'TEMPERATURE'"
+
+# Reference SQL (DuckDB): the change history of device state.
+DEVICE_STATE_CHANGELOG_SQL = """
+WITH o AS ({outcomes})
+SELECT device, id, seq,
+       json_object('id', id, 'name', name, 'value', value, 'timestamp', "timestamp", 'device', device)::VARCHAR
+         AS state_json,
+       lag(seq) OVER (PARTITION BY device, id ORDER BY seq) AS previous_seq
+FROM o WHERE outcome IN ('alert', 'record_only')
+""".format(outcomes=READING_OUTCOMES_SQL)
+
+# Reference SQL (DuckDB): the entry of the busiest TEMPERATURE device.
+DEVICE_STATE_LOOKUP_BY_ID_SQL = f"""
+SELECT * FROM ({DEVICE_STATE_SQL})
+WHERE device = 'TEMPERATURE' AND id = (
+  SELECT id FROM device_readings
+  WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+    AND device = 'TEMPERATURE'
+  GROUP BY id ORDER BY count(DISTINCT seq) DESC, id LIMIT 1)
+"""
+
+# Reference SQL (DuckDB): device state from records up to the midpoint of arrival.
+DEVICE_STATE_AS_OF_SQL = (
+    DEVICE_STATE_SQL.replace("FROM device_readings", f"FROM (SELECT * FROM device_readings WHERE seq <= ({CUT_POSITION_SQL}))")
+    .replace("FROM alert_rules", f"FROM (SELECT * FROM alert_rules WHERE seq <= ({CUT_POSITION_SQL}))")
+)
+
+# Reference SQL (DuckDB): saved state merged with this run's; newest per key, this run on ties.
+DEVICE_STATE_UPSERT_SQL = f"""
+SELECT device, id, state_json, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY device, id ORDER BY seq DESC, run DESC) AS rn FROM (
+    SELECT device, id, state_json, seq, 0 AS run FROM device_state_snapshot
+    UNION ALL
+    SELECT device, id, state_json, seq, 1 AS run FROM ({DEVICE_STATE_SQL})))
+WHERE rn = 1
+"""
