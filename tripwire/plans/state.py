@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.values import is_valid_reading
 from tripwire.operators import state as state_ops
+from tripwire.operators.asof import SeqBuckets, plan_buckets
 from tripwire.operators.judge import classify
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import invalid_snapshot_rows
@@ -16,12 +17,12 @@ from tripwire.sources.store import read_latest, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules, read_snapshot
 
 
-def _recorded(spark: SparkSession, data_dir: str, upto: int | None = None) -> DataFrame:
+def _recorded(spark: SparkSession, data_dir: str, upto: int | None = None, buckets: SeqBuckets | None = None) -> DataFrame:
     readings, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
     if upto is not None:
         readings = readings.where(F.col("seq") <= F.lit(upto))
         rules = rules.where(F.col("seq") <= F.lit(upto))
-    return state_ops.recorded(classify(readings, rules))
+    return state_ops.recorded(classify(readings, rules, buckets=buckets))
 
 
 def device_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def device_state_as_of(spark: SparkSession, data_dir: str, seq: int | None = Non
 
 def device_state_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded reading in arrival order per device, with the seq of the entry it replaced."""
-    return state_ops.changelog(_recorded(spark, data_dir))
+    buckets = plan_buckets(read_readings(spark, data_dir).where(is_valid_reading()))
+    return state_ops.changelog(_recorded(spark, data_dir, buckets=buckets), buckets)
 
 
 def device_state_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
