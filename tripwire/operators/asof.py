@@ -46,15 +46,19 @@ class SeqBuckets:
 def plan_buckets(
     readings: DataFrame,
     *,
-    rows_per_bucket: int = 1_000_000,
+    rows_per_bucket: int = 250_000,
     min_buckets: int | None = None,
 ) -> SeqBuckets:
     """Pick bucket bounds so that each bucket holds about `rows_per_bucket` readings.
 
     Reads only the `seq` column (one cheap aggregate). Positions are unique per
     record, so a bucket never holds more records than its width whatever the
-    skew between devices. At least `min_buckets` (default: the cluster's
-    default parallelism) buckets are used so small inputs still spread out.
+    skew between devices or ids. Buckets are equal-width so that assigning one
+    is a single integer division; targeting a few hundred thousand rows per
+    bucket leaves room for uneven arrival density, and adaptive execution
+    packs many small (device type, bucket) groups into each shuffle partition.
+    At least `min_buckets` (default: the cluster's default parallelism)
+    buckets are used so small inputs still spread out.
     """
     spark = readings.sparkSession
     row = readings.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
