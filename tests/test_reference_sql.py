@@ -22,6 +22,7 @@ CASES = [
     ("alerts_under_active_rules", alerting.alerts_under_active_rules, alerting.ALERTS_UNDER_ACTIVE_RULES_SQL, ()),
     ("rule_backtest", alerting.rule_backtest, alerting.RULE_BACKTEST_SQL, ()),
     ("validate_readings", readings.validate_readings, readings.VALIDATE_READINGS_SQL, ()),
+    ("validate_records", readings.validate_records, readings.VALIDATE_RECORDS_SQL, ()),
     ("parse_reading_values", readings.parse_reading_values, readings.PARSE_READING_VALUES_SQL, ()),
     ("active_rules", rules.active_rules, rules.ACTIVE_RULES_SQL, ()),
     ("rule_validity_intervals", rules.rule_validity_intervals, rules.RULE_VALIDITY_INTERVALS_SQL, ()),

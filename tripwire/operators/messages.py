@@ -12,37 +12,45 @@ from tripwire.sources.messages import with_arrival
 MESSAGE_TIES = ("partition", "offset")
 
 
-def _decoded(messages: DataFrame, record) -> DataFrame:
+def decoded(messages: DataFrame, record) -> DataFrame:
+    """Every message with its arrival position, raw payload, decoded fields and `_d_ok`."""
     rows = with_arrival(messages).select(
         "seq", "topic", "partition", "offset", F.col("value").alias("_payload")
     )
     return avro.decode(rows, "_payload", record, prefix="_d")
 
 
+def decoded_fields(decoded_messages: DataFrame, fields) -> DataFrame:
+    """The messages that decoded: seq, partition, offset and the record fields."""
+    return decoded_messages.where("_d_ok").select("seq", "partition", "offset", *fields)
+
+
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Reading messages that decode: seq, partition, offset and the reading fields.
 
     Copies of one message are not removed here; the as-of join drops them in
     the same pass as it orders the records.
     """
-    return _decoded(messages, avro.READING_RECORD).where("_d_ok").select(
-        "seq", "partition", "offset", *READING_FIELDS
-    )
+    return decoded_fields(decoded(messages, avro.READING_RECORD), READING_FIELDS)
 
 
 def decode_rules(messages: DataFrame) -> DataFrame:
     """Rule messages that decode: seq, partition, offset and the rule fields."""
-    return _decoded(messages, avro.RULE_RECORD).where("_d_ok").select("seq", "partition", "offset", *RULE_FIELDS)
+    return decoded_fields(decoded(messages, avro.RULE_RECORD), RULE_FIELDS)
 
 
 def undecodable(messages: DataFrame, record) -> DataFrame:
-    """Messages whose payload does not decode: topic, partition, offset, reason, raw bytes.
+    """Messages whose payload does not decode: topic, partition, offset, reason, raw bytes."""
+    return failures(decoded(messages, record))
+
+
+def failures(decoded_messages: DataFrame) -> DataFrame:
+    """The decode failures among decoded messages, once per message, with the reason.
 
     Failures are found before copies are removed, so only the failing share is shuffled.
     """
     return (
-        _decoded(messages, record)
-        .where(~F.col("_d_ok"))
+        decoded_messages.where(~F.col("_d_ok"))
         .select(
             "topic",
             "partition",

@@ -18,9 +18,9 @@ from tripwire.operators import state as state_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import MESSAGE_TIES, decode_readings as decode_reading_rows
 from tripwire.operators.messages import decode_rules as decode_rule_rows
-from tripwire.operators.messages import undecodable
+from tripwire.operators.messages import decoded, decoded_fields, failures, undecodable
 from tripwire.plans.alerting import alerts as table_alerts
-from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_TOPIC, RECORD_ONLY, RULE_TOPIC
+from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_FIELDS, READING_TOPIC, RECORD_ONLY, RULE_FIELDS, RULE_TOPIC
 from tripwire.sources.messages import read_topic, source_rows, write_topic
 from tripwire.sources.store import committed_versions, read_latest, run_folder, write_version
 from tripwire.sources.tables import READING_MESSAGES_TABLE, RULE_MESSAGES_TABLE, table_path
@@ -143,9 +143,11 @@ def message_alert_job(
     """
     if out is None:
         out = run_folder(spark, "message_alert_job")
-    readings = reading_messages(spark, data_dir, reading_topic)
-    rules = rule_messages(spark, data_dir, rule_topic)
-    judged = classify(decode_reading_rows(readings), decode_rule_rows(rules), ties=MESSAGE_TIES)
+    # Each payload is decoded once: judged rows and the quarantine both read the
+    # persisted decode (recomputed from the topic if an executor is lost).
+    readings = decoded(reading_messages(spark, data_dir, reading_topic), avro.READING_RECORD).persist()
+    rules = decoded(rule_messages(spark, data_dir, rule_topic), avro.RULE_RECORD).persist()
+    judged = classify(decoded_fields(readings, READING_FIELDS), decoded_fields(rules, RULE_FIELDS), ties=MESSAGE_TIES)
     judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
         *reading_columns("partition", "offset"), F.col("rule.seq").alias("rule_seq"), "outcome"
     ).write.mode("overwrite").parquet(f"{out}/judged")
@@ -161,11 +163,13 @@ def message_alert_job(
         "overwrite"
     ).parquet(f"{out}/device_state")
 
-    bad_messages = undecodable(readings, avro.READING_RECORD).unionByName(undecodable(rules, avro.RULE_RECORD))
+    bad_messages = failures(readings).unionByName(failures(rules))
     bad_values = log.where(F.col("outcome") == INVALID).select(
         F.lit(reading_topic).alias("topic"), "partition", "offset", F.lit("invalid_value").alias("reason")
     )
     bad_messages.unionByName(bad_values, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out}/quarantine")
+    readings.unpersist()
+    rules.unpersist()
     return alerts.select("partition", "offset", "topic", "key", "value")
 
 

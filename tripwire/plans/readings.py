@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions.values import is_valid_reading, parse_int32, reading_json
-from tripwire.operators.validation import invalid_readings
-from tripwire.sources.tables import read_readings
+from tripwire.operators.validation import invalid_readings, invalid_rules
+from tripwire.plans.rules import VALIDATE_RULES_SQL
+from tripwire.sources.tables import read_readings, read_rules
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,15 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_readings(read_readings(spark, data_dir))
 
 
+def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and rules a job must not trust, in one table: record, seq, reason."""
+    return (
+        invalid_readings(read_readings(spark, data_dir))
+        .select(F.lit("reading").alias("record"), "seq", "reason")
+        .unionByName(invalid_rules(read_rules(spark, data_dir)).select(F.lit("rule").alias("record"), "seq", "reason"))
+    )
+
+
 def parse_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict text to int32 conversion of every reading value (null when not an int32 text)."""
     return read_readings(spark, data_dir).select("seq", "value", parse_int32("value").alias("parsed")).dropDuplicates(
@@ -58,3 +68,10 @@ FROM device_readings
 WHERE id IS NOT NULL AND name IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
   AND device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
 """
+
+# Reference SQL (DuckDB): reading and rule record checks in one table.
+VALIDATE_RECORDS_SQL = f"""
+SELECT 'reading' AS record, seq, reason FROM ({VALIDATE_READINGS_SQL})
+UNION ALL
+SELECT 'rule' AS record, seq, reason FROM ({VALIDATE_RULES_SQL})
+"""
