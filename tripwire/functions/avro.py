@@ -15,6 +15,7 @@ is not.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,20 @@ RULE_RECORD = (
 _TWO_POW_32 = 1 << 32
 
 
+def _ship_with_tasks() -> None:
+    """Send this module's code along with the decoding tasks.
+
+    Executors then need no installed copy of the package: the batch decoder
+    and the record layouts are serialized by value instead of by import path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
+
+
 def _decode_batch(payloads, record: tuple[Field, ...]):
     """Decode one Arrow array of payloads; returns (columns by field name, ok mask).
 
