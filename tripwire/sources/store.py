@@ -73,3 +73,15 @@ def write_version(df: DataFrame, table: str, version: int | None = None) -> str:
     target = f"{table}/v={version}"
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize `df` as a reliable checkpoint in the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan, so it
+    is computed once; unlike a local checkpoint it survives losing executors.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_folder(df.sparkSession)}/tripwire/checkpoints")
+    return df.checkpoint(eager=True)
