@@ -71,10 +71,12 @@ def test_golden_payloads_decode(spark):
 
 
 def test_golden_payloads_encode(spark):
-    df = spark.createDataFrame([(0, *rec) for _, rec in READING_GOLDEN], READING_SCHEMA)
-    assert [r[0].hex() for r in df.select(avro.encode(avro.READING_RECORD)).collect()] == [h for h, _ in READING_GOLDEN]
-    df = spark.createDataFrame([(0, *rec) for _, rec in RULE_GOLDEN], RULE_SCHEMA)
-    assert [r[0].hex() for r in df.select(avro.encode(avro.RULE_RECORD)).collect()] == [h for h, _ in RULE_GOLDEN]
+    df = spark.createDataFrame([(i, *rec) for i, (_, rec) in enumerate(READING_GOLDEN)], READING_SCHEMA)
+    got = avro.with_encoded(df, avro.READING_RECORD).orderBy("seq").select("payload").collect()
+    assert [r[0].hex() for r in got] == [h for h, _ in READING_GOLDEN]
+    df = spark.createDataFrame([(i, *rec) for i, (_, rec) in enumerate(RULE_GOLDEN)], RULE_SCHEMA)
+    got = avro.with_encoded(df, avro.RULE_RECORD).orderBy("seq").select("payload").collect()
+    assert [r[0].hex() for r in got] == [h for h, _ in RULE_GOLDEN]
     assert df.select(F.col("id").cast("binary")).first()[0].hex() == "303031"
 
 
@@ -163,3 +165,19 @@ def test_message_outcomes_match_asof_sql(spark):
         for r in messages.message_reading_outcomes(spark, data_dir).collect()
     }
     assert got == want
+
+
+def test_encode_decode_round_trip_over_int32_and_lengths(spark):
+    """Random records, int32 extremes and long strings survive encode then decode."""
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        ts = rng.choice([0, -1, 1, 63, 64, -64, -65, 2**31 - 1, -(2**31), rng.randint(-(2**31), 2**31 - 1)])
+        text = "x" * rng.choice([0, 1, 63, 64, 127, 128, 8191, 8192, 20000]) + rng.choice(["", "é", "日本", "\n"])
+        rows.append((i, f"d{i}", text, str(rng.randint(-5, 5)), ts, rng.choice(DEVICE_TYPES)))
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    encoded = avro.with_encoded(df, avro.READING_RECORD).select("seq", F.col("payload").alias("value"))
+    back = avro.decode(encoded, "value", avro.READING_RECORD).orderBy("seq").collect()
+    assert [(r["seq"], r["id"], r["name"], r["value"], r["timestamp"], r["device"]) for r in back] == rows

@@ -190,41 +190,45 @@ def _arrow_type(spark_type):
     return mapping[type(spark_type)]
 
 
-def _varint_hex(value: Column) -> Column:
-    """Hex text of the zig-zag varint of an int32 column."""
-    v = value.cast("long")
-    z = F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
-    count = (
-        F.lit(1)
-        + (z >= 1 << 7).cast("int")
-        + (z >= 1 << 14).cast("int")
-        + (z >= 1 << 21).cast("int")
-        + (z >= 1 << 28).cast("int")
-    )
-    parts = []
+def _varint_bytes(zigzag: Column) -> Column:
+    """The varint bytes of a zig-zag encoded value in [0, 2**32), as binary.
+
+    All five candidate bytes (low 7-bit group first, continuation bit set when
+    higher groups remain) form one 40-bit big-endian number, which is unhexed
+    once and cut to the bytes the value needs.
+    """
+    number = F.lit(0).cast("long")
+    count = F.lit(1)
     for k in range(5):
-        group = F.shiftright(z, 7 * k).bitwiseAND(F.lit(0x7F))
-        byte = F.when(count > k + 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        parts.append(F.when(count > k, F.lpad(F.hex(byte), 2, "0")))
-    return F.concat_ws("", *parts)
+        more = zigzag >= F.lit(1 << (7 * (k + 1)))
+        byte = F.shiftright(zigzag, 7 * k).bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        number = number.bitwiseOR(F.shiftleft(byte, 8 * (4 - k)))
+        if k < 4:
+            count = count + more.cast("int")
+    return F.unhex(F.lpad(F.hex(number), 10, "0")).substr(F.lit(1), count)
 
 
-def encode(record: tuple[Field, ...]) -> Column:
-    """The bare Avro datum of a record whose fields are columns of the same names.
+def with_encoded(df: DataFrame, record: tuple[Field, ...], out: str = "payload") -> DataFrame:
+    """Add `out`, the bare Avro datum of a record whose fields are columns of the same names.
 
     Strings are written as their UTF-8 bytes; enums as the ordinal of their
-    symbol. Callers encode only validated records: a null or unknown value
-    gives a null datum.
+    symbol. Each zig-zag value is computed once in its own projection. Callers
+    encode only validated records: a null or unknown value gives a null datum.
     """
+    staged = df
     pieces = []
-    for field in record:
+    for i, field in enumerate(record):
         col = F.col(field.name)
         if field.kind == "string":
-            raw = col.cast("binary")
-            pieces += [_varint_hex(F.octet_length(raw)), F.hex(raw)]
+            number = F.octet_length(col).cast("long")
         elif field.kind == "int":
-            pieces.append(_varint_hex(col))
+            number = col.cast("long")
         else:
             ordinal = F.array_position(F.array(*[F.lit(s) for s in field.symbols]), col) - 1
-            pieces.append(_varint_hex(F.when(ordinal >= 0, ordinal)))
-    return F.unhex(F.concat(*pieces))
+            number = F.when(ordinal >= 0, ordinal).cast("long")
+        zz = f"_zz{i}"
+        staged = staged.withColumn(zz, F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63)))
+        pieces.append(_varint_bytes(F.col(zz)))
+        if field.kind == "string":
+            pieces.append(col.cast("binary"))
+    return staged.withColumn(out, F.concat(*pieces)).drop(*[f"_zz{i}" for i in range(len(record))])

@@ -62,8 +62,16 @@ def failures(decoded_messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """Key (UTF-8 bytes of id) and value (bare Avro datum) for each reading, other columns kept."""
-    return readings.withColumn("_value", avro.encode(avro.READING_RECORD)).select(
-        *[c for c in readings.columns], F.col("id").cast("binary").alias("key"), F.col("_value").alias("payload")
+def encode_readings(readings: DataFrame, topic: str) -> DataFrame:
+    """Messages for validated readings: topic, key (UTF-8 bytes of id), value (bare Avro datum).
+
+    The other columns of `readings` (but the reading's own `value`, which the
+    message value replaces) are kept, so a caller can order each key's
+    messages by arrival before publishing.
+    """
+    return avro.with_encoded(readings, avro.READING_RECORD, "_datum").select(
+        *[c for c in readings.columns if c not in ("topic", "key", "value")],
+        F.lit(topic).alias("topic"),
+        F.col("id").cast("binary").alias("key"),
+        F.col("_datum").alias("value"),
     )

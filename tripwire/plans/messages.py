@@ -18,7 +18,7 @@ from tripwire.operators import state as state_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import MESSAGE_TIES, decode_readings as decode_reading_rows
 from tripwire.operators.messages import decode_rules as decode_rule_rows
-from tripwire.operators.messages import decoded, decoded_fields, failures, undecodable
+from tripwire.operators.messages import decoded, decoded_fields, encode_readings, failures, undecodable
 from tripwire.plans.alerting import alerts as table_alerts
 from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_FIELDS, READING_TOPIC, RECORD_ONLY, RULE_FIELDS, RULE_TOPIC
 from tripwire.sources.messages import read_topic, source_rows, write_topic
@@ -107,9 +107,7 @@ def active_rules_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alert_messages(alerts: DataFrame, topic: str) -> DataFrame:
-    return alerts.withColumn("topic", F.lit(topic)).withColumn("key", F.col("id").cast("binary")).withColumn(
-        "value", avro.encode(avro.READING_RECORD)
-    )
+    return encode_readings(alerts, topic)
 
 
 def encode_alerts(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPIC) -> DataFrame:

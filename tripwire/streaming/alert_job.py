@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tripwire.functions import avro
 from tripwire.functions.values import reading_json
 from tripwire.operators import rules as rule_ops
 from tripwire.operators.judge import classify, reading_columns
+from tripwire.operators.messages import encode_readings
 from tripwire.operators.validation import invalid_readings
 from tripwire.schemas import ALERT, INVALID, READING_FIELDS, RECORDED_OUTCOMES, RECORD_ONLY, RULE_FIELDS, RULE_SCHEMA
 from tripwire.sources.store import read_latest, write_version
@@ -125,9 +125,7 @@ class JudgeMicroBatch:
                 alerts.select(*reading_columns()).write.mode("overwrite").parquet(f"{store}/alerts/batch={batch_id}")
             else:
                 (
-                    alerts.withColumn("topic", F.lit(self.alert_topic))
-                    .withColumn("key", F.col("id").cast("binary"))
-                    .withColumn("value", avro.encode(avro.READING_RECORD))
+                    encode_readings(alerts.select(*reading_columns(*ties)), self.alert_topic)
                     .repartitionByRange("key", "seq")
                     .sortWithinPartitions("key", "seq")
                     .select(*ties, "seq", "topic", "key", "value")
