@@ -1,4 +1,4 @@
-"""Small hand-built inputs: the unit cases of the original job and a worked scenario.
+"""Small hand-built inputs: single-rule cases and a worked scenario.
 
 Every name is "n"; rule r2 has state 0 and an older timestamp than r1, and r4
 has a null operator, which only table input can carry.

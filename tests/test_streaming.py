@@ -77,3 +77,22 @@ def test_message_stream_equals_message_batch_job(spark):
         messages.device_state_from_messages(spark, data_dir),
         ("state_json",),
     )
+
+
+def test_rule_of_an_earlier_micro_batch_judges_later_arrivals(spark):
+    """Across micro-batches the order is arrival at the job, whatever the positions say."""
+    from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
+    from tripwire.sources.store import run_folder
+    from tripwire.streaming.alert_job import JudgeMicroBatch, tagged
+
+    store = run_folder(spark, "test_arrival_order")
+    body = JudgeMicroBatch(store)
+    no_readings = spark.createDataFrame([], READING_SCHEMA)
+    no_rules = spark.createDataFrame([], RULE_SCHEMA)
+    body(tagged(no_readings, spark.createDataFrame([(10, "r", "n", 1, 0, 5, "GREAT", "PIR")], RULE_SCHEMA)), 0)
+    body(tagged(spark.createDataFrame([(3, "a", "n", "1", 0, "PIR")], READING_SCHEMA), no_rules), 1)
+    body(tagged(no_readings, spark.createDataFrame([(11, "r2", "n", 1, 0, 0, "GREAT", "PIR")], RULE_SCHEMA)), 2)
+    body(tagged(spark.createDataFrame([(12, "a", "n", "1", 0, "PIR")], READING_SCHEMA), no_rules), 3)
+    assert [r["seq"] for r in spark.read.parquet(f"{store}/alerts").collect()] == [3]
+    judged = {r["seq"]: (r["rule_seq"], r["outcome"]) for r in spark.read.parquet(f"{store}/judged").collect()}
+    assert judged == {3: (10, "alert")}

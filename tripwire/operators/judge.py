@@ -42,8 +42,8 @@ def fires(operator: Column, threshold: Column, reading: Column) -> Column:
 def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
     """Add `parsed` and `outcome` to readings carrying the struct `rule`.
 
-    on_error="fail" raises on the first invalid value under a known operator,
-    as the streaming job it replaces would; "quarantine" labels it `invalid`.
+    on_error="fail" raises on the first invalid value under a known operator
+    (a strict job stops on bad input); "quarantine" labels it `invalid`.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
