@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution re-plans joins and coalesces small shuffle partitions at
+# The web UI is off for scheduled jobs. Adaptive execution re-plans joins and coalesces small shuffle partitions at
 # run time; skew handling splits oversized join partitions. Streaming state
 # lives in RocksDB so that device state larger than memory stays on disk.
 RECOMMENDED = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -37,6 +37,7 @@ from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import encode_readings
 from tripwire.operators.validation import invalid_readings
 from tripwire.schemas import ALERT, INVALID, READING_FIELDS, RECORDED_OUTCOMES, RECORD_ONLY, RULE_FIELDS, RULE_SCHEMA
+from tripwire.sources.messages import write_topic
 from tripwire.sources.store import read_latest, write_version
 
 _KIND_RULE, _KIND_READING = 0, 1
@@ -89,10 +90,17 @@ _ACTIVE_RULES = StructType(
 class JudgeMicroBatch:
     """foreachBatch body: judge one micro-batch and write its outputs under `store`."""
 
-    def __init__(self, store: str, ties: tuple[str, ...] = (), alert_topic: str | None = None):
+    def __init__(
+        self,
+        store: str,
+        ties: tuple[str, ...] = (),
+        alert_topic: str | None = None,
+        bootstrap_servers: str | None = None,
+    ):
         self.store = store
         self.ties = ties
         self.alert_topic = alert_topic
+        self.bootstrap_servers = bootstrap_servers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -124,14 +132,17 @@ class JudgeMicroBatch:
             if self.alert_topic is None:
                 alerts.select(*reading_columns()).write.mode("overwrite").parquet(f"{store}/alerts/batch={batch_id}")
             else:
+                messages = encode_readings(alerts.select(*reading_columns(*ties)), self.alert_topic)
                 (
-                    encode_readings(alerts.select(*reading_columns(*ties)), self.alert_topic)
-                    .repartitionByRange("key", "seq")
+                    messages.repartitionByRange("key", "seq")
                     .sortWithinPartitions("key", "seq")
                     .select(*ties, "seq", "topic", "key", "value")
                     .write.mode("overwrite")
                     .parquet(f"{store}/alerts/batch={batch_id}")
                 )
+                if self.bootstrap_servers is not None:
+                    published = spark.read.parquet(f"{store}/alerts/batch={batch_id}")
+                    write_topic(published, self.alert_topic, bootstrap_servers=self.bootstrap_servers)
             bad_values = written.where(F.col("outcome") == INVALID).select(
                 *reading_columns(*ties), F.lit("invalid_value").alias("reason")
             )
@@ -154,13 +165,20 @@ def start_alert_query(
     *,
     ties: tuple[str, ...] = (),
     alert_topic: str | None = None,
+    bootstrap_servers: str | None = None,
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the alert query over two streaming DataFrames; checkpoints offsets every trigger."""
+    """Start the alert query over two streaming DataFrames; checkpoints offsets every trigger.
+
+    With `alert_topic`, alerts are written as messages (key = id, value = Avro
+    reading) in seq order per key, and also published to Kafka when
+    `bootstrap_servers` is given. A replayed micro-batch publishes again:
+    delivery is at least once.
+    """
     writer = (
         tagged(readings, rules, ties)
-        .writeStream.foreachBatch(JudgeMicroBatch(store, ties, alert_topic))
+        .writeStream.foreachBatch(JudgeMicroBatch(store, ties, alert_topic, bootstrap_servers))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
