@@ -10,6 +10,7 @@ version in force.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -17,10 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, or the context's checkpoint folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by `spark.checkpoint.dir`, or the context's checkpoint folder.
+
+    On a cluster the setting is required. A local session (one machine, so
+    every task sees the same disk) without it gets a new temporary folder,
+    set as the context's checkpoint folder for later calls.
+    """
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripwire-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
