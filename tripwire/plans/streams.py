@@ -14,11 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.functions import avro
 from tripwire.operators.judge import reading_columns
 from tripwire.operators.messages import MESSAGE_TIES, decode_readings, decode_rules
 from tripwire.operators.state import lookup
-from tripwire.schemas import ALERT_TOPIC, MESSAGE_SCHEMA, READING_SCHEMA, READING_TOPIC, RULE_SCHEMA, RULE_TOPIC
+from tripwire.schemas import ALERT_TOPIC, READING_SCHEMA, READING_TOPIC, RULE_SCHEMA, RULE_TOPIC
 from tripwire.sources.messages import read_topic, with_arrival
 from tripwire.sources.store import run_folder
 from tripwire.sources.tables import READING_MESSAGES_TABLE, RULE_MESSAGES_TABLE, read_readings, read_rules, table_path
