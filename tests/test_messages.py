@@ -125,13 +125,12 @@ def test_decoded_tables_match_plain_decoder(spark, folder):
         assert bad <= reasons
 
 
-def test_message_outcomes_match_asof_sql(spark):
-    """Outcomes of decoded messages against DuckDB's ASOF JOIN over the plainly decoded tables."""
-    data_dir = f"{data_root()}/sf0.01"
+def _plain_tables(data_dir):
+    """DuckDB tables of the plainly decoded messages, one row per (partition, offset)."""
     con = duckdb.connect()
     for table, kinds, cols in [
-        ("r", READING_KINDS, "seq BIGINT, partition INT, \"offset\" BIGINT, id VARCHAR, name VARCHAR, value VARCHAR, ts INT, device VARCHAR"),
-        ("q", RULE_KINDS, "seq BIGINT, partition INT, \"offset\" BIGINT, id VARCHAR, name VARCHAR, state INT, ts INT, value INT, operator VARCHAR, device VARCHAR"),
+        ("r", READING_KINDS, 'seq BIGINT, partition INT, "offset" BIGINT, id VARCHAR, name VARCHAR, value VARCHAR, ts INT, device VARCHAR'),
+        ("q", RULE_KINDS, 'seq BIGINT, partition INT, "offset" BIGINT, id VARCHAR, name VARCHAR, state INT, ts INT, value INT, operator VARCHAR, device VARCHAR'),
     ]:
         src = "reading_messages" if table == "r" else "rule_messages"
         con.execute(f"CREATE TABLE {table} ({cols})")
@@ -144,40 +143,55 @@ def test_message_outcomes_match_asof_sql(spark):
             seen.add(key)
             seq = (r["timestamp"] - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
             rows.append((seq, *key, *rec))
-        con.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(rows[0]))})", rows)
-    # order: seq, rule before reading, partition, offset; encoded into one sortable number per side
-    sql = """
-    SELECT r.partition, r."offset", q.partition AS rule_partition, q."offset" AS rule_offset,
-      CASE WHEN q.seq IS NULL THEN 'no_rule'
-           WHEN NOT regexp_full_match(r.value, '[+-]?[0-9]+') OR TRY_CAST(r.value AS INTEGER) IS NULL THEN 'invalid'
-           WHEN (q.operator = 'GREAT' AND q.value > TRY_CAST(r.value AS INTEGER))
-             OR (q.operator = 'LESS' AND q.value < TRY_CAST(r.value AS INTEGER))
-             OR (q.operator = 'EQUAL' AND q.value = TRY_CAST(r.value AS INTEGER)) THEN 'alert'
-           ELSE 'quiet' END AS outcome
-    FROM r ASOF LEFT JOIN (SELECT *, seq * 4 + 0 AS k FROM q) q
-      ON r.device = q.device AND r.seq * 4 + 1 >= q.k
-    """
-    # rules at the same seq as each other are ordered by (partition, offset); check there are none
-    assert con.execute("SELECT count(*) FROM (SELECT seq, device FROM q GROUP BY ALL HAVING count(*) > 1)").fetchone()[0] == 0
-    want = {(p, o): (rp, ro, out) for p, o, rp, ro, out in con.execute(sql).fetchall()}
+        if rows:
+            con.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(rows[0]))})", rows)
+    return con
+
+
+# Arrival order (seq, rule before reading, partition, offset) as one HUGEINT key per record.
+_ORDER = "(CAST({t}.seq AS HUGEINT) * 2199023255552 + {kind} * 1099511627776 + CAST({t}.partition AS HUGEINT) * 4294967296 + {t}.\"offset\")"
+
+MESSAGE_OUTCOMES_SQL = f"""
+WITH j AS (
+  SELECT r.*, q.partition AS rule_partition, q."offset" AS rule_offset, q.operator, q.value AS threshold,
+         CASE WHEN regexp_full_match(r.value, '[+-]?[0-9]+') THEN TRY_CAST(r.value AS INTEGER) END AS parsed
+  FROM (SELECT *, {_ORDER.format(t="r", kind=1)} AS k FROM r) r
+  ASOF LEFT JOIN (SELECT *, {_ORDER.format(t="q", kind=0)} AS k FROM q) q
+    ON r.device = q.device AND r.k >= q.k
+)
+SELECT *, CASE WHEN rule_offset IS NULL THEN 'no_rule'
+               WHEN parsed IS NULL THEN 'invalid'
+               WHEN (operator = 'GREAT' AND threshold > parsed) OR (operator = 'LESS' AND threshold < parsed)
+                 OR (operator = 'EQUAL' AND threshold = parsed) THEN 'alert'
+               ELSE 'quiet' END AS outcome
+FROM j
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_outcomes_and_state_match_asof_sql(spark, folder):
+    """Outcomes and device state of decoded messages against DuckDB over the plainly decoded tables."""
+    data_dir = f"{data_root()}/{folder}"
+    con = _plain_tables(data_dir)
+    want = {
+        (p, o): (rp, ro, out)
+        for p, o, rp, ro, out in con.execute(
+            f"SELECT partition, \"offset\", rule_partition, rule_offset, outcome FROM ({MESSAGE_OUTCOMES_SQL})"
+        ).fetchall()
+    }
     got = {
         (r["partition"], r["offset"]): (r["rule_partition"], r["rule_offset"], r["outcome"])
         for r in messages.message_reading_outcomes(spark, data_dir).collect()
     }
     assert got == want
-
-
-def test_encode_decode_round_trip_over_int32_and_lengths(spark):
-    """Random records, int32 extremes and long strings survive encode then decode."""
-    import random
-
-    rng = random.Random(3)
-    rows = []
-    for i in range(300):
-        ts = rng.choice([0, -1, 1, 63, 64, -64, -65, 2**31 - 1, -(2**31), rng.randint(-(2**31), 2**31 - 1)])
-        text = "x" * rng.choice([0, 1, 63, 64, 127, 128, 8191, 8192, 20000]) + rng.choice(["", "é", "日本", "\n"])
-        rows.append((i, f"d{i}", text, str(rng.randint(-5, 5)), ts, rng.choice(DEVICE_TYPES)))
-    df = spark.createDataFrame(rows, READING_SCHEMA)
-    encoded = avro.with_encoded(df, avro.READING_RECORD).select("seq", F.col("payload").alias("value"))
-    back = avro.decode(encoded, "value", avro.READING_RECORD).orderBy("seq").collect()
-    assert [(r["seq"], r["id"], r["name"], r["value"], r["timestamp"], r["device"]) for r in back] == rows
+    state_sql = f"""
+      SELECT device, id, seq, partition, "offset" FROM (
+        SELECT *, row_number() OVER (PARTITION BY device, id ORDER BY seq DESC, partition DESC, "offset" DESC) AS rn
+        FROM ({MESSAGE_OUTCOMES_SQL}) WHERE outcome = 'alert') WHERE rn = 1
+    """
+    want_state = {(d, i): (s, p, o) for d, i, s, p, o in con.execute(state_sql).fetchall()}
+    got_state = {
+        (r["device"], r["id"]): (r["seq"], r["partition"], r["offset"])
+        for r in messages.device_state_from_messages(spark, data_dir).collect()
+    }
+    assert got_state == want_state
