@@ -96,3 +96,33 @@ def test_rule_of_an_earlier_micro_batch_judges_later_arrivals(spark):
     assert [r["seq"] for r in spark.read.parquet(f"{store}/alerts").collect()] == [3]
     judged = {r["seq"]: (r["rule_seq"], r["outcome"]) for r in spark.read.parquet(f"{store}/judged").collect()}
     assert judged == {3: (10, "alert")}
+
+
+def test_committed_state_after_first_slice_equals_batch_state_so_far(spark):
+    from pyspark.sql import functions as F
+
+    from tripwire.operators.judge import classify
+    from tripwire.operators.state import device_state, recorded
+    from tripwire.plans.streams import StreamRun, _in_slice, slice_bounds
+    from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
+    from tripwire.sources.store import run_folder
+    from tripwire.sources.tables import read_readings, read_rules
+    from tripwire.streaming.alert_job import read_committed_state, start_alert_query, start_state_query
+
+    data_dir = f"{data_root()}/sf0.001"
+    run = StreamRun(run_folder(spark, "test_state_so_far"))
+    readings, rules_ = read_readings(spark, data_dir), read_rules(spark, data_dir)
+    bounds = slice_bounds(readings, "seq", 3)
+    readings.where(_in_slice("seq", bounds, 0)).write.parquet(run.landing("readings"))
+    rules_.where(_in_slice("seq", bounds, 0)).write.parquet(run.landing("rules"))
+    start_alert_query(
+        spark.readStream.schema(READING_SCHEMA).parquet(run.landing("readings")),
+        spark.readStream.schema(RULE_SCHEMA).parquet(run.landing("rules")),
+        run.store,
+        run.alerts_checkpoint,
+        available_now=True,
+    ).awaitTermination()
+    start_state_query(spark, run.store, run.state_checkpoint, available_now=True).awaitTermination()
+    upto = F.col("seq") <= F.lit(bounds[0])
+    want = device_state(recorded(classify(readings.where(upto), rules_.where(upto))))
+    same(read_committed_state(spark, run.state_checkpoint), want, ("state_json",))
