@@ -18,11 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def kth_smallest_distinct(df: DataFrame, column: str, k: int, *, bins: int = 4096) -> int | None:
-    """The k-th smallest distinct non-null value of an integral column (1-based)."""
+def kth_smallest_distinct(
+    df: DataFrame, column: str, k: int, *, bins: int = 4096, bounds: tuple[int, int] | None = None
+) -> int | None:
+    """The k-th smallest distinct non-null value of an integral column (1-based).
+
+    `bounds`, the column's (min, max) if already known, saves one pass.
+    """
     values = df.select(F.col(column).cast("long").alias("v")).where(F.col("v").isNotNull())
-    lo_hi = values.agg(F.min("v"), F.max("v")).first()
-    lo, hi = lo_hi[0], lo_hi[1]
+    if bounds is None:
+        row = values.agg(F.min("v"), F.max("v")).first()
+        bounds = (row[0], row[1])
+    lo, hi = bounds
     if lo is None or k < 1:
         return None
     while True:
@@ -54,7 +61,7 @@ def kth_smallest_distinct(df: DataFrame, column: str, k: int, *, bins: int = 409
 
 def median_position(df: DataFrame, column: str = "seq") -> int | None:
     """Smallest value S such that at least half of the distinct values are <= S."""
-    n = df.select(F.count_distinct(column)).first()[0]
-    if not n:
+    row = df.agg(F.count_distinct(column), F.min(column), F.max(column)).first()
+    if not row[0]:
         return None
-    return kth_smallest_distinct(df, column, math.ceil(n / 2))
+    return kth_smallest_distinct(df, column, math.ceil(row[0] / 2), bounds=(row[1], row[2]))

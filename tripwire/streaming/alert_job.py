@@ -36,10 +36,20 @@ from tripwire.operators import rules as rule_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import encode_readings
 from tripwire.operators.validation import invalid_readings
-from tripwire.schemas import ALERT, INVALID, READING_FIELDS, RECORDED_OUTCOMES, RECORD_ONLY, RULE_FIELDS, RULE_SCHEMA
+from tripwire.schemas import (
+    ALERT,
+    INVALID,
+    READING_FIELDS,
+    READING_SCHEMA,
+    RECORDED_OUTCOMES,
+    RECORD_ONLY,
+    RULE_FIELDS,
+    RULE_SCHEMA,
+)
 from tripwire.sources.messages import write_topic
 from tripwire.sources.store import read_latest, write_version
 
+_READING_STRUCT = StructType([READING_SCHEMA[c] for c in READING_FIELDS])
 _KIND_RULE, _KIND_READING = 0, 1
 _BEFORE_ALL = -(2**62)
 _RULE_VALUES = ("id", "name", "state", "timestamp", "value", "operator")
@@ -58,7 +68,7 @@ def tagged(readings: DataFrame, rules: DataFrame, ties: tuple[str, ...] = ()) ->
         "seq",
         *ties,
         F.lit(_KIND_RULE).alias("kind"),
-        F.lit(None).cast(StructType([StructField(c, StringType() if c != "timestamp" else IntegerType()) for c in READING_FIELDS])).alias("reading"),
+        F.lit(None).cast(_READING_STRUCT).alias("reading"),
         F.struct(*[F.col(c) for c in RULE_FIELDS]).alias("rule"),
     )
     return r.unionByName(q)
