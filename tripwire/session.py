@@ -22,15 +22,24 @@ RECOMMENDED = {
 }
 
 
+# Starting shuffle partitions per core of the cluster.
+SHUFFLE_PARTITIONS_PER_CORE = 4
+
+
 def build_session(master: str | None = None, app_name: str = "tripwire", **overrides: str) -> SparkSession:
     """Get or create a session with the recommended settings; `overrides` win.
 
     `spark.checkpoint.dir` must name shared storage on a cluster; jobs write
-    their run folders and checkpoints under it.
+    their run folders and checkpoints under it. Unless given, shuffles start
+    with four partitions per core, and adaptive execution merges them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED, **overrides}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if "spark.sql.shuffle.partitions" not in overrides:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(SHUFFLE_PARTITIONS_PER_CORE * cores))
+    return spark
