@@ -90,12 +90,11 @@ def attach_rules(
     order = ["seq", "kind", *ties]
     bucket = buckets.of("seq")
 
-    tagged_readings = readings.withColumn("kind", F.lit(_KIND_READING)).withColumn("bucket", bucket)
+    tagged_readings = readings.select("*", F.lit(_KIND_READING).alias("kind"), bucket.alias("bucket"))
     tagged_rules = (
         rules.select("seq", "device", *ties, "rule")
         .where(F.col("seq") <= F.lit(buckets.hi))  # a later rule is never in force for any reading
-        .withColumn("kind", F.lit(_KIND_RULE))
-        .withColumn("bucket", bucket)
+        .select("*", F.lit(_KIND_RULE).alias("kind"), bucket.alias("bucket"))
     )
 
     # The rule in force at the end of each bucket that has rules, carried into
@@ -106,15 +105,15 @@ def attach_rules(
     by_bucket = Window.partitionBy("device").orderBy("bucket")
     upto = F.coalesce(F.lead("bucket").over(by_bucket), F.lit(buckets.count - 1))
     carried = (
-        last_of_bucket.withColumn("upto", upto)
+        last_of_bucket.select("device", "bucket", "rule", upto.alias("upto"))
         .where(F.col("bucket") < F.col("upto"))
         .select(
             "device",
             F.explode(F.sequence(F.col("bucket") + 1, F.col("upto"))).alias("bucket"),
             "rule",
+            F.lit(_KIND_CARRY).alias("kind"),
+            F.lit(None).cast("long").alias("seq"),
         )
-        .withColumn("kind", F.lit(_KIND_CARRY))
-        .withColumn("seq", F.lit(None).cast("long"))
     )
 
     union = tagged_readings.unionByName(tagged_rules, allowMissingColumns=True).unionByName(
@@ -127,9 +126,9 @@ def attach_rules(
     copy_of_previous = F.lit(True)
     for c in order:
         copy_of_previous = copy_of_previous & (F.lag(c).over(w) == F.col(c))
+    kept = [c for c in union.columns if c not in ("rule", "kind", "bucket")]
     return (
-        union.withColumn("rule", in_force)
-        .withColumn("_copy", F.coalesce(copy_of_previous, F.lit(False)))
+        union.select(*kept, "kind", in_force.alias("rule"), F.coalesce(copy_of_previous, F.lit(False)).alias("_copy"))
         .where((F.col("kind") == _KIND_READING) & ~F.col("_copy"))
-        .drop("kind", "bucket", "_copy")
+        .select(*kept, "rule")
     )

@@ -60,7 +60,7 @@ def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
         .when(fires(op, threshold, parsed), F.lit(ALERT))
         .otherwise(F.lit(QUIET))
     )
-    return paired.withColumn("parsed", parse_int32("value")).withColumn("outcome", outcome)
+    return paired.select("*", parse_int32("value").alias("parsed")).select("*", outcome.alias("outcome"))
 
 
 def prepare_rules(rules: DataFrame, *, ties: tuple[str, ...] = ()) -> DataFrame:
