@@ -43,11 +43,15 @@ class SeqBuckets:
         return F.least(F.greatest(idx, F.lit(0)), F.lit(self.count - 1)).cast("int")
 
 
+_PLANNED: dict[tuple, SeqBuckets] = {}
+
+
 def plan_buckets(
     readings: DataFrame,
     *,
     rows_per_bucket: int = 250_000,
     min_buckets: int | None = None,
+    remember: bool = True,
 ) -> SeqBuckets:
     """Pick bucket bounds so that each bucket holds about `rows_per_bucket` readings.
 
@@ -59,13 +63,27 @@ def plan_buckets(
     packs many small (device type, bucket) groups into each shuffle partition.
     At least `min_buckets` (default: the cluster's default parallelism)
     buckets are used so small inputs still spread out.
+
+    Bounds are remembered per input plan for the life of the process: they
+    only balance the work (see `attach_rules`), so bounds computed before
+    more data landed stay correct. `remember=False` plans afresh, as each
+    micro-batch of a stream must.
     """
     spark = readings.sparkSession
+    floor_buckets = min_buckets if min_buckets is not None else spark.sparkContext.defaultParallelism
+    if not remember:
+        return _plan(readings, rows_per_bucket, floor_buckets)
+    key = (readings.semanticHash(), rows_per_bucket, floor_buckets)
+    if key not in _PLANNED:
+        _PLANNED[key] = _plan(readings, rows_per_bucket, floor_buckets)
+    return _PLANNED[key]
+
+
+def _plan(readings: DataFrame, rows_per_bucket: int, floor_buckets: int) -> SeqBuckets:
     row = readings.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
     lo, hi, n = row[0], row[1], row[2]
     if not n:
         return SeqBuckets(0, 0, 1, 1)
-    floor_buckets = min_buckets if min_buckets is not None else spark.sparkContext.defaultParallelism
     wanted = max(1, math.ceil(n / rows_per_bucket), floor_buckets)
     span = hi - lo + 1
     width = max(1, math.ceil(span / wanted))
@@ -91,10 +109,11 @@ def attach_rules(
     bucket = buckets.of("seq")
 
     tagged_readings = readings.select("*", F.lit(_KIND_READING).alias("kind"), bucket.alias("bucket"))
-    tagged_rules = (
-        rules.select("seq", "device", *ties, "rule")
-        .where(F.col("seq") <= F.lit(buckets.hi))  # a later rule is never in force for any reading
-        .select("*", F.lit(_KIND_RULE).alias("kind"), bucket.alias("bucket"))
+    # Bucket bounds only spread the work: positions outside them are clamped to
+    # the first or last bucket, which keeps the order, so results never depend
+    # on how fresh the bounds are.
+    tagged_rules = rules.select("seq", "device", *ties, "rule").select(
+        "*", F.lit(_KIND_RULE).alias("kind"), bucket.alias("bucket")
     )
 
     # The rule in force at the end of each bucket that has rules, carried into

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tripwire.functions.values import reading_json
+from tripwire.functions.values import is_valid_reading, reading_json
+from tripwire.operators.asof import plan_buckets
 from tripwire.operators import rules as rule_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import encode_readings
@@ -132,7 +133,8 @@ class JudgeMicroBatch:
                 changelog = new_rules.unionByName(carried, allowMissingColumns=True)
             else:
                 changelog = new_rules
-            judged = classify(readings, changelog, ties=ties)
+            buckets = plan_buckets(readings.where(is_valid_reading()), remember=False)
+            judged = classify(readings, changelog, ties=ties, buckets=buckets)
             log = judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
                 *reading_columns(*ties), F.col("rule.seq").alias("rule_seq"), "outcome"
             )
