@@ -8,9 +8,9 @@ concatenated as hex and unhexed once). Decoding walks each payload field by
 field, each position depending on the previous one, which is vectorized over
 Arrow batches with NumPy on the executors.
 
-When Spark's Avro module is on the classpath, `from_avro`/`to_avro` with an
-explicit schema do the same job; this fallback keeps the jobs running where it
-is not.
+Spark's Avro module, where installed, decodes slightly differently: it
+accepts a fifth int byte above 0x0F by dropping the overflow bits and keeps
+invalid UTF-8 bytes, so the jobs use this decoder in every environment.
 """
 
 from __future__ import annotations
