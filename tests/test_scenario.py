@@ -126,3 +126,26 @@ def test_strict_int32_parsing(spark, text, parsed):
 
     df = spark.createDataFrame([(text,)], StructType([StructField("value", StringType())]))
     assert df.select(parse_int32("value")).first()[0] == parsed
+
+
+def test_record_checks_quarantine_or_fail(spark):
+    from tripwire.operators.validation import checked_readings, invalid_readings
+
+    readings = spark.createDataFrame(
+        [(1, "a", "n", "1", 0, "PIR"), (2, None, "n", "1", 0, "PIR"), (3, "c", "n", "1", 0, "pir")], READING_SCHEMA
+    )
+    assert [r["seq"] for r in checked_readings(readings).collect()] == [1]
+    assert sorted((r["seq"], r["reason"]) for r in invalid_readings(readings).collect()) == [
+        (2, "null_id"),
+        (3, "unknown_device"),
+    ]
+    with pytest.raises(Exception, match=r"invalid reading record: seq=(2 null_id|3 unknown_device)"):
+        checked_readings(readings, on_error="fail").select("seq").collect()
+
+
+def test_replay_fails_fast_when_asked(spark, scenario, tmp_path):
+    from tripwire.plans.jobs import replay
+
+    readings, rules = scenario
+    with pytest.raises(Exception, match="not an int32"):
+        replay(spark, readings, rules, str(tmp_path / "out"), on_error="fail")

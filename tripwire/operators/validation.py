@@ -102,3 +102,23 @@ def invalid_snapshot_rows(snapshot: DataFrame) -> DataFrame:
         .dropDuplicates(["device", "id", "state_json", "seq"])
         .select("device", "id", "seq", "reason")
     )
+
+
+def checked_readings(readings: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
+    """Readings ready to judge: the valid ones, or an error at an invalid one.
+
+    on_error="quarantine" drops invalid records (report them with
+    `invalid_readings`); on_error="fail" raises naming an invalid record and its
+    reason. The check sits inside the `seq` column the job consumes, so the
+    optimizer cannot prune it away.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    reason = reading_reason()
+    if on_error == "quarantine":
+        return readings.where(reason.isNull())
+    failure = F.raise_error(F.concat(F.lit("invalid reading record: seq="), F.col("seq").cast("string"), F.lit(" "), reason))
+    return readings.select(
+        F.when(reason.isNull(), F.col("seq")).otherwise(failure.cast("long")).alias("seq"),
+        *[c for c in readings.columns if c != "seq"],
+    )

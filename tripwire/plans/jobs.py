@@ -24,7 +24,7 @@ from tripwire.operators import rules as rule_ops
 from tripwire.operators import state as state_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
-from tripwire.operators.validation import invalid_readings
+from tripwire.operators.validation import checked_readings, invalid_readings
 from tripwire.schemas import ALERT, INVALID, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
 from tripwire.sources.store import read_latest, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
@@ -50,9 +50,16 @@ def _judged_log(judged: DataFrame) -> DataFrame:
     )
 
 
-def replay(spark: SparkSession, readings: DataFrame, rules: DataFrame, out: str) -> DataFrame:
-    """Judge all readings and (over)write alerts, device state and quarantine under `out`."""
-    _judged_log(classify(readings, rules)).write.mode("overwrite").parquet(f"{out}/judged")
+def replay(
+    spark: SparkSession, readings: DataFrame, rules: DataFrame, out: str, *, on_error: str = "quarantine"
+) -> DataFrame:
+    """Judge all readings and (over)write alerts, device state and quarantine under `out`.
+
+    on_error="fail" stops the job at the first invalid record or unparsable
+    value instead of quarantining it.
+    """
+    judged = classify(checked_readings(readings, on_error=on_error), rules, on_error=on_error)
+    _judged_log(judged).write.mode("overwrite").parquet(f"{out}/judged")
     log = spark.read.parquet(f"{out}/judged")
     log.where(F.col("outcome") == ALERT).select(*reading_columns()).write.mode("overwrite").parquet(f"{out}/alerts")
     state_ops.device_state(log.where(F.col("outcome").isin(ALERT, RECORD_ONLY))).write.mode("overwrite").parquet(
@@ -62,11 +69,13 @@ def replay(spark: SparkSession, readings: DataFrame, rules: DataFrame, out: str)
     return spark.read.parquet(f"{out}/alerts")
 
 
-def replay_alert_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def replay_alert_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, *, on_error: str = "quarantine"
+) -> DataFrame:
     """Batch replay over the landed tables; returns the alerts table as written."""
     if out is None:
         out = run_folder(spark, "replay_alert_job")
-    return replay(spark, read_readings(spark, data_dir), read_rules(spark, data_dir), out)
+    return replay(spark, read_readings(spark, data_dir), read_rules(spark, data_dir), out, on_error=on_error)
 
 
 def _saved_rules_as_changelog(saved: DataFrame | None, spark: SparkSession) -> DataFrame:
