@@ -38,9 +38,10 @@ class SeqBuckets:
     count: int
 
     def of(self, seq: str = "seq") -> Column:
-        # Integer `div` keeps exact arithmetic on 64-bit positions.
-        idx = F.expr(f"(`{seq}` - ({self.lo}L)) div {self.width}L")
-        return F.least(F.greatest(idx, F.lit(0)), F.lit(self.count - 1)).cast("int")
+        # Clamp first so the subtraction cannot overflow; integer `div` keeps
+        # exact arithmetic on 64-bit positions.
+        idx = F.expr(f"(least(greatest(`{seq}`, {self.lo}L), {self.hi}L) - ({self.lo}L)) div {self.width}L")
+        return F.least(idx, F.lit(self.count - 1)).cast("int")
 
 
 _PLANNED: dict[tuple, SeqBuckets] = {}
@@ -86,8 +87,8 @@ def _plan(readings: DataFrame, rows_per_bucket: int, floor_buckets: int) -> SeqB
         return SeqBuckets(0, 0, 1, 1)
     wanted = max(1, math.ceil(n / rows_per_bucket), floor_buckets)
     span = hi - lo + 1
-    width = max(1, math.ceil(span / wanted))
-    return SeqBuckets(lo, hi, width, max(1, math.ceil(span / width)))
+    width = min(max(1, -(-span // wanted)), 1 << 62)  # exact ceiling, kept a valid 64-bit literal
+    return SeqBuckets(lo, hi, width, max(1, -(-span // width)))
 
 
 def attach_rules(
