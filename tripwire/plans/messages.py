@@ -190,12 +190,19 @@ def ingest(spark: SparkSession, messages: DataFrame, record, store: str) -> Data
             F.col("_upto").isNull() | (F.col("offset") > F.col("_upto"))
         ).drop("_upto")
     run_id = len(committed_versions(spark, f"{store}/progress"))
-    decoded = (decode_reading_rows if record is avro.READING_RECORD else decode_rule_rows)(fresh)
-    decoded.dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(f"{store}/landed/run={run_id}")
-    undecodable(fresh, record).write.mode("overwrite").parquet(f"{store}/quarantine/run={run_id}")
-    reached = fresh.groupBy("partition").agg(F.max("offset").alias("offset"))
-    progress = reached if saved is None else saved.unionByName(reached).groupBy("partition").agg(F.max("offset").alias("offset"))
-    write_version(progress, f"{store}/progress")
+    fields = READING_FIELDS if record is avro.READING_RECORD else RULE_FIELDS
+    rows = decoded(fresh, record).persist()  # decoded once for the landed rows, the quarantine and progress
+    try:
+        decoded_fields(rows, fields).dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(
+            f"{store}/landed/run={run_id}"
+        )
+        failures(rows).write.mode("overwrite").parquet(f"{store}/quarantine/run={run_id}")
+        reached = rows.groupBy("partition").agg(F.max("offset").alias("offset"))
+        if saved is not None:
+            reached = saved.unionByName(reached).groupBy("partition").agg(F.max("offset").alias("offset"))
+        write_version(reached, f"{store}/progress")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{store}/landed").drop("run")
 
 
