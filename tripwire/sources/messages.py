@@ -22,13 +22,20 @@ def read_topic(
     bootstrap_servers: str | None = None,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """All rows of one topic from the earliest offset, from Kafka or a Parquet folder."""
+    """All rows of one topic from the earliest offset, from Kafka or a Parquet folder.
+
+    For streams, `max_offsets_per_trigger` (Kafka) or `max_files_per_trigger`
+    (folders) bound the size of a micro-batch, and with it the memory a
+    micro-batch of the alert job needs.
+    """
     if bootstrap_servers is not None:
-        reader = spark.readStream if stream else spark.read
+        reader = (spark.readStream if stream else spark.read).format("kafka")
+        if stream and max_offsets_per_trigger is not None:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         df = (
-            reader.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
+            reader.option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .load()
