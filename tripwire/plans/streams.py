@@ -72,21 +72,36 @@ def _in_slice(column: str, bounds: list[float], i: int):
     return cond
 
 
-def replay_tables(spark: SparkSession, data_dir: str, slices: int = 4, run: StreamRun | None = None) -> StreamRun:
-    """Stream the landed reading and rule tables through the job in `slices` arrival-ordered slices."""
+def replay_tables(
+    spark: SparkSession,
+    data_dir: str,
+    slices: int = 4,
+    run: StreamRun | None = None,
+    *,
+    alerts: bool = True,
+    device_state: bool = True,
+    rules: bool = True,
+) -> StreamRun:
+    """Stream the landed reading and rule tables through the job in `slices` arrival-ordered slices.
+
+    `alerts`, `device_state` and `rules` choose which of the three queries run
+    (device state reads the alert query's judged log, so it needs `alerts`).
+    """
     run = run or StreamRun(run_folder(spark, "stream_alert_job"))
+    rule_table = rules
     readings, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
     bounds = slice_bounds(readings, "seq", slices)
     for i in range(len(bounds) + 1):
         readings.where(_in_slice("seq", bounds, i)).write.mode("append").parquet(run.landing("readings"))
         rules.where(_in_slice("seq", bounds, i)).write.mode("append").parquet(run.landing("rules"))
-        reading_stream = spark.readStream.schema(READING_SCHEMA).parquet(run.landing("readings"))
         rule_stream = spark.readStream.schema(RULE_SCHEMA).parquet(run.landing("rules"))
-        start_alert_query(reading_stream, rule_stream, run.store, run.alerts_checkpoint, available_now=True).awaitTermination()
-        start_state_query(spark, run.store, run.state_checkpoint, available_now=True).awaitTermination()
-        start_rules_query(
-            spark.readStream.schema(RULE_SCHEMA).parquet(run.landing("rules")), run.rules_checkpoint, available_now=True
-        ).awaitTermination()
+        if alerts or device_state:
+            reading_stream = spark.readStream.schema(READING_SCHEMA).parquet(run.landing("readings"))
+            start_alert_query(reading_stream, rule_stream, run.store, run.alerts_checkpoint, available_now=True).awaitTermination()
+        if device_state:
+            start_state_query(spark, run.store, run.state_checkpoint, available_now=True).awaitTermination()
+        if rule_table:
+            start_rules_query(rule_stream, run.rules_checkpoint, available_now=True).awaitTermination()
     return run
 
 
@@ -111,19 +126,19 @@ def replay_messages(spark: SparkSession, data_dir: str, slices: int = 4, run: St
 
 def stream_alerts(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Alerts emitted by the streaming job over the whole replay, with seq."""
-    run = replay_tables(spark, data_dir, slices)
+    run = replay_tables(spark, data_dir, slices, device_state=False, rules=False)
     return spark.read.parquet(f"{run.store}/alerts").select(*reading_columns())
 
 
 def stream_table_alert_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """The streaming job over landed files, restarted per slice: its distinct alert rows."""
-    run = replay_tables(spark, data_dir, slices)
+    run = replay_tables(spark, data_dir, slices, rules=False)
     return spark.read.parquet(f"{run.store}/alerts").select(*reading_columns()).distinct()
 
 
 def stream_device_state(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Device state as last committed by the running job, read from its state store."""
-    run = replay_tables(spark, data_dir, slices)
+    run = replay_tables(spark, data_dir, slices, rules=False)
     return read_committed_state(spark, run.state_checkpoint)
 
 
@@ -136,7 +151,7 @@ def stream_device_state_lookup(
 
 def stream_active_rules(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """The rule in force per device type as maintained from the rule stream."""
-    run = replay_tables(spark, data_dir, slices)
+    run = replay_tables(spark, data_dir, slices, alerts=False, device_state=False)
     return read_committed_rules(spark, run.rules_checkpoint)
 
 
