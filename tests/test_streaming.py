@@ -126,3 +126,14 @@ def test_committed_state_after_first_slice_equals_batch_state_so_far(spark):
     upto = F.col("seq") <= F.lit(bounds[0])
     want = device_state(recorded(classify(readings.where(upto), rules_.where(upto))))
     same(read_committed_state(spark, run.state_checkpoint), want, ("state_json",))
+
+
+def test_stream_over_odd_rows_equals_batch(spark):
+    """Nulls, unknown symbols and repeated records behave the same in the stream as in batch."""
+    from tripwire.streaming.alert_job import read_committed_state
+
+    data_dir = f"{data_root()}/odd"
+    run = streams.replay_tables(spark, data_dir, slices=3, rules=False)
+    got = spark.read.parquet(f"{run.store}/alerts").select("seq", "id", "name", "value", "timestamp", "device")
+    same(got, alerting.alerts(spark, data_dir))  # copies land in one slice and count once
+    same(read_committed_state(spark, run.state_checkpoint), state.device_state(spark, data_dir), ("state_json",))
