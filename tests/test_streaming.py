@@ -137,3 +137,11 @@ def test_stream_over_odd_rows_equals_batch(spark):
     got = spark.read.parquet(f"{run.store}/alerts").select("seq", "id", "name", "value", "timestamp", "device")
     same(got, alerting.alerts(spark, data_dir))  # copies land in one slice and count once
     same(read_committed_state(spark, run.state_checkpoint), state.device_state(spark, data_dir), ("state_json",))
+
+
+def test_message_stream_over_odd_rows_equals_batch(spark):
+    """Redelivered, late and broken messages behave the same in the stream as in the batch job."""
+    data_dir = f"{data_root()}/odd"
+    run = streams.replay_messages(spark, data_dir, slices=3)
+    got = spark.read.parquet(f"{run.store}/alerts").select("partition", "offset", "topic", "key", "value")
+    same(got, messages.message_alert_job(spark, data_dir))
