@@ -145,3 +145,18 @@ def test_message_stream_over_odd_rows_equals_batch(spark):
     run = streams.replay_messages(spark, data_dir, slices=3)
     got = spark.read.parquet(f"{run.store}/alerts").select("partition", "offset", "topic", "key", "value")
     same(got, messages.message_alert_job(spark, data_dir))
+
+
+def test_state_queries_work_with_the_rocksdb_state_store(spark):
+    from tripwire.streaming.alert_job import read_committed_rules, read_committed_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        data_dir = f"{data_root()}/sf0.001"
+        run = streams.replay_tables(spark, data_dir, slices=2)
+        same(read_committed_state(spark, run.state_checkpoint), state.device_state(spark, data_dir), ("state_json",))
+        same(read_committed_rules(spark, run.rules_checkpoint), rules.active_rules(spark, data_dir))
+    finally:
+        spark.conf.set(key, before)
