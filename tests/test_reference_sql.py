@@ -18,6 +18,12 @@ CASES = [
     ("alert_audit", alerting.alert_audit, alerting.ALERT_AUDIT_SQL, ()),
     ("quarantine_invalid_values", alerting.quarantine_invalid_values, alerting.QUARANTINE_INVALID_VALUES_SQL, ()),
     ("alert_counts_by_rule", alerting.alert_counts_by_rule, alerting.ALERT_COUNTS_BY_RULE_SQL, ()),
+    (
+        "alert_rate_by_device_type",
+        alerting.alert_rate_by_device_type,
+        alerting.ALERT_RATE_BY_DEVICE_TYPE_SQL,
+        (),
+    ),
     ("key_by_device_type", alerting.key_by_device_type, alerting.KEY_BY_DEVICE_TYPE_SQL, ()),
     ("alerts_under_active_rules", alerting.alerts_under_active_rules, alerting.ALERTS_UNDER_ACTIVE_RULES_SQL, ()),
     ("rule_backtest", alerting.rule_backtest, alerting.RULE_BACKTEST_SQL, ()),

@@ -166,6 +166,26 @@ def approx_alerting_devices(spark: SparkSession, data_dir: str, *, rsd: float =
     )
 
 
+def alert_rate_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings and alerts per device type and hour of the reading's own timestamp.
+
+    `hour_start` is the reading timestamp (epoch seconds) floored to the hour;
+    `alert_rate` is alerts over readings. Used to size alert routing per type.
+    Counting is a partial aggregate before the shuffle, so a hot type or hour
+    adds one row per task to the exchange, not its readings.
+    """
+    hour_start = (F.floor(F.col("timestamp") / F.lit(3600)) * F.lit(3600)).cast("long")
+    return (
+        judged(spark, data_dir)
+        .groupBy("device", hour_start.alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(F.col("outcome") == ALERT, 1)).alias("alerts"),
+        )
+        .withColumn("alert_rate", F.col("alerts") / F.col("readings"))
+    )
+
+
 def alerts_under_active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if: judge every valid reading by today's rule for its type, not the one at arrival.
 
@@ -326,3 +346,10 @@ LIMIT 1 OFFSET (SELECT CAST(ceil(count(DISTINCT seq) / 2) AS BIGINT) - 1 FROM de
 
 # Reference SQL (DuckDB): alerts after the midpoint, as the resumed run emits them.
 INCREMENTAL_ALERT_RUN_SQL = f"SELECT * FROM ({ALERTS_SQL}) WHERE seq > ({CUT_POSITION_SQL})"
+
+ALERT_RATE_BY_DEVICE_TYPE_SQL = f"""
+SELECT device, CAST(floor("timestamp" / 3600.0) * 3600 AS BIGINT) AS hour_start,
+       count(*) AS readings, count(*) FILTER (WHERE outcome = 'alert') AS alerts,
+       count(*) FILTER (WHERE outcome = 'alert') / count(*) AS alert_rate
+FROM ({READING_OUTCOMES_SQL}) GROUP BY ALL
+"""
