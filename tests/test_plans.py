@@ -58,3 +58,12 @@ def test_single_table_queries_read_only_their_columns(spark, sf):
 def test_device_state_aggregates_before_its_shuffle(spark, sf):
     plan = state.device_state(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan
+
+
+def test_alert_rate_counts_before_its_shuffle(spark, sf):
+    plan = alerting.alert_rate_by_device_type(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.split("\n")
+    partial = [i for i, line in enumerate(lines) if "partial_count" in line]
+    # the judged readings are counted in place; only per-task counts reach the (device, hour) exchange
+    assert len(partial) == 1 and "Exchange hashpartitioning(device#" in lines[partial[0] - 1]
+    assert plan.count("Exchange hashpartitioning") == 4  # three for the as-of join, one for the counts
