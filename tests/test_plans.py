@@ -67,3 +67,9 @@ def test_alert_rate_counts_before_its_shuffle(spark, sf):
     # the judged readings are counted in place; only per-task counts reach the (device, hour) exchange
     assert len(partial) == 1 and "Exchange hashpartitioning(device#" in lines[partial[0] - 1]
     assert plan.count("Exchange hashpartitioning") == 4  # three for the as-of join, one for the counts
+
+
+def test_noisiest_devices_limit_each_type_before_the_shuffle(spark, sf):
+    plan = alerting.noisiest_devices(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    # a partial group limit runs below the exchange by device type, a final one above it
+    assert plan.count("WindowGroupLimit") == 2

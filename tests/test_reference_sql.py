@@ -24,6 +24,7 @@ CASES = [
         alerting.ALERT_RATE_BY_DEVICE_TYPE_SQL,
         (),
     ),
+    ("noisiest_devices", alerting.noisiest_devices, alerting.NOISIEST_DEVICES_SQL, ()),
     ("key_by_device_type", alerting.key_by_device_type, alerting.KEY_BY_DEVICE_TYPE_SQL, ()),
     ("alerts_under_active_rules", alerting.alerts_under_active_rules, alerting.ALERTS_UNDER_ACTIVE_RULES_SQL, ()),
     ("rule_backtest", alerting.rule_backtest, alerting.RULE_BACKTEST_SQL, ()),

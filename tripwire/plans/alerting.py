@@ -7,7 +7,7 @@ field present and the device type exactly one of the enum symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.functions.values import is_valid_reading, known_device, parse_int32, reading_json
@@ -186,6 +186,21 @@ def alert_rate_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def noisiest_devices(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """The `top` devices with the most alerts per device type, ranked 1.. (ties: smaller id first).
+
+    Alerts are counted per (device type, id) with a partial aggregate, and the
+    rank filter lets Spark keep only the leading `top` rows of each type in
+    every task before the shuffle by device type, so no task sorts all ids of
+    a type however many devices it has.
+    """
+    counts = judged(spark, data_dir).where(F.col("outcome") == ALERT).groupBy("device", "id").agg(
+        F.count(F.lit(1)).alias("alerts")
+    )
+    rank = F.row_number().over(Window.partitionBy("device").orderBy(F.col("alerts").desc(), F.col("id")))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= F.lit(top))
+
+
 def alerts_under_active_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if: judge every valid reading by today's rule for its type, not the one at arrival.
 
@@ -353,3 +368,10 @@ SELECT device, CAST(floor("timestamp" / 3600.0) * 3600 AS BIGINT) AS hour_start,
        count(*) FILTER (WHERE outcome = 'alert') / count(*) AS alert_rate
 FROM ({READING_OUTCOMES_SQL}) GROUP BY ALL
 """
+
+NOISIEST_DEVICES_SQL = f"""
+SELECT * FROM (
+  SELECT device, id, alerts, row_number() OVER (PARTITION BY device ORDER BY alerts DESC, id) AS rank
+  FROM (SELECT device, id, count(*) AS alerts FROM ({ALERTS_SQL}) GROUP BY device, id)
+) WHERE rank <= 10
+"""
