@@ -23,17 +23,26 @@ def read_topic(
     stream: bool = False,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """All rows of one topic from the earliest offset, from Kafka or a Parquet folder.
 
     For streams, `max_offsets_per_trigger` (Kafka) or `max_files_per_trigger`
     (folders) bound the size of a micro-batch, and with it the memory a
     micro-batch of the alert job needs.
+
+    Kafka gives one task per topic partition, and the job's topics have few
+    partitions, so `min_partitions` (default: the cluster's parallelism) asks
+    Spark to split large offset ranges into more tasks; payload decoding then
+    runs on every core without a shuffle of the raw messages.
     """
     if bootstrap_servers is not None:
         reader = (spark.readStream if stream else spark.read).format("kafka")
         if stream and max_offsets_per_trigger is not None:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions is None:
+            min_partitions = spark.sparkContext.defaultParallelism
+        reader = reader.option("minPartitions", min_partitions)
         df = (
             reader.option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
