@@ -38,11 +38,12 @@ def test_incremental_run_equals_one_full_run(spark, sf):
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
 
 
-def test_replay_writes_state_and_quarantine_and_rewrites_on_rerun(spark, sf):
+def test_replay_writes_state_and_quarantine_and_refuses_a_used_folder(spark, sf):
     out = run_folder(spark, "test_replay")
     first = jobs.replay_alert_job(spark, sf, out=out).count()
-    again = jobs.replay_alert_job(spark, sf, out=out).count()
-    assert first == again == alerting.alerts(spark, sf).count()
+    with pytest.raises(FileExistsError):
+        jobs.replay_alert_job(spark, sf, out=out)
+    assert first == spark.read.parquet(f"{out}/alerts").count() == alerting.alerts(spark, sf).count()
     same(spark.read.parquet(f"{out}/device_state"), state.device_state(spark, sf), ("state_json",))
     quarantine = spark.read.parquet(f"{out}/quarantine").select("seq", "reason")
     want = readings.validate_readings(spark, sf).select("seq", "reason").unionByName(

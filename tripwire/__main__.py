@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         module_name, func_name = args.name.rsplit(".", 1)
         query = getattr(importlib.import_module(f"tripwire.plans.{module_name}"), func_name)
-        query(spark, args.data).write.mode("overwrite").parquet(args.out)
+        query(spark, args.data).write.mode("errorifexists").parquet(args.out)
     elif args.command == "replay":
         from tripwire.plans.jobs import replay_alert_job
 

@@ -26,7 +26,7 @@ from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
 from tripwire.schemas import ALERT, INVALID, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
-from tripwire.sources.store import read_latest, run_folder, write_version
+from tripwire.sources.store import read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
 _PROGRESS_SCHEMA = StructType([StructField("upto", LongType())])
@@ -53,11 +53,14 @@ def _judged_log(judged: DataFrame) -> DataFrame:
 def replay(
     spark: SparkSession, readings: DataFrame, rules: DataFrame, out: str, *, on_error: str = "quarantine"
 ) -> DataFrame:
-    """Judge all readings and (over)write alerts, device state and quarantine under `out`.
+    """Judge all readings and write alerts, device state and quarantine under `out`.
+
+    `out` must be missing or empty: the job refuses to write over existing data.
 
     on_error="fail" stops the job at the first invalid record or unparsable
     value instead of quarantining it.
     """
+    require_new_folder(spark, out)
     judged = classify(checked_readings(readings, on_error=on_error), rules, on_error=on_error)
     _judged_log(judged).write.mode("overwrite").parquet(f"{out}/judged")
     log = spark.read.parquet(f"{out}/judged")

@@ -22,7 +22,7 @@ from tripwire.operators.messages import decoded, decoded_fields, encode_readings
 from tripwire.plans.alerting import alerts as table_alerts
 from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_FIELDS, READING_TOPIC, RECORD_ONLY, RULE_FIELDS, RULE_TOPIC
 from tripwire.sources.messages import read_topic, source_rows, write_topic
-from tripwire.sources.store import committed_versions, read_latest, run_folder, write_version
+from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import READING_MESSAGES_TABLE, RULE_MESSAGES_TABLE, table_path
 
 
@@ -137,10 +137,12 @@ def message_alert_job(
     Writes under `out`: `judged/` (alert, record_only and invalid rows),
     `alerts/` (alert messages with their source partition and offset), the
     published topic folder, `device_state/` and `quarantine/` (undecodable
-    messages and unparsable values). Returns the alert messages.
+    messages and unparsable values). `out` must be missing or empty. Returns
+    the alert messages.
     """
     if out is None:
         out = run_folder(spark, "message_alert_job")
+    require_new_folder(spark, out)
     # Each payload is decoded once: judged rows and the quarantine both read the
     # persisted decode (recomputed from the topic if an executor is lost).
     readings = decoded(reading_messages(spark, data_dir, reading_topic), avro.READING_RECORD).persist()

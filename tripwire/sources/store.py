@@ -44,6 +44,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Fail unless `path` is missing or empty, so a job never writes over data it did not make."""
+    fs, folder = _fs(spark, path)
+    if fs.exists(folder) and (not fs.getFileStatus(folder).isDirectory() or len(fs.listStatus(folder)) > 0):
+        raise FileExistsError(f"{path} already holds data; give a new output folder")
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a versioned table whose write committed, oldest first."""
     fs, root = _fs(spark, table)
