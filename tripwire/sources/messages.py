@@ -92,6 +92,7 @@ def write_topic(
     are hash-partitioned by key so that one producer task sends each key's
     messages in order, as a keyed Kafka partition requires. Both are at least
     once: a retried task or job may publish a message again, never lose it.
+    A folder must not exist yet; nothing already there is replaced.
     """
     rows = messages.withColumn("topic", F.lit(topic))
     if bootstrap_servers is not None:
@@ -110,6 +111,6 @@ def write_topic(
         rows.repartitionByRange("key", order_by)
         .sortWithinPartitions("key", order_by)
         .select("topic", "key", "value", order_by)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
