@@ -25,6 +25,7 @@ CASES = [
         (),
     ),
     ("noisiest_devices", alerting.noisiest_devices, alerting.NOISIEST_DEVICES_SQL, ()),
+    ("rule_change_impact", alerting.rule_change_impact, alerting.RULE_CHANGE_IMPACT_SQL, ()),
     ("key_by_device_type", alerting.key_by_device_type, alerting.KEY_BY_DEVICE_TYPE_SQL, ()),
     ("alerts_under_active_rules", alerting.alerts_under_active_rules, alerting.ALERTS_UNDER_ACTIVE_RULES_SQL, ()),
     ("rule_backtest", alerting.rule_backtest, alerting.RULE_BACKTEST_SQL, ()),

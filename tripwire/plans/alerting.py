@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripwire.functions.values import is_valid_reading, known_device, parse_int32, reading_json
 from tripwire.operators.judge import classify, fires, reading_columns
 from tripwire.operators.rules import active_rules as active_rules_of
+from tripwire.operators.rules import validity_intervals
 from tripwire.schemas import ALERT, INVALID, RECORD_ONLY
 from tripwire.sources.tables import read_readings, read_rules
 
@@ -156,6 +157,40 @@ def alert_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule of a known device type beside the rule it replaced, with readings judged and alerts under both.
+
+    The first rule of a type has null `prev_*` columns. Replacement comes from
+    the bucketed validity intervals and the counts from `alert_counts_by_rule`,
+    so beyond the as-of join only rule-sized tables are joined, on `rule_seq`.
+    """
+    counts = alert_counts_by_rule(spark, data_dir).select(
+        "rule_seq", "device", "operator", "threshold", "readings", "alerts"
+    )
+    replaced = (
+        validity_intervals(read_rules(spark, data_dir))
+        .where(F.col("until_seq").isNotNull())
+        .select(F.col("until_seq").alias("rule_seq"), F.col("rule_seq").alias("prev_rule_seq"))
+    )
+    previous = counts.select(
+        F.col("rule_seq").alias("prev_rule_seq"),
+        *[F.col(c).alias(f"prev_{c}") for c in ("operator", "threshold", "readings", "alerts")],
+    )
+    return counts.join(replaced, "rule_seq", "left").join(previous, "prev_rule_seq", "left").select(
+        "rule_seq",
+        "device",
+        "operator",
+        "threshold",
+        "readings",
+        "alerts",
+        "prev_rule_seq",
+        "prev_operator",
+        "prev_threshold",
+        "prev_readings",
+        "prev_alerts",
+    )
+
+
 def approx_alerting_devices(spark: SparkSession, data_dir: str, *, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct devices that alerted, per device type (HyperLogLog++)."""
     return (
@@ -375,3 +410,15 @@ SELECT * FROM (
   FROM (SELECT device, id, count(*) AS alerts FROM ({ALERTS_SQL}) GROUP BY device, id)
 ) WHERE rank <= 10
 """
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH c AS ({ALERT_COUNTS_BY_RULE_SQL}),
+i AS (
+  SELECT seq AS prev_seq, lead(seq) OVER (PARTITION BY device ORDER BY seq) AS next_seq
+  FROM (SELECT DISTINCT seq, device FROM alert_rules WHERE device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE'))
+)
+SELECT c.rule_seq, c.device, c.operator, c.threshold, c.readings, c.alerts,
+       p.rule_seq AS prev_rule_seq, p.operator AS prev_operator, p.threshold AS prev_threshold,
+       p.readings AS prev_readings, p.alerts AS prev_alerts
+FROM c LEFT JOIN i ON i.next_seq = c.rule_seq LEFT JOIN c AS p ON p.rule_seq = i.prev_seq
+"""
