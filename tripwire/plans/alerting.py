@@ -397,6 +397,7 @@ LIMIT 1 OFFSET (SELECT CAST(ceil(count(DISTINCT seq) / 2) AS BIGINT) - 1 FROM de
 # Reference SQL (DuckDB): alerts after the midpoint, as the resumed run emits them.
 INCREMENTAL_ALERT_RUN_SQL = f"SELECT * FROM ({ALERTS_SQL}) WHERE seq > ({CUT_POSITION_SQL})"
 
+# Reference SQL (DuckDB): readings and alerts per device type and hour of the reading timestamp.
 ALERT_RATE_BY_DEVICE_TYPE_SQL = f"""
 SELECT device, CAST(floor("timestamp" / 3600.0) * 3600 AS BIGINT) AS hour_start,
        count(*) AS readings, count(*) FILTER (WHERE outcome = 'alert') AS alerts,
@@ -404,6 +405,7 @@ SELECT device, CAST(floor("timestamp" / 3600.0) * 3600 AS BIGINT) AS hour_start,
 FROM ({READING_OUTCOMES_SQL}) GROUP BY ALL
 """
 
+# Reference SQL (DuckDB): the ten devices with the most alerts per type, ties by id.
 NOISIEST_DEVICES_SQL = f"""
 SELECT * FROM (
   SELECT device, id, alerts, row_number() OVER (PARTITION BY device ORDER BY alerts DESC, id) AS rank
@@ -411,6 +413,7 @@ SELECT * FROM (
 ) WHERE rank <= 10
 """
 
+# Reference SQL (DuckDB): each rule's counts beside those of the rule it replaced.
 RULE_CHANGE_IMPACT_SQL = f"""
 WITH c AS ({ALERT_COUNTS_BY_RULE_SQL}),
 i AS (
