@@ -73,3 +73,13 @@ def test_noisiest_devices_limit_each_type_before_the_shuffle(spark, sf):
     plan = alerting.noisiest_devices(spark, sf)._jdf.queryExecution().executedPlan().toString()
     # a partial group limit runs below the exchange by device type, a final one above it
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_rule_change_impact_runs_the_as_of_join_once(spark, sf):
+    df = alerting.rule_change_impact(spark, sf)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in text
+    final = text.split("Initial Plan")[0]  # the adaptive plan prints its initial form after the final one
+    # the counts of the current and of the replaced rule share one computed exchange
+    assert final.count("device_readings.parquet") == 1 and "ReusedExchange" in final
