@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices, with_columns
-from tripwire.llm.words import WordTable, load_tokenizer, read_tokenizer
+from tripwire.llm.words import WordTable, byte_characters, load_tokenizer, read_tokenizer
 
 
 def encode(documents: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -43,15 +43,9 @@ def encode(documents: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
 
 def vocabulary_pieces(definition: str) -> pa.Array:
-    """The bytes each token id stands for, by id; ids without a token are empty.
-
-    Byte-level vocabularies write each byte as a printable character: the
-    printable ones of Latin-1 as themselves, the others from U+0100 on.
-    """
+    """The bytes each token id stands for, by id; ids without a token are empty."""
     tokenizer = load_tokenizer(definition)
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    byte_of = {chr(byte): byte for byte in shown} | {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
+    byte_of = {character: byte for byte, character in byte_characters().items()}
     pieces = [b""] * (max(tokenizer.get_vocab(with_added_tokens=True).values(), default=-1) + 1)
     for piece, token in tokenizer.get_vocab(with_added_tokens=True).items():
         known = all(char in byte_of for char in piece)

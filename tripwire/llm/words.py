@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,18 @@ from tokenizers import Tokenizer
 # White space that Unicode defines beyond what RE2's \s matches.
 WHITE_SPACE = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 BEFORE_WORD = re.compile(r" (?=\S)")
+# One piece by any version of Unicode: a space and Latin letters (without the two signs among them).
+LATIN_WORD = r"^ [A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+$"
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Printable characters of Latin-1 stand for themselves, those from U+0100 on for the other bytes in order.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {byte: chr(byte) for byte in shown} | {byte: chr(0x100 + n) for n, byte in enumerate(hidden)}
 
 
 def read_tokenizer(path: str) -> str:
@@ -46,6 +59,7 @@ class WordTable:
         self.cuts = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         self.cuts = self.cuts and not splitter.get("add_prefix_space") and not parts.get("normalizer")
         self.added = [token["content"] for token in parts.get("added_tokens", [])]
+        self.characters = byte_characters()
         self.max_bytes, self.size, self.ids = max_bytes, 0, {}
 
     def _chunks(self, text: str) -> list[str]:
@@ -77,6 +91,26 @@ class WordTable:
             lists = pa.concat_arrays([lists.filter(pa.array(~uneven)), redone]).take(pa.array(place))
         return lists.flatten(), lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Plain Latin ones are single pieces, which the merge model takes without further ado."""
+        plain, other = [], words
+        if self.cuts and words:
+            latin = pc.match_substring_regex(pa.array(words), LATIN_WORD).to_pylist()
+            plain, other = list(compress(words, latin)), [word for word, is_latin in zip(words, latin) if not is_latin]
+        if plain:
+            written = "\n".join(plain).encode().decode("latin-1").translate(self.characters).split(self.characters[10])
+            merge = self.tokenizer.model.tokenize
+            for word, piece in zip(plain, written):
+                self._add(word, [token.id for token in merge(piece)])
+        for start in range(0, len(other), 20_000):
+            some = other[start : start + 20_000]
+            for word, got in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._add(word, got.ids)
+
+    def _add(self, word: str, ids: list[int]) -> None:
+        self.ids[word] = found = array("i", ids).tobytes()
+        self.size += len(word) + len(found)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, end to end, and the position where each text's ids end."""
         if not len(texts):
@@ -89,12 +123,7 @@ class WordTable:
         spaced = pc.binary_join_element_wise(pa.scalar(""), coded.dictionary, " ")
         place[firsts] = len(spaced) + heads.indices.to_numpy()
         distinct = [*spaced.to_pylist(), *heads.dictionary.to_pylist()]
-        new = [word for word in distinct if word not in self.ids]
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
-            for word, got in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.ids[word] = found = array("i", got.ids).tobytes()
-                self.size += len(word) + len(found)
+        self._learn([word for word in distinct if word not in self.ids])
         found = [self.ids[word] for word in distinct]
         if self.size > self.max_bytes:
             self.ids, self.size = {}, 0
