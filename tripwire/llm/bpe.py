@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices, with_columns
-from tripwire.llm.words import WordTable, byte_characters, load_tokenizer, read_tokenizer
+from tripwire.llm.words import ENCODED_BYTES, WordTable, byte_characters, load_tokenizer, read_tokenizer
 
 
 def encode(documents: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -33,7 +33,7 @@ def encode(documents: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(definition.value)
         for batch in batches:
-            for rows, texts in text_slices(batch, text):
+            for rows, texts in text_slices(batch, text, ENCODED_BYTES):
                 flat, ends = table.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat))
                 yield with_columns(rows, keep, **{ids: lists})

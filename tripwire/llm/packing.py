@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices
-from tripwire.llm.words import WordTable, read_tokenizer
+from tripwire.llm.words import ENCODED_BYTES, WordTable, read_tokenizer
 from tripwire.sources.store import cut_lineage
 
 # Tokens that one task packs at most, on average over the random blocks.
@@ -40,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_token: int, capacity:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(definition.value)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", ENCODED_BYTES):
                 flat, ends = table.encode(texts)
                 flat = np.insert(flat, ends, end_token).astype("<i4")
                 ends = ends + np.arange(1, len(ends) + 1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices, with_columns
-from tripwire.llm.words import WordTable, read_tokenizer
+from tripwire.llm.words import ENCODED_BYTES, WordTable, read_tokenizer
 from tripwire.sources.store import committed_versions, read_latest, run_folder, write_version
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -39,7 +39,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, keep: list[str]) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(definition.value)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", ENCODED_BYTES):
                 yield with_columns(rows, keep, n_tokens=pa.array(np.diff(table.encode(texts)[1], prepend=0), pa.int64()))
 
     schema = T.StructType([*(documents.schema[name] for name in keep), T.StructField("n_tokens", T.LongType())])

@@ -20,9 +20,16 @@ from tokenizers import Tokenizer
 
 # White space that Unicode defines beyond what RE2's \s matches.
 WHITE_SPACE = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Text to encode at once: more of it repeats more words.
+ENCODED_BYTES = 8 << 20
 BEFORE_WORD = re.compile(r" (?=\S)")
-# One piece by any version of Unicode: a space and Latin letters (without the two signs among them).
-LATIN_WORD = r"^ [A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+$"
+# Latin letters that all versions of Unicode know (without the two signs among them).
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+# ASCII punctuation and symbols but the apostrophe, which may begin a contraction.
+MARKS = r"!-&(-/:-@\[-\x60{-~"
+# Words whose pieces are plain to see: runs of letters, runs of marks, and single line breaks between them.
+PLAIN_WORD = f"^ ?[{LATIN}]+[{MARKS}]*(?:\n[{LATIN}]+[{MARKS}]*)*$"
+PLAIN_PIECE = re.compile(f" ?[{LATIN}]+|[{MARKS}]+|\n")
 
 
 def byte_characters() -> dict[int, str]:
@@ -92,24 +99,31 @@ class WordTable:
         return lists.flatten(), lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words. Plain Latin ones are single pieces, which the merge model takes without further ado."""
+        """Encode new words. The merge model takes the pieces of plain ones without further ado."""
         plain, other = [], words
         if self.cuts and words:
-            latin = pc.match_substring_regex(pa.array(words), LATIN_WORD).to_pylist()
-            plain, other = list(compress(words, latin)), [word for word, is_latin in zip(words, latin) if not is_latin]
-        if plain:
-            written = "\n".join(plain).encode().decode("latin-1").translate(self.characters).split(self.characters[10])
-            merge = self.tokenizer.model.tokenize
-            for word, piece in zip(plain, written):
-                self._add(word, [token.id for token in merge(piece)])
+            is_plain = pc.match_substring_regex(pa.array(words), PLAIN_WORD).to_pylist()
+            plain, other = list(compress(words, is_plain)), [word for word, known in zip(words, is_plain) if not known]
+        pieces = [PLAIN_PIECE.findall(word) for word in plain]
+        self._merge(list({piece for parts in pieces for piece in parts if piece not in self.ids}))
+        for word, parts in zip(plain, pieces):
+            if len(parts) > 1:
+                self._add(word, b"".join([self.ids[piece] for piece in parts]))
         for start in range(0, len(other), 20_000):
             some = other[start : start + 20_000]
             for word, got in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._add(word, got.ids)
+                self._add(word, array("i", got.ids).tobytes())
+
+    def _merge(self, pieces: list[str]) -> None:
+        if pieces:
+            written = "\0".join(pieces).encode().decode("latin-1").translate(self.characters).split(self.characters[0])
+            merge = self.tokenizer.model.tokenize
+            for piece, text in zip(pieces, written):
+                self._add(piece, array("i", [token.id for token in merge(text)]).tobytes())
 
-    def _add(self, word: str, ids: list[int]) -> None:
-        self.ids[word] = found = array("i", ids).tobytes()
-        self.size += len(word) + len(found)
+    def _add(self, word: str, ids: bytes) -> None:
+        self.ids[word] = ids
+        self.size += len(word) + len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, end to end, and the position where each text's ids end."""
