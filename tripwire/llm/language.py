@@ -95,7 +95,7 @@ def predict(documents: DataFrame, profiles: dict[str, list[float]], text: str =
     """The columns `keep` (all, unless named) with `lang_pred` and `score`, the cosine with its profile, not below 0."""
     keep = [name for name in (documents.columns if keep is None else keep) if name not in ("lang_pred", "score")]
     names = sorted(profiles)
-    matrix = np.array([profiles[name] for name in names], np.float64).reshape(len(names), -1)
+    matrix = np.array([profiles[name] for name in names], np.float64).reshape(len(names), -1 if names else DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

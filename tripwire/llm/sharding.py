@@ -36,7 +36,7 @@ def _keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _boundaries(keys: list[int]) -> np.ndarray:
-    return np.array([key.to_bytes(16, "big") for key in keys], "S16")
+    return np.array([min(key, (1 << 128) - 1).to_bytes(16, "big") for key in keys], "S16")
 
 
 def histogram(sized: DataFrame, boundaries: list[int]) -> list[tuple[int, int, int, int]]:
@@ -78,13 +78,14 @@ def find_splitters(sized: DataFrame, total: int, cuts: int, tolerance: float) ->
     probes: list[int] = []
     while True:
         ranges = histogram(sized, probes)
-        found, wanted, below, place = [], set(), 0, 0
+        found, wanted, kept, below, place = [], set(), set(), 0, 0
         for least, greatest, size, _ in ranges:
             while place < len(targets) and targets[place] < below + size:
                 before, after = targets[place] - below, below + size - targets[place]
                 if min(before, after) > tolerance * total / cuts and least < greatest:
                     wanted.update(least + (greatest - least) * k // PROBES + 1 for k in range(PROBES))
                 found.append(least if before <= after else greatest + 1)
+                kept.update((least, greatest + 1))  # a range that holds a cut must not grow again
                 place += 1
             below += size
         found += [ranges[-1][1] + 1 if ranges else 0] * (len(targets) - len(found))
@@ -93,7 +94,7 @@ def find_splitters(sized: DataFrame, total: int, cuts: int, tolerance: float) ->
             for least, _, _, n in ranges:
                 rows[sum(cut <= least for cut in found)] += n
             return found, rows
-        probes = sorted({*found, *wanted})
+        probes = sorted(kept | wanted)
 
 
 def shard(documents: DataFrame, shards: int, tolerance: float = 0.001, part_bytes: int = PART_BYTES) -> DataFrame:
