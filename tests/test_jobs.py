@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root, rows_of
 from tripwire.plans import alerting, jobs, messages, readings, rules, state
 from tripwire.sources.store import read_latest, run_folder
+from tripwire.sources.tables import read_readings, read_rules
 
 
 def same(a, b, json_cols=()):
@@ -137,3 +138,22 @@ def test_rule_validity_intervals_tile_each_device(spark, sf):
         for a, b in zip(intervals, intervals[1:]):
             assert a["until_seq"] == b["rule_seq"]
         assert intervals[-1]["until_seq"] is None
+
+
+@pytest.mark.parametrize("stopped_before", ["rules", "progress"])
+def test_an_increment_stopped_between_two_writes_can_be_repeated(spark, sf, monkeypatch, stopped_before):
+    store = run_folder(spark, "test_stopped")
+    write = jobs.write_version
+
+    def stop(df, table, version=None):
+        if table.endswith(stopped_before):
+            raise RuntimeError("stopped")
+        return write(df, table, version)
+
+    readings_, rules_ = read_readings(spark, sf), read_rules(spark, sf)
+    monkeypatch.setattr(jobs, "write_version", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.run_increment(spark, readings_, rules_, store, 0)
+    monkeypatch.setattr(jobs, "write_version", write)
+    same(jobs.run_increment(spark, readings_, rules_, store, 0), alerting.alerts(spark, sf))
+    same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))

@@ -82,6 +82,7 @@ def _decode_batch(payloads, record: tuple[Field, ...]):
         return {f.name: pa.nulls(0, pa.binary() if f.kind == "string" else pa.int64()) for f in record}, np.zeros(
             0, dtype=bool
         )
+    payloads = payloads.cast(pa.binary())  # Spark may send 64-bit offsets
     bufs = payloads.buffers()
     offsets = np.frombuffer(bufs[1], dtype=np.int32)[payloads.offset : payloads.offset + n + 1].astype(np.int64)
     data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, dtype=np.uint8)

@@ -26,7 +26,7 @@ from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
 from tripwire.schemas import ALERT, INVALID, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
-from tripwire.sources.store import read_latest, require_new_folder, run_folder, write_version
+from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
 _PROGRESS_SCHEMA = StructType([StructField("upto", LongType())])
@@ -100,13 +100,17 @@ def run_increment(
     Loads the rules in force and the device state the previous increment
     saved, judges only the newer records, appends this increment's alerts
     under `alerts/run=<run_id>` (rewritten, not duplicated, if the increment is
-    run again), and commits new versions of rules, device state and progress.
+    run again), and writes new versions of rules, device state and progress.
+    The progress version is written last and commits the other two, which bear
+    its number: an increment that stopped before it starts from the versions
+    of the last committed one and rewrites its own.
     Returns this increment's alerts.
     """
+    version = max(committed_versions(spark, f"{store}/progress"), default=-1) + 1
     progress = read_latest(spark, f"{store}/progress", _PROGRESS_SCHEMA)
     after = None if progress is None else progress.first()["upto"]
-    saved_rules = read_latest(spark, f"{store}/rules", _ACTIVE_RULES_SCHEMA)
-    saved_state = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA)
+    saved_rules = read_latest(spark, f"{store}/rules", _ACTIVE_RULES_SCHEMA, before=version)
+    saved_state = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, before=version)
 
     def window(df: DataFrame) -> DataFrame:
         if after is not None:
@@ -127,11 +131,11 @@ def run_increment(
 
     current = state_ops.device_state(log.where(F.col("outcome").isin(ALERT, RECORD_ONLY)))
     merged = current if saved_state is None else state_ops.upsert(saved_state, current)
-    write_version(merged.select("device", "id", "state_json", "seq"), f"{store}/device_state")
-    write_version(rule_ops.active_rules(changelog), f"{store}/rules")
+    write_version(merged.select("device", "id", "state_json", "seq"), f"{store}/device_state", version)
+    write_version(rule_ops.active_rules(changelog), f"{store}/rules", version)
     reached = new_readings.agg(F.max("seq")).first()[0]
     last = max([v for v in (after, reached, upto) if v is not None], default=None)
-    write_version(spark.createDataFrame([(last,)], _PROGRESS_SCHEMA), f"{store}/progress")
+    write_version(spark.createDataFrame([(last,)], _PROGRESS_SCHEMA), f"{store}/progress", version)
     return spark.read.parquet(f"{store}/alerts/run={run_id}")
 
 
