@@ -6,6 +6,8 @@ import pytest
 
 from tests.conftest import data_root, rows_of
 from tripwire.plans import alerting, messages, rules, state, streams
+from tripwire.sources.store import run_folder
+from tripwire.streaming.alert_job import start_state_query
 
 
 def same(a, b, json_cols=()):
@@ -160,3 +162,9 @@ def test_state_queries_work_with_the_rocksdb_state_store(spark):
         same(read_committed_rules(spark, run.rules_checkpoint), rules.active_rules(spark, data_dir))
     finally:
         spark.conf.set(key, before)
+
+
+def test_the_state_query_starts_on_a_new_store(spark):
+    store = run_folder(spark, "test_new_store")
+    query = start_state_query(spark, f"{store}/out", f"{store}/checkpoint", available_now=True)
+    assert query.awaitTermination(60) and query.exception() is None

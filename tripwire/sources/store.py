@@ -51,6 +51,12 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already holds data; give a new output folder")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create `path` unless it exists, so a stream can watch it before anything is written there."""
+    fs, folder = _fs(spark, path)
+    fs.mkdirs(folder)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a versioned table whose write committed, oldest first."""
     fs, root = _fs(spark, table)

@@ -48,7 +48,7 @@ from tripwire.schemas import (
     RULE_SCHEMA,
 )
 from tripwire.sources.messages import write_topic
-from tripwire.sources.store import read_latest, write_version
+from tripwire.sources.store import make_folder, read_latest, write_version
 
 _READING_STRUCT = StructType([READING_SCHEMA[c] for c in READING_FIELDS])
 _KIND_RULE, _KIND_READING = 0, 1
@@ -212,6 +212,7 @@ def start_state_query(
     "latest" that combines map-side; only keys touched by a micro-batch are
     read and written in the state store.
     """
+    make_folder(spark, f"{store}/judged")  # the alert query may not have written yet
     log = spark.readStream.schema(judged_log_schema(ties)).parquet(f"{store}/judged")
     latest = F.max(F.struct(*[F.col(c) for c in ["seq", *ties, "name", "value", "timestamp"]])).alias("latest")
     writer = (
