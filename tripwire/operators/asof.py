@@ -30,65 +30,81 @@ _KIND_CARRY, _KIND_RULE, _KIND_READING = -1, 0, 1
 
 @dataclass(frozen=True)
 class SeqBuckets:
-    """Contiguous arrival-position ranges: bucket = (seq - lo) div width, clamped."""
+    """Contiguous ranges of arrival positions, numbered in order.
 
-    lo: int
-    hi: int
-    width: int
-    count: int
+    Each range is (first position, first bucket, width, buckets): it is cut into
+    `buckets` buckets of `width` positions. Positions below the first range fall
+    into the first bucket and those above the last range into the last one.
+    """
+
+    ranges: tuple[tuple[int, int, int, int], ...]
+
+    @property
+    def count(self) -> int:
+        _, first, _, buckets = self.ranges[-1]
+        return first + buckets
 
     def of(self, seq: str = "seq") -> Column:
-        # Clamp first so the subtraction cannot overflow; integer `div` keeps
-        # exact arithmetic on 64-bit positions.
-        idx = F.expr(f"(least(greatest(`{seq}`, {self.lo}L), {self.hi}L) - ({self.lo}L)) div {self.width}L")
-        return F.least(idx, F.lit(self.count - 1)).cast("int")
+        """The bucket of a position: a binary search over the ranges, then one division."""
+
+        def search(ranges) -> str:
+            if len(ranges) > 1:
+                half = len(ranges) // 2
+                return f"if(`{seq}` >= {ranges[half][0]}L, {search(ranges[half:])}, {search(ranges[:half])})"
+            start, first, width, buckets = ranges[0]
+            if buckets == 1:
+                return str(first)
+            last = min(start + width * buckets, 1 << 63) - 1
+            return f"{first} + int((greatest(least(`{seq}`, {last}L), {start}L) - ({start}L)) div {width}L)"
 
+        return F.expr(search(self.ranges)).cast("int")
 
-_PLANNED: dict[tuple, SeqBuckets] = {}
+
+# Quantiles taken of the positions. The finer ones at both ends keep a few records with a broken clock from
+# stretching a range over positions that hold nothing.
+_QUANTILES = sorted(
+    {i / 64 for i in range(65)} | {2.0**-k for k in range(7, 14)} | {1 - 2.0**-k for k in range(7, 14)}
+)
+_SAMPLED_POSITIONS = 200_000
+_WIDEST_RANGE = 1 << 62  # differences of positions inside a divided range stay 64-bit
 
 
 def plan_buckets(
-    readings: DataFrame,
-    *,
-    rows_per_bucket: int = 250_000,
-    min_buckets: int | None = None,
-    remember: bool = True,
+    readings: DataFrame, *, rows_per_bucket: int = 250_000, min_buckets: int | None = None
 ) -> SeqBuckets:
-    """Pick bucket bounds so that each bucket holds about `rows_per_bucket` readings.
-
-    Reads only the `seq` column (one cheap aggregate). Positions are unique per
-    record, so a bucket never holds more records than its width whatever the
-    skew between devices or ids. Buckets are equal-width so that assigning one
-    is a single integer division; targeting a few hundred thousand rows per
-    bucket leaves room for uneven arrival density, and adaptive execution
-    packs many small (device type, bucket) groups into each shuffle partition.
-    At least `min_buckets` (default: the cluster's default parallelism)
-    buckets are used so small inputs still spread out.
-
-    Bounds are remembered per input plan for the life of the process: they
-    only balance the work (see `attach_rules`), so bounds computed before
-    more data landed stay correct. `remember=False` plans afresh, as each
-    micro-batch of a stream must.
+    """Cut arrival positions where the rows are, so that each bucket holds about `rows_per_bucket`.
+
+    Counts the rows and takes quantiles of a sample of about 200,000 positions,
+    reading only the `seq` column. Few buckets end at quantiles; many are cut
+    evenly between neighbouring quantiles, so neither uneven arrival nor a few
+    odd timestamps put a large share of the rows into one bucket. The bounds only
+    balance the work: results never depend on them. At least `min_buckets`
+    (default: the cluster's default parallelism) are aimed at, so that small
+    inputs still spread out.
     """
-    spark = readings.sparkSession
-    floor_buckets = min_buckets if min_buckets is not None else spark.sparkContext.defaultParallelism
-    if not remember:
-        return _plan(readings, rows_per_bucket, floor_buckets)
-    key = (readings.semanticHash(), rows_per_bucket, floor_buckets)
-    if key not in _PLANNED:
-        _PLANNED[key] = _plan(readings, rows_per_bucket, floor_buckets)
-    return _PLANNED[key]
-
-
-def _plan(readings: DataFrame, rows_per_bucket: int, floor_buckets: int) -> SeqBuckets:
-    row = readings.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    lo, hi, n = row[0], row[1], row[2]
-    if not n:
-        return SeqBuckets(0, 0, 1, 1)
-    wanted = max(1, math.ceil(n / rows_per_bucket), floor_buckets)
-    span = hi - lo + 1
-    width = min(max(1, -(-span // wanted)), 1 << 62)  # exact ceiling, kept a valid 64-bit literal
-    return SeqBuckets(lo, hi, width, max(1, -(-span // width)))
+    if min_buckets is None:
+        min_buckets = readings.sparkSession.sparkContext.defaultParallelism
+    positions = readings.select("seq")
+    rows = positions.count()
+    wanted = max(1, math.ceil(rows / rows_per_bucket), min_buckets)
+    shares = [i / wanted for i in range(wanted + 1)] if wanted <= 64 else _QUANTILES
+    if rows > _SAMPLED_POSITIONS:
+        positions = positions.sample(_SAMPLED_POSITIONS / rows, seed=0)
+    cuts = positions.agg(F.percentile_approx("seq", shares, 10_000)).first()[0]
+    if not cuts:
+        return SeqBuckets(((0, 0, 1, 1),))
+
+    ranges, start, share, bucket = [], cuts[0], 0.0, 0
+    for cut, upto in zip(cuts[1:], shares[1:]):
+        if cut < start:
+            continue  # the same position as the quantile before
+        span = cut - start + 1
+        parts = min(span, max(1, round(wanted * (upto - share)))) if span < _WIDEST_RANGE else 1
+        width = -(-span // parts)
+        parts = -(-span // width)
+        ranges.append((start, bucket, width, parts))
+        start, share, bucket = cut + 1, upto, bucket + parts
+    return SeqBuckets(tuple(ranges))
 
 
 def attach_rules(
@@ -110,9 +126,7 @@ def attach_rules(
     bucket = buckets.of("seq")
 
     tagged_readings = readings.select("*", F.lit(_KIND_READING).alias("kind"), bucket.alias("bucket"))
-    # Bucket bounds only spread the work: positions outside them are clamped to
-    # the first or last bucket, which keeps the order, so results never depend
-    # on how fresh the bounds are.
+    # Positions outside the bounds fall into the first or last bucket, which keeps the order.
     tagged_rules = rules.select("seq", "device", *ties, "rule").select(
         "*", F.lit(_KIND_RULE).alias("kind"), bucket.alias("bucket")
     )

@@ -91,7 +91,7 @@ def classify(
     """
     valid = readings.where(is_valid_reading()).select("seq", *ties, *READING_FIELDS)
     if buckets is None:
-        buckets = plan_buckets(valid)
+        buckets = plan_buckets(readings)  # the unfiltered input, so that only positions are read
     paired = attach_rules(valid, prepare_rules(rules, ties=ties), buckets, ties=ties)
     return judge(paired, on_error=on_error)
 

@@ -74,7 +74,7 @@ def device_state_as_of(spark: SparkSession, data_dir: str, seq: int | None = Non
 
 def device_state_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded reading in arrival order per device, with the seq of the entry it replaced."""
-    buckets = plan_buckets(read_readings(spark, data_dir).where(is_valid_reading()))
+    buckets = plan_buckets(read_readings(spark, data_dir))
     # Both the in-bucket lag and the per-bucket ends read the recorded readings.
     recorded_once = cut_lineage(_recorded(spark, data_dir, buckets=buckets))
     return state_ops.changelog(recorded_once, buckets)

@@ -133,7 +133,7 @@ class JudgeMicroBatch:
                 changelog = new_rules.unionByName(carried, allowMissingColumns=True)
             else:
                 changelog = new_rules
-            buckets = plan_buckets(readings.where(is_valid_reading()), remember=False)
+            buckets = plan_buckets(readings)
             judged = classify(readings, changelog, ties=ties, buckets=buckets)
             log = judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
                 *reading_columns(*ties), F.col("rule.seq").alias("rule_seq"), "outcome"
