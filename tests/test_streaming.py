@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_root, rows_of
+from tripwire.__main__ import main
 from tripwire.plans import alerting, messages, rules, state, streams
+from tripwire.sources import store
+from tripwire.sources.messages import with_arrival
 from tripwire.sources.store import run_folder
 from tripwire.streaming.alert_job import start_state_query
 
@@ -168,3 +171,37 @@ def test_the_state_query_starts_on_a_new_store(spark):
     store = run_folder(spark, "test_new_store")
     query = start_state_query(spark, f"{store}/out", f"{store}/checkpoint", available_now=True)
     assert query.awaitTermination(60) and query.exception() is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_backlog_read_in_small_parts_gives_the_batch_jobs_outputs(spark, folder):
+    """The first micro-batch sees every rule, yet each reading meets the rule of its own time."""
+    data_dir = f"{data_root()}/{folder}"
+    root = run_folder(spark, "test_backlog")
+    topic = messages.reading_messages(spark, data_dir).orderBy("timestamp", "partition", "offset")
+    cuts = streams.slice_bounds(with_arrival(topic), "seq", 4)
+    for i in range(len(cuts) + 1):  # files of successive ages, which a stream reads oldest first
+        part = with_arrival(topic).where(streams._in_slice("seq", cuts, i)).drop("seq")
+        part.coalesce(1).write.mode("append").parquet(f"{root}/readings")
+    messages.rule_messages(spark, data_dir).write.parquet(f"{root}/rules")
+    main(
+        ["--conf", "spark.sql.shuffle.partitions=8", "live", "--reading-folder", f"{root}/readings",
+         "--rule-folder", f"{root}/rules", "--store", f"{root}/store",
+         "--checkpoints", f"{root}/checkpoints", "--max-files", "1", "--available-now"]
+    )
+    assert spark.read.parquet(f"{root}/store/judged").select("batch").distinct().count() == 4
+    got = spark.read.parquet(f"{root}/store/alerts").select("partition", "offset", "topic", "key", "value")
+    same(got, messages.message_alert_job(spark, data_dir, out=f"{root}/batch"))
+
+    quarantine = spark.read.parquet(f"{root}/store/quarantine").select("partition", "offset", "reason")
+    same(quarantine, spark.read.parquet(f"{root}/batch/quarantine"))
+    undecodable = spark.read.parquet(f"{root}/store/quarantine").where("reason != 'invalid_value'")
+    same(undecodable.select("topic", "partition", "offset", "reason"), messages.undecodable_messages(spark, data_dir))
+
+
+def test_only_the_version_before_a_micro_batch_is_looked_up(spark, monkeypatch):
+    table = f"{run_folder(spark, 'test_versions')}/rules"
+    for version in range(3):
+        store.write_version(spark.range(version + 1), table, version)
+    monkeypatch.setattr(store, "committed_versions", lambda *_: pytest.fail("listed all versions"))
+    assert store.read_latest(spark, table, before=3).count() == 3

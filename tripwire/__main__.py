@@ -5,6 +5,7 @@
     python -m tripwire increment --data /landing --store /out/state [--upto SEQ]
     python -m tripwire messages --data /landing --out /out/messages
     python -m tripwire stream --readings /in/readings --rules /in/rules --store /out/s --checkpoints /ckpt [--available-now]
+    python -m tripwire live --brokers host:9092 --store /out/live --checkpoints /ckpt/live
 
 Settings such as the master and `spark.checkpoint.dir` come from spark-submit
 or `--conf key=value`.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from tripwire.schemas import ALERT_TOPIC, READING_TOPIC, RULE_TOPIC
 from tripwire.session import build_session
 
 
@@ -52,8 +54,22 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--rules", required=True)
     s.add_argument("--store", required=True)
     s.add_argument("--checkpoints", required=True)
+    s.add_argument("--max-files", type=int, default=100, help="reading files per micro-batch")
     s.add_argument("--available-now", action="store_true")
 
+    t = sub.add_parser("live", help="the streaming alert job over the reading and rule topics")
+    t.add_argument("--brokers", help="Kafka bootstrap servers; without them give both folders")
+    t.add_argument("--reading-folder", help="Parquet folder with the rows of the reading topic")
+    t.add_argument("--rule-folder", help="Parquet folder with the rows of the rule topic")
+    t.add_argument("--reading-topic", default=READING_TOPIC)
+    t.add_argument("--rule-topic", default=RULE_TOPIC)
+    t.add_argument("--alert-topic", default=ALERT_TOPIC)
+    t.add_argument("--store", required=True)
+    t.add_argument("--checkpoints", required=True)
+    t.add_argument("--max-offsets", type=int, default=5_000_000, help="reading messages per micro-batch from Kafka")
+    t.add_argument("--max-files", type=int, default=100, help="reading files per micro-batch from a folder")
+    t.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+
     args = parser.parse_args(argv)
     spark = _session(args)
 
@@ -82,7 +98,9 @@ def main(argv: list[str] | None = None) -> None:
         from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
         from tripwire.streaming.alert_job import start_alert_query, start_state_query
 
-        readings = spark.readStream.schema(READING_SCHEMA).parquet(args.readings)
+        readings = (
+            spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.readings)
+        )
         rules = spark.readStream.schema(RULE_SCHEMA).parquet(args.rules)
         alerts = start_alert_query(
             readings, rules, args.store, f"{args.checkpoints}/alerts", available_now=args.available_now
@@ -95,6 +113,17 @@ def main(argv: list[str] | None = None) -> None:
         (state.awaitTermination() if args.available_now else spark.streams.awaitAnyTermination())
         if not args.available_now:
             alerts.awaitTermination()
+    elif args.command == "live":
+        from tripwire.streaming.topic_job import start_topic_job
+
+        start_topic_job(
+            spark, args.store, args.checkpoints, bootstrap_servers=args.brokers, reading_path=args.reading_folder,
+            rule_path=args.rule_folder, reading_topic=args.reading_topic, rule_topic=args.rule_topic,
+            alert_topic=args.alert_topic, max_offsets=args.max_offsets, max_files=args.max_files,
+            available_now=args.available_now,
+        )
+        if not args.available_now:
+            spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

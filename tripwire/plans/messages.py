@@ -15,13 +15,14 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tripwire.functions import avro
 from tripwire.operators import rules as rule_ops
 from tripwire.operators import state as state_ops
+from tripwire.operators.asof import plan_buckets
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import MESSAGE_TIES, decode_readings as decode_reading_rows
 from tripwire.operators.messages import decode_rules as decode_rule_rows
-from tripwire.operators.messages import decoded, decoded_fields, encode_readings, failures, undecodable
+from tripwire.operators.messages import decoded, encode_in_order, encode_readings, failures, records
 from tripwire.plans.alerting import alerts as table_alerts
-from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_FIELDS, READING_TOPIC, RECORD_ONLY, RULE_FIELDS, RULE_TOPIC
-from tripwire.sources.messages import read_topic, source_rows, write_topic
+from tripwire.schemas import ALERT, ALERT_TOPIC, INVALID, READING_TOPIC, RECORD_ONLY, RULE_TOPIC
+from tripwire.sources.messages import read_topic, source_rows, with_arrival, write_topic
 from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import READING_MESSAGES_TABLE, RULE_MESSAGES_TABLE, table_path
 
@@ -59,18 +60,20 @@ def decode_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading and rule messages whose payload cannot be decoded, with the reason."""
     return (
-        undecodable(reading_messages(spark, data_dir), avro.READING_RECORD)
-        .unionByName(undecodable(rule_messages(spark, data_dir), avro.RULE_RECORD))
+        failures(decoded(reading_messages(spark, data_dir), avro.READING_RECORD))
+        .unionByName(failures(decoded(rule_messages(spark, data_dir), avro.RULE_RECORD)))
         .select("topic", "partition", "offset", "reason")
     )
 
 
 def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded reading message with the rule message in force, `parsed` and `outcome`."""
+    messages = reading_messages(spark, data_dir)
     return classify(
-        decode_reading_rows(reading_messages(spark, data_dir)),
+        decode_reading_rows(messages),
         decode_rule_rows(rule_messages(spark, data_dir)),
         ties=MESSAGE_TIES,
+        buckets=plan_buckets(with_arrival(messages)),  # from the timestamps, without decoding
     )
 
 
@@ -106,20 +109,21 @@ def active_rules_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _alert_messages(alerts: DataFrame, topic: str) -> DataFrame:
-    return encode_readings(alerts, topic)
-
-
 def encode_alerts(spark: SparkSession, data_dir: str, topic: str = ALERT_TOPIC) -> DataFrame:
     """Alerts as messages for the alert topic: key = UTF-8 id, value = bare Avro reading."""
-    return _alert_messages(table_alerts(spark, data_dir), topic).select("seq", "topic", "key", "value")
+    return encode_readings(table_alerts(spark, data_dir), topic).select("seq", "topic", "key", "value")
 
 
 def sink_alerts(spark: SparkSession, data_dir: str, path: str | None = None, topic: str = ALERT_TOPIC) -> DataFrame:
-    """Publish the encoded alerts to a folder standing in for the alert topic; returns it read back."""
+    """Publish the encoded alerts to a folder standing in for the alert topic; returns it read back.
+
+    The encoded alerts are written to a run folder first, so that ordering them does not judge the readings twice.
+    """
+    run = run_folder(spark, "sink_alerts")
     if path is None:
-        path = f"{run_folder(spark, 'sink_alerts')}/{topic}"
-    write_topic(encode_alerts(spark, data_dir, topic).select("seq", "key", "value"), topic, path=path)
+        path = f"{run}/{topic}"
+    encode_alerts(spark, data_dir, topic).write.parquet(f"{run}/encoded")
+    write_topic(spark.read.parquet(f"{run}/encoded"), topic, path=path)
     return spark.read.parquet(path).select("topic", "key", "value")
 
 
@@ -134,42 +138,36 @@ def message_alert_job(
 ) -> DataFrame:
     """The whole job in batch: messages in; alert messages, device state and quarantine out.
 
-    Writes under `out`: `judged/` (alert, record_only and invalid rows),
-    `alerts/` (alert messages with their source partition and offset), the
-    published topic folder, `device_state/` and `quarantine/` (undecodable
-    messages and unparsable values). `out` must be missing or empty. Returns
-    the alert messages.
+    Writes under `out`: `decoded/` (both topics, each payload decoded once),
+    `judged/` (alert, record_only and invalid rows), `alerts/` (alert messages
+    with their source partition and offset, in order per key), `device_state/`
+    and `quarantine/` (undecodable messages and unparsable values). `out` must be
+    missing or empty. Returns the alert messages.
     """
     if out is None:
         out = run_folder(spark, "message_alert_job")
     require_new_folder(spark, out)
-    # Each payload is decoded once: judged rows and the quarantine both read the
-    # persisted decode (recomputed from the topic if an executor is lost).
-    readings = decoded(reading_messages(spark, data_dir, reading_topic), avro.READING_RECORD).persist()
-    rules = decoded(rule_messages(spark, data_dir, rule_topic), avro.RULE_RECORD).persist()
-    judged = classify(decoded_fields(readings, READING_FIELDS), decoded_fields(rules, RULE_FIELDS), ties=MESSAGE_TIES)
-    judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
-        *reading_columns("partition", "offset"), F.col("rule.seq").alias("rule_seq"), "outcome"
-    ).write.mode("overwrite").parquet(f"{out}/judged")
-    log = spark.read.parquet(f"{out}/judged")
-
-    _alert_messages(log.where(F.col("outcome") == ALERT), alert_topic).select(
-        "partition", "offset", "seq", "topic", "key", "value"
-    ).write.mode("overwrite").parquet(f"{out}/alerts")
-    alerts = spark.read.parquet(f"{out}/alerts")
-    write_topic(alerts.select("seq", "key", "value"), alert_topic, path=f"{out}/{alert_topic}")
-
-    state_ops.device_state(log.where(F.col("outcome").isin(ALERT, RECORD_ONLY)), ties=MESSAGE_TIES).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/device_state")
 
-    bad_messages = failures(readings).unionByName(failures(rules))
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    readings = written(decoded(reading_messages(spark, data_dir, reading_topic), avro.READING_RECORD), "decoded/readings")
+    rules = written(decoded(rule_messages(spark, data_dir, rule_topic), avro.RULE_RECORD), "decoded/rules")
+    judged = classify(records(readings), records(rules), ties=MESSAGE_TIES)
+    log = written(
+        judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
+            *reading_columns(*MESSAGE_TIES), F.col("rule.seq").alias("rule_seq"), "outcome"
+        ),
+        "judged",
+    )
+    alerts = written(encode_in_order(log.where(F.col("outcome") == ALERT), alert_topic), "alerts")
+    written(state_ops.device_state(state_ops.recorded(log), ties=MESSAGE_TIES), "device_state")
     bad_values = log.where(F.col("outcome") == INVALID).select(
-        F.lit(reading_topic).alias("topic"), "partition", "offset", F.lit("invalid_value").alias("reason")
+        F.lit(reading_topic).alias("topic"), *MESSAGE_TIES, F.lit("invalid_value").alias("reason")
     )
-    bad_messages.unionByName(bad_values, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out}/quarantine")
-    readings.unpersist()
-    rules.unpersist()
+    bad_messages = failures(readings).unionByName(failures(rules))
+    written(bad_messages.unionByName(bad_values, allowMissingColumns=True), "quarantine")
     return alerts.select("partition", "offset", "topic", "key", "value")
 
 
@@ -192,10 +190,9 @@ def ingest(spark: SparkSession, messages: DataFrame, record, store: str) -> Data
             F.col("_upto").isNull() | (F.col("offset") > F.col("_upto"))
         ).drop("_upto")
     run_id = len(committed_versions(spark, f"{store}/progress"))
-    fields = READING_FIELDS if record is avro.READING_RECORD else RULE_FIELDS
     rows = decoded(fresh, record).persist()  # decoded once for the landed rows, the quarantine and progress
     try:
-        decoded_fields(rows, fields).dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(
+        records(rows).dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(
             f"{store}/landed/run={run_id}"
         )
         failures(rows).write.mode("overwrite").parquet(f"{store}/quarantine/run={run_id}")

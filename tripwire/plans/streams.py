@@ -9,15 +9,15 @@ those of one batch run over the whole tables.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators.judge import reading_columns
-from tripwire.operators.messages import MESSAGE_TIES, decode_readings, decode_rules
 from tripwire.operators.state import lookup
-from tripwire.schemas import ALERT_TOPIC, READING_SCHEMA, READING_TOPIC, RULE_SCHEMA, RULE_TOPIC
+from tripwire.schemas import READING_SCHEMA, READING_TOPIC, RULE_SCHEMA, RULE_TOPIC
 from tripwire.sources.messages import read_topic, with_arrival
 from tripwire.sources.store import run_folder
 from tripwire.sources.tables import READING_MESSAGES_TABLE, RULE_MESSAGES_TABLE, read_readings, read_rules, table_path
@@ -28,6 +28,9 @@ from tripwire.streaming.alert_job import (
     start_rules_query,
     start_state_query,
 )
+from tripwire.streaming.topic_job import start_topic_job
+
+_ROWS_PER_SLICE = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,11 @@ class StreamRun:
 
 
 def slice_bounds(df: DataFrame, column: str, slices: int) -> list[float]:
-    """Inner cut points that split `column` into about equal slices (approximate quantiles)."""
+    """Inner cut points that split `column` into about equal slices (approximate quantiles).
+
+    Large tables get more slices than asked for, since a slice is one micro-batch.
+    """
+    slices = max(slices, math.ceil(df.count() / _ROWS_PER_SLICE))
     if slices <= 1:
         return []
     return sorted(set(df.approxQuantile(column, [i / slices for i in range(1, slices)], 0.001)))
@@ -114,13 +121,10 @@ def replay_messages(spark: SparkSession, data_dir: str, slices: int = 4, run: St
     for i in range(len(bounds) + 1):
         reading_rows.where(_in_slice("seq", bounds, i)).drop("seq").write.mode("append").parquet(run.landing("readings"))
         rule_rows.where(_in_slice("seq", bounds, i)).drop("seq").write.mode("append").parquet(run.landing("rules"))
-        readings = decode_readings(read_topic(spark, READING_TOPIC, path=run.landing("readings"), stream=True))
-        rules = decode_rules(read_topic(spark, RULE_TOPIC, path=run.landing("rules"), stream=True))
-        start_alert_query(
-            readings, rules, run.store, run.alerts_checkpoint, ties=MESSAGE_TIES, alert_topic=ALERT_TOPIC,
-            available_now=True,
-        ).awaitTermination()
-        start_state_query(spark, run.store, run.state_checkpoint, ties=MESSAGE_TIES, available_now=True).awaitTermination()
+        start_topic_job(
+            spark, run.store, f"{run.root}/checkpoints", reading_path=run.landing("readings"),
+            rule_path=run.landing("rules"), available_now=True,
+        )
     return run
 
 
@@ -131,9 +135,9 @@ def stream_alerts(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFr
 
 
 def stream_table_alert_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """The streaming job over landed files, restarted per slice: its distinct alert rows."""
+    """The streaming job over landed files, restarted per slice: its alert rows."""
     run = replay_tables(spark, data_dir, slices, rules=False)
-    return spark.read.parquet(f"{run.store}/alerts").select(*reading_columns()).distinct()
+    return spark.read.parquet(f"{run.store}/alerts").select(*reading_columns())
 
 
 def stream_device_state(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
@@ -156,6 +160,6 @@ def stream_active_rules(spark: SparkSession, data_dir: str, slices: int = 4) ->
 
 
 def stream_alert_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
-    """The whole streaming job over topics: distinct alert messages published to devices.alert."""
+    """The whole streaming job over topics: the alert messages published to devices.alert."""
     run = replay_messages(spark, data_dir, slices)
-    return spark.read.parquet(f"{run.store}/alerts").select("partition", "offset", "topic", "key", "value").distinct()
+    return spark.read.parquet(f"{run.store}/alerts").select("partition", "offset", "topic", "key", "value")

@@ -82,7 +82,7 @@ def write_topic(
     *,
     path: str | None = None,
     bootstrap_servers: str | None = None,
-    order_by: str = "seq",
+    order_by: tuple[str, ...] = ("seq",),
 ) -> None:
     """Publish key/value rows to a topic, each key's messages in `order_by` order.
 
@@ -92,13 +92,14 @@ def write_topic(
     are hash-partitioned by key so that one producer task sends each key's
     messages in order, as a keyed Kafka partition requires. Both are at least
     once: a retried task or job may publish a message again, never lose it.
-    A folder must not exist yet; nothing already there is replaced.
+    Range partitioning reads its input twice (it samples the keys first), so pass
+    rows read from a written table, not a long computation. A folder must not exist yet; nothing already there is replaced.
     """
     rows = messages.withColumn("topic", F.lit(topic))
     if bootstrap_servers is not None:
         (
             rows.repartition("key")
-            .sortWithinPartitions("key", order_by)
+            .sortWithinPartitions("key", *order_by)
             .select("topic", "key", "value")
             .write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -108,9 +109,9 @@ def write_topic(
     if path is None:
         raise ValueError("give a folder or Kafka bootstrap servers")
     (
-        rows.repartitionByRange("key", order_by)
-        .sortWithinPartitions("key", order_by)
-        .select("topic", "key", "value", order_by)
+        rows.repartitionByRange("key", *order_by)
+        .sortWithinPartitions("key", *order_by)
+        .select("topic", "key", "value", *order_by)
         .write.mode("errorifexists")
         .parquet(path)
     )

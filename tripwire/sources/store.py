@@ -72,14 +72,18 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_latest(spark: SparkSession, table: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below `before`, if given) of a versioned table, or None."""
-    versions = committed_versions(spark, table)
-    if before is not None:
-        versions = [v for v in versions if v < before]
-    if not versions:
-        return None
+    """The newest committed version (below `before`, if given) of a versioned table, or None.
+
+    With `before`, the version just below it is looked up first, so a job that
+    writes every version in turn never lists the older ones.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table}/v={versions[-1]}")
+    if before is not None:
+        fs, marker = _fs(spark, f"{table}/v={before - 1}/_SUCCESS")
+        if fs.exists(marker):
+            return reader.parquet(f"{table}/v={before - 1}")
+    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
+    return reader.parquet(f"{table}/v={versions[-1]}") if versions else None
 
 
 def write_version(df: DataFrame, table: str, version: int | None = None) -> str:

@@ -4,15 +4,21 @@ Readings and rules arrive on two streams. Both are projected onto one tagged
 union (a reading struct or a rule struct per row) and consumed by a single
 query whose micro-batches are judged with the batch as-of join, seeded with
 the rules in force after the previous micro-batch. Within a micro-batch the
-order is arrival order; across micro-batches it is the order of arrival at
-the job, so a rule in a later micro-batch never re-judges earlier readings.
+order is arrival order; a rule in a later micro-batch never re-judges earlier
+readings.
+
+Rules may run ahead of the readings, as when a limited number of readings per
+micro-batch works off a backlog. So the job keeps, with their positions, all
+rules that arrived after the last judged reading, and per device type the last
+one before it. Only those that are not ahead of the readings also apply to
+readings that arrive late, from before the rule.
 
 Per micro-batch `n` the job writes under its store folder:
 
 - `judged/batch=n`: alert, record_only and invalid rows (the job's log);
 - `alerts/batch=n`: the alerting readings (or alert messages for topics);
-- `quarantine/batch=n`: invalid records and unparsable values;
-- `rules/v=n`: the rules in force after the micro-batch (at most five rows).
+- `quarantine/batch=n`: undecodable messages, invalid records and unparsable values;
+- `rules/v=n`: the rules that later readings can still meet.
 
 Every write is keyed by the micro-batch id and read-back of rules takes the
 version below it, so a micro-batch replayed after a failure rewrites the same
@@ -31,11 +37,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tripwire.functions.values import is_valid_reading, reading_json
+from tripwire.functions.values import is_valid_reading, known_device, reading_json
 from tripwire.operators.asof import plan_buckets
 from tripwire.operators import rules as rule_ops
 from tripwire.operators.judge import classify, reading_columns
-from tripwire.operators.messages import encode_readings
+from tripwire.operators.messages import encode_in_order
 from tripwire.operators.validation import invalid_readings
 from tripwire.schemas import (
     ALERT,
@@ -50,52 +56,78 @@ from tripwire.schemas import (
 from tripwire.sources.messages import write_topic
 from tripwire.sources.store import make_folder, read_latest, write_version
 
-_READING_STRUCT = StructType([READING_SCHEMA[c] for c in READING_FIELDS])
-_KIND_RULE, _KIND_READING = 0, 1
+_FAILURE_STRUCT = "struct<topic: string, reason: string, payload: binary>"
+_KIND_RULE, _KIND_READING, _KIND_FAILURE = 0, 1, 2
 _BEFORE_ALL = -(2**62)
 _RULE_VALUES = ("id", "name", "state", "timestamp", "value", "operator")
 
 
 def tagged(readings: DataFrame, rules: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
-    """One stream of both inputs: seq, ties, kind and a `reading` or a `rule` struct."""
-    r = readings.select(
-        "seq",
-        *ties,
-        F.lit(_KIND_READING).alias("kind"),
-        F.struct(*[F.col(c) for c in READING_FIELDS]).alias("reading"),
-        F.lit(None).cast(StructType([RULE_SCHEMA[c] for c in RULE_FIELDS])).alias("rule"),
-    )
-    q = rules.select(
-        "seq",
-        *ties,
-        F.lit(_KIND_RULE).alias("kind"),
-        F.lit(None).cast(_READING_STRUCT).alias("reading"),
-        F.struct(*[F.col(c) for c in RULE_FIELDS]).alias("rule"),
+    """One stream of both inputs: seq, ties, kind and a `reading`, `rule` or `failure` struct.
+
+    Inputs decoded from messages may carry a `failure` struct (topic, reason,
+    payload) for those that did not decode; it is null in all other rows.
+    """
+
+    def side(df: DataFrame, kind: int, name: str, fields) -> DataFrame:
+        failure = F.col("failure") if "failure" in df.columns else F.lit(None).cast(_FAILURE_STRUCT)
+        return df.select(
+            "seq",
+            *ties,
+            F.when(failure.isNull(), kind).otherwise(_KIND_FAILURE).alias("kind"),
+            F.struct(*[F.col(c) for c in fields]).alias(name),
+            failure.alias("failure"),
+        )
+
+    return side(readings, _KIND_READING, "reading", READING_FIELDS).unionByName(
+        side(rules, _KIND_RULE, "rule", RULE_FIELDS), allowMissingColumns=True
     )
-    return r.unionByName(q)
+
+
+def _tie_fields(ties: tuple[str, ...]) -> list[StructField]:
+    return [StructField(t, IntegerType() if t == "partition" else LongType()) for t in ties]
 
 
 def judged_log_schema(ties: tuple[str, ...] = ()) -> StructType:
     """Schema of the judged log the job writes (with its `batch` partition column)."""
-    fields = [StructField("seq", LongType())]
-    fields += [StructField(t, IntegerType() if t == "partition" else LongType()) for t in ties]
-    fields += [
-        StructField("id", StringType()),
-        StructField("name", StringType()),
-        StructField("value", StringType()),
-        StructField("timestamp", IntegerType()),
-        StructField("device", StringType()),
-        StructField("rule_seq", LongType()),
-        StructField("outcome", StringType()),
-        StructField("batch", LongType()),
-    ]
-    return StructType(fields)
-
-
-_ACTIVE_RULES = StructType(
-    [StructField("device", StringType()), StructField("rule_seq", LongType())]
-    + [RULE_SCHEMA[c] for c in _RULE_VALUES]
-)
+    return StructType(
+        [StructField("seq", LongType()), *_tie_fields(ties)]
+        + [READING_SCHEMA[c] for c in READING_FIELDS]
+        + [StructField("rule_seq", LongType()), StructField("outcome", StringType()), StructField("batch", LongType())]
+    )
+
+
+def _kept_rules_schema(ties: tuple[str, ...]) -> StructType:
+    """Rules kept between micro-batches; `judged_upto` is the last position judged when they were written."""
+    return StructType(
+        [StructField("device", StringType()), StructField("rule_seq", LongType()), *_tie_fields(ties)]
+        + [RULE_SCHEMA[c] for c in _RULE_VALUES]
+        + [StructField("judged_upto", LongType())]
+    )
+
+
+def _first_rules(kept: DataFrame, judged_upto: int | None, ties: tuple[str, ...]) -> DataFrame:
+    """Per device type, the kept rule that also judges late readings from before it.
+
+    That is the one in force at the last judged reading. Before any reading was
+    judged, it is the oldest rule.
+    """
+    kept = kept.drop("judged_upto")
+    if judged_upto is not None:
+        return kept.where(F.col("rule_seq") <= F.lit(judged_upto))
+    row = F.struct(*[F.col(c) for c in kept.columns])
+    oldest = F.min_by(row, F.struct("rule_seq", *ties))
+    return kept.groupBy("device").agg(oldest.alias("oldest")).select("oldest.*")
+
+
+def _rules_to_keep(known_rules: DataFrame, judged_upto: int | None, ties: tuple[str, ...]) -> DataFrame:
+    """The rules after the last judged reading and, per device type, the last one before it."""
+    rules = known_rules.where(known_device("device")).dropDuplicates(["device", "rule_seq", *ties])
+    if judged_upto is not None:
+        ahead = F.col("rule_seq") > F.lit(judged_upto)
+        in_force = rule_ops.active_rules(rules.where(~ahead).withColumnRenamed("rule_seq", "seq"), ties=ties)
+        rules = rules.where(ahead).unionByName(in_force)
+    return rules.withColumn("judged_upto", F.lit(judged_upto).cast("long"))
 
 
 class JudgeMicroBatch:
@@ -119,20 +151,17 @@ class JudgeMicroBatch:
         batch = batch.persist()
         try:
             readings = batch.where(F.col("kind") == _KIND_READING).select("seq", *ties, "reading.*")
-            new_rules = batch.where(F.col("kind") == _KIND_RULE).select("seq", *ties, "rule.*")
-            saved = read_latest(spark, f"{store}/rules", _ACTIVE_RULES, before=batch_id)
-            if saved is not None:
-                # Rules in force before this micro-batch precede all of its records.
-                carried = saved.select(
-                    F.lit(_BEFORE_ALL).alias("seq"),
-                    "rule_seq",
-                    *[F.lit(None).cast("int" if t == "partition" else "long").alias(t) for t in ties],
-                    *[F.col(c) for c in _RULE_VALUES],
-                    "device",
+            new_rules = batch.where(F.col("kind") == _KIND_RULE).select(
+                F.col("seq").alias("rule_seq"), *ties, *[F.col(f"rule.{c}").alias(c) for c in ("device", *_RULE_VALUES)]
+            )
+            kept = read_latest(spark, f"{store}/rules", _kept_rules_schema(ties), before=batch_id)
+            judged_before, known_rules, changelog = None, new_rules, new_rules.withColumn("seq", F.col("rule_seq"))
+            if kept is not None:
+                judged_before = kept.agg(F.max("judged_upto")).first()[0]
+                known_rules = new_rules.unionByName(kept.drop("judged_upto"))
+                changelog = known_rules.withColumn("seq", F.col("rule_seq")).unionByName(
+                    _first_rules(kept, judged_before, ties).withColumn("seq", F.lit(_BEFORE_ALL))
                 )
-                changelog = new_rules.unionByName(carried, allowMissingColumns=True)
-            else:
-                changelog = new_rules
             buckets = plan_buckets(readings)
             judged = classify(readings, changelog, ties=ties, buckets=buckets)
             log = judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
@@ -141,30 +170,30 @@ class JudgeMicroBatch:
             log.write.mode("overwrite").parquet(f"{store}/judged/batch={batch_id}")
             written = spark.read.parquet(f"{store}/judged/batch={batch_id}")
             alerts = written.where(F.col("outcome") == ALERT)
+            target = f"{store}/alerts/batch={batch_id}"
             if self.alert_topic is None:
-                alerts.select(*reading_columns()).write.mode("overwrite").parquet(f"{store}/alerts/batch={batch_id}")
+                alerts.select(*reading_columns()).write.mode("overwrite").parquet(target)
             else:
-                messages = encode_readings(alerts.select(*reading_columns(*ties)), self.alert_topic)
-                (
-                    messages.repartitionByRange("key", "seq")
-                    .sortWithinPartitions("key", "seq")
-                    .select(*ties, "seq", "topic", "key", "value")
-                    .write.mode("overwrite")
-                    .parquet(f"{store}/alerts/batch={batch_id}")
-                )
+                messages = encode_in_order(alerts, self.alert_topic, ties)
+                messages.write.mode("overwrite").parquet(target)
                 if self.bootstrap_servers is not None:
-                    published = spark.read.parquet(f"{store}/alerts/batch={batch_id}")
-                    write_topic(published, self.alert_topic, bootstrap_servers=self.bootstrap_servers)
+                    write_topic(
+                        spark.read.parquet(target),
+                        self.alert_topic,
+                        bootstrap_servers=self.bootstrap_servers,
+                        order_by=("seq", *ties),
+                    )
             bad_values = written.where(F.col("outcome") == INVALID).select(
                 *reading_columns(*ties), F.lit("invalid_value").alias("reason")
             )
-            invalid_readings(readings).unionByName(bad_values, allowMissingColumns=True).write.mode("overwrite").parquet(
-                f"{store}/quarantine/batch={batch_id}"
-            )
-            # A rule of this micro-batch replaces the carried one, whatever their positions.
-            fresh = rule_ops.active_rules(new_rules, ties=ties).select(*_ACTIVE_RULES.names)
-            in_force = fresh if saved is None else fresh.unionByName(saved.join(fresh.select("device"), "device", "left_anti"))
-            write_version(in_force, f"{store}/rules", batch_id)
+            failed = batch.where(F.col("kind") == _KIND_FAILURE).select("seq", *ties, "failure.*")
+            quarantine = invalid_readings(readings).unionByName(bad_values, allowMissingColumns=True)
+            quarantine.unionByName(failed.dropDuplicates(["topic", "seq", *ties]), allowMissingColumns=True).write.mode(
+                "overwrite"
+            ).parquet(f"{store}/quarantine/batch={batch_id}")
+            reached = readings.where(is_valid_reading()).agg(F.max("seq")).first()[0]
+            judged_upto = max([p for p in (judged_before, reached) if p is not None], default=None)
+            write_version(_rules_to_keep(known_rules, judged_upto, ties), f"{store}/rules", batch_id)
         finally:
             batch.unpersist()
 
@@ -243,8 +272,6 @@ def start_rules_query(
     processing_time: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Maintain the rule in force per device type from the rule stream (state never expires)."""
-    from tripwire.functions.values import known_device
-
     latest = F.max(F.struct(*[F.col(c) for c in ["seq", *ties, *_RULE_VALUES]])).alias("latest")
     writer = (
         rules.where(known_device("device"))
