@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root, rows_of
 from tripwire.plans import alerting, jobs, messages, readings, rules, state
+from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
 from tripwire.sources.store import read_latest, run_folder
 from tripwire.sources.tables import read_readings, read_rules
 
@@ -157,3 +158,23 @@ def test_an_increment_stopped_between_two_writes_can_be_repeated(spark, sf, monk
     monkeypatch.setattr(jobs, "write_version", write)
     same(jobs.run_increment(spark, readings_, rules_, store, 0), alerting.alerts(spark, sf))
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
+
+
+def test_an_increment_takes_in_rows_that_landed_late(spark):
+    """Made-up rows: after the first increment, a reading and a rule land with earlier positions."""
+    store = run_folder(spark, "test_late_rows")
+
+    def run(readings_, rules_, run_id):
+        alerts = jobs.run_increment(
+            spark,
+            spark.createDataFrame([(seq, "a", "n", value, 0, "PIR") for seq, value in readings_], READING_SCHEMA),
+            spark.createDataFrame([(seq, f"r{seq}", "n", 1, 0, value, "EQUAL", "PIR") for seq, value in rules_], RULE_SCHEMA),
+            store,
+            run_id,
+        )
+        return sorted(r["seq"] for r in alerts.collect())
+
+    assert run([(20, "1"), (60, "2")], [(10, 1), (50, 2)], 0) == [20, 60]
+    # The late reading at 30 meets the rule of its time; the late rule at 55 judges only what comes after it.
+    assert run([(20, "1"), (60, "2"), (30, "1"), (70, "3")], [(10, 1), (50, 2), (55, 3)], 1) == [30, 70]
+    assert json.loads(read_latest(spark, f"{store}/device_state").first()["state_json"])["value"] == "3"

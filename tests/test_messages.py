@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 
 import duckdb
 import pyarrow.parquet as pq
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tripwire.functions import avro
-from tripwire.plans import messages
+from tripwire.plans import alerting, messages
 from tripwire.schemas import DEVICE_TYPES, OPERATORS, READING_SCHEMA, RULE_SCHEMA
+from tripwire.sources.store import run_folder
 
 READING_GOLDEN = [
     ("063030310e646576696365310231a09c0100", ("001", "device1", "1", 10000, "PIR")),
@@ -195,3 +198,81 @@ def test_message_outcomes_and_state_match_asof_sql(spark, folder):
         for r in messages.device_state_from_messages(spark, data_dir).collect()
     }
     assert got_state == want_state
+
+
+def micros(moment) -> int:
+    return (moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def topic_rows(data_dir, table):
+    """The messages of a topic table, once each, by (partition, offset)."""
+    return {(r["partition"], r["offset"]): r for r in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()}
+
+
+def test_sources_return_each_message_as_stored(spark):
+    data_dir = f"{data_root()}/odd"
+    for table, query in [("reading_messages", messages.source_readings), ("rule_messages", messages.source_rules)]:
+        want = {place: (micros(r["timestamp"]), r["key"], r["value"]) for place, r in topic_rows(data_dir, table).items()}
+        rows = query(spark, data_dir).collect()
+        got = {
+            (r["partition"], r["offset"]): (r["seq"], *[None if r[c] is None else bytes(r[c]) for c in ("key", "value")])
+            for r in rows
+        }
+        assert len(rows) == len(want) and got == want
+
+
+def test_message_job_matches_a_walk_over_the_messages(spark):
+    """Alert payloads, device state, rules in force and quarantine, against one message at a time."""
+    data_dir = f"{data_root()}/odd"
+    events, bad = [], set()
+    for kind, table, kinds in [(0, "rule_messages", RULE_KINDS), (1, "reading_messages", READING_KINDS)]:
+        for place, row in topic_rows(data_dir, table).items():
+            record = plain_decode(row["value"], kinds)
+            if record is None:
+                bad.add((row["topic"], *place, "null_payload" if row["value"] is None else "malformed"))
+            else:
+                events.append((micros(row["timestamp"]), kind, place, record))
+    rules, alerts, state = {}, {}, {}
+    for _, kind, place, record in sorted(events, key=lambda e: e[:3]):
+        if kind == 0:
+            rules[record[-1]] = record
+            continue
+        rule = rules.get(record[-1])
+        if rule is None:
+            continue
+        if not re.fullmatch(r"[+-]?[0-9]+", record[2]) or not -(2**31) <= int(record[2]) < 2**31:
+            bad.add(("devices.state", *place, "invalid_value"))
+            continue
+        threshold, operator, value = rule[4], rule[5], int(record[2])
+        if {"GREAT": threshold > value, "LESS": threshold < value, "EQUAL": threshold == value}[operator]:
+            alerts[place] = (record[0].encode(), record)
+            state[(record[-1], record[0])] = dict(zip(("id", "name", "value", "timestamp", "device"), record))
+
+    out = run_folder(spark, "test_message_job")
+    got = messages.message_alert_job(spark, data_dir, out=out).collect()
+    assert len(got) == len(alerts)
+    assert {
+        (r["partition"], r["offset"]): (bytes(r["key"]), plain_decode(bytes(r["value"]), READING_KINDS)) for r in got
+    } == alerts
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason").collect()
+    assert sorted(map(tuple, quarantine)) == sorted(bad)
+    saved = spark.read.parquet(f"{out}/device_state").collect()
+    assert {(r["device"], r["id"]): json.loads(r["state_json"]) for r in saved} == state
+    lookup = messages.device_state_lookup_from_messages(spark, data_dir, "PIR").collect()
+    assert {r["id"]: json.loads(r["state_json"]) for r in lookup} == {i: s for (d, i), s in state.items() if d == "PIR"}
+    active = messages.active_rules_from_messages(spark, data_dir).collect()
+    assert {r["device"]: tuple(r[c] for c in RULE_SCHEMA.names[1:]) for r in active} == rules
+
+
+def test_encoded_alerts_and_landed_rules_hold_the_same_records(spark):
+    data_dir = f"{data_root()}/odd"
+    want = {r["seq"]: tuple(r[c] for c in READING_SCHEMA.names[1:]) for r in alerting.alerts(spark, data_dir).collect()}
+    encoded = messages.encode_alerts(spark, data_dir).collect()
+    assert {r["seq"]: plain_decode(bytes(r["value"]), READING_KINDS) for r in encoded} == want
+    assert all(bytes(r["key"]).decode() == want[r["seq"]][0] and r["topic"] == "devices.alert" for r in encoded)
+
+    landed = messages.ingest_rule_messages(spark, data_dir).collect()
+    decoded = {place: plain_decode(r["value"], RULE_KINDS) for place, r in topic_rows(data_dir, "rule_messages").items()}
+    assert {(r["partition"], r["offset"]): tuple(r[c] for c in RULE_SCHEMA.names[1:]) for r in landed} == {
+        place: record for place, record in decoded.items() if record is not None
+    }

@@ -60,7 +60,9 @@ def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
         .when(fires(op, threshold, parsed), F.lit(ALERT))
         .otherwise(F.lit(QUIET))
     )
-    return paired.select("*", parse_int32("value").alias("parsed")).select("*", outcome.alias("outcome"))
+    if "parsed" not in paired.columns:
+        paired = paired.withColumn("parsed", parse_int32("value"))
+    return paired.select("*", outcome.alias("outcome"))
 
 
 def prepare_rules(rules: DataFrame, *, ties: tuple[str, ...] = ()) -> DataFrame:
@@ -89,7 +91,10 @@ def classify(
     they are reported by validation, not judged. Unknown rule devices can never
     match a valid reading, so those rules are dropped before the shuffle.
     """
-    valid = readings.where(is_valid_reading()).select("seq", *ties, *READING_FIELDS)
+    # Parsed before the join, so that queries without the text shuffle an int.
+    valid = readings.where(is_valid_reading()).select(
+        "seq", *ties, *READING_FIELDS, parse_int32("value").alias("parsed")
+    )
     if buckets is None:
         buckets = plan_buckets(readings)  # the unfiltered input, so that only positions are read
     paired = attach_rules(valid, prepare_rules(rules, ties=ties), buckets, ties=ties)

@@ -7,7 +7,8 @@ reading once, and writes its outputs under one folder:
 - `device_state/`: a versioned table of each device's last recorded reading;
 - `rules/`: a versioned table of the rules in force (at most five rows);
 - `quarantine/`: invalid records and unparsable values, each with a reason;
-- `progress/`: a versioned table of the last arrival position processed.
+- `progress/`: a versioned table of the last arrival position processed;
+- `positions/`: the positions of the readings each increment processed.
 
 The judged rows that matter downstream (alert, record_only, invalid) are
 written once and every output is derived from that written table, so the
@@ -29,7 +30,8 @@ from tripwire.schemas import ALERT, INVALID, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_
 from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
-_PROGRESS_SCHEMA = StructType([StructField("upto", LongType())])
+# The last position processed, and how many readings and rules the tables held up to it.
+_PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "readings", "rules")])
 _ACTIVE_RULES_SCHEMA = StructType(
     [StructField("device", RULE_SCHEMA["device"].dataType), StructField("rule_seq", LongType())]
     + [RULE_SCHEMA[c] for c in ("id", "name", "state", "timestamp", "value", "operator")]
@@ -95,20 +97,26 @@ def run_increment(
     run_id: int,
     upto: int | None = None,
 ) -> DataFrame:
-    """Process the records after the last saved position (up to `upto`) and save the new state.
+    """Process the records not processed before (up to `upto`) and save the new state.
 
     Loads the rules in force and the device state the previous increment
-    saved, judges only the newer records, appends this increment's alerts
+    saved, judges only the new records, appends this increment's alerts
     under `alerts/run=<run_id>` (rewritten, not duplicated, if the increment is
     run again), and writes new versions of rules, device state and progress.
     The progress version is written last and commits the other two, which bear
     its number: an increment that stopped before it starts from the versions
     of the last committed one and rewrites its own.
+
+    Records usually lie after the last saved position. Where the tables have
+    gained rows before it, the readings among them are found by their positions
+    and judged by the rule of their time; a late rule applies to the readings
+    processed from then on.
     Returns this increment's alerts.
     """
     version = max(committed_versions(spark, f"{store}/progress"), default=-1) + 1
     progress = read_latest(spark, f"{store}/progress", _PROGRESS_SCHEMA)
-    after = None if progress is None else progress.first()["upto"]
+    last_run = None if progress is None else progress.first()
+    after = None if last_run is None else last_run["upto"]
     saved_rules = read_latest(spark, f"{store}/rules", _ACTIVE_RULES_SCHEMA, before=version)
     saved_state = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, before=version)
 
@@ -119,7 +127,18 @@ def run_increment(
             df = df.where(F.col("seq") <= F.lit(upto))
         return df
 
+    def upto_position(df: DataFrame, position: int | None) -> DataFrame:
+        return df if position is None else df.where(F.col("seq") <= F.lit(position))
+
     new_readings, new_rules = window(readings), window(rules)
+    if after is not None:
+        late_readings = upto_position(readings, after).count() != last_run["readings"]
+        if late_readings:
+            processed = spark.read.parquet(*[f"{store}/positions/v={v}" for v in range(version)])
+            late = upto_position(readings, after).join(processed, "seq", "left_anti")
+            new_readings = new_readings.unionByName(late)
+        if late_readings or upto_position(rules, after).count() != last_run["rules"]:
+            new_rules = upto_position(rules, upto)
     changelog = new_rules.unionByName(_saved_rules_as_changelog(saved_rules, spark))
     run = f"{store}/runs/run={run_id}"
     _judged_log(classify(new_readings, changelog)).write.mode("overwrite").parquet(f"{run}/judged")
@@ -135,7 +154,9 @@ def run_increment(
     write_version(rule_ops.active_rules(changelog), f"{store}/rules", version)
     reached = new_readings.agg(F.max("seq")).first()[0]
     last = max([v for v in (after, reached, upto) if v is not None], default=None)
-    write_version(spark.createDataFrame([(last,)], _PROGRESS_SCHEMA), f"{store}/progress", version)
+    write_version(new_readings.select("seq"), f"{store}/positions", version)
+    held = [0 if last is None else upto_position(table, last).count() for table in (readings, rules)]
+    write_version(spark.createDataFrame([(last, *held)], _PROGRESS_SCHEMA), f"{store}/progress", version)
     return spark.read.parquet(f"{store}/alerts/run={run_id}")
 
 

@@ -54,10 +54,9 @@ def device_state_lookup_by_id(
     """Point lookup of one device's entry (default: the busiest device of the type)."""
     if id is None:
         id = busiest_device(spark, data_dir, device)
-    state = device_state(spark, data_dir)
-    if id is None:
-        return state.where(F.lit(False))
-    return state_ops.lookup(state, device, id)
+    # The rule in force does not depend on other readings, so only this device's are judged.
+    readings = read_readings(spark, data_dir).where((F.col("device") == F.lit(device)) & (F.col("id") == F.lit(id)))
+    return state_ops.device_state(state_ops.recorded(classify(readings, read_rules(spark, data_dir))))
 
 
 def device_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
