@@ -83,3 +83,15 @@ def test_rule_change_impact_runs_the_as_of_join_once(spark, sf):
     final = text.split("Initial Plan")[0]  # the adaptive plan prints its initial form after the final one
     # the counts of the current and of the replaced rule share one computed exchange
     assert final.count("device_readings.parquet") == 1 and "ReusedExchange" in final
+
+
+def test_outcomes_shuffle_the_parsed_value_not_its_text(spark, sf):
+    text = formatted(alerting.reading_outcomes(spark, sf))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (\[.*\])", text)
+    assert any("parsed#" in columns for columns in shuffled)
+    assert not any("value#" in columns for columns in shuffled)
+
+
+def test_a_point_lookup_filters_the_scan(spark, sf):
+    text = formatted(state.device_state_lookup_by_id(spark, sf, "PIR", "d1"))
+    assert "EqualTo(device,PIR), EqualTo(id,d1)" in text
