@@ -178,3 +178,45 @@ def test_an_increment_takes_in_rows_that_landed_late(spark):
     # The late reading at 30 meets the rule of its time; the late rule at 55 judges only what comes after it.
     assert run([(20, "1"), (60, "2"), (30, "1"), (70, "3")], [(10, 1), (50, 2), (55, 3)], 1) == [30, 70]
     assert json.loads(read_latest(spark, f"{store}/device_state").first()["state_json"])["value"] == "3"
+
+
+def test_records_that_landed_late_correct_the_saved_outputs(spark, sf):
+    store = run_folder(spark, "test_corrections")
+    readings_, rules_ = read_readings(spark, sf), read_rules(spark, sf)
+    on_time = "seq % 7 != 0"
+    first = jobs.bring_up_to_date(spark, readings_.where(on_time), rules_.where(on_time), store)
+    saved = {r["seq"] for r in read_latest(spark, f"{store}/alerts").collect()}
+    assert {tuple(r) for r in first.select("seq", "change").collect()} == {(seq, "added") for seq in saved}
+
+    changes = {r["seq"]: r["change"] for r in jobs.bring_up_to_date(spark, readings_, rules_, store).collect()}
+    withdrawn = {seq for seq, change in changes.items() if change == "withdrawn"}
+    now = {r["seq"] for r in alerting.alerts(spark, sf).collect()}
+    assert withdrawn and withdrawn <= saved and (saved - withdrawn) | (set(changes) - withdrawn) == now
+    for table, want, json_cols in [
+        ("alerts", alerting.alerts(spark, sf), ()),
+        ("device_state", state.device_state(spark, sf), ("state_json",)),
+        ("rules", rules.active_rules(spark, sf), ()),
+    ]:
+        same(read_latest(spark, f"{store}/{table}"), want, json_cols)
+    assert jobs.bring_up_to_date(spark, readings_, rules_, store).count() == 0
+
+
+def test_a_correction_stopped_before_its_commit_can_be_repeated(spark, monkeypatch):
+    store = run_folder(spark, "test_stopped_correction")
+    readings_ = spark.createDataFrame([(5, "a", "n", "1", 0, "PIR"), (9, "a", "n", "2", 0, "PIR")], READING_SCHEMA)
+    early = spark.createDataFrame([(1, "r", "n", 1, 0, 1, "EQUAL", "PIR")], RULE_SCHEMA)
+    late = spark.createDataFrame([(3, "r", "n", 1, 0, 2, "EQUAL", "PIR")], RULE_SCHEMA)
+    jobs.bring_up_to_date(spark, readings_, early, store)
+    write = jobs.write_version
+
+    def stop(df, table, version=None):
+        if table.endswith("/alerts"):
+            raise RuntimeError("stopped")
+        return write(df, table, version)
+
+    monkeypatch.setattr(jobs, "write_version", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.bring_up_to_date(spark, readings_, early.union(late), store)
+    monkeypatch.setattr(jobs, "write_version", write)
+    changes = jobs.bring_up_to_date(spark, readings_, early.union(late), store)
+    assert {(r["seq"], r["change"]) for r in changes.collect()} == {(5, "withdrawn"), (9, "added")}

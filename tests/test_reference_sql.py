@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tripwire.plans import alerting, jobs, readings, rules, state
+from tripwire.plans import alerting, devices, jobs, readings, rules, state
 
 CASES = [
     ("reading_outcomes", alerting.reading_outcomes, alerting.READING_OUTCOMES_SQL, ()),
@@ -45,6 +45,9 @@ CASES = [
     ("device_state_as_of", state.device_state_as_of, state.DEVICE_STATE_AS_OF_SQL, ("state_json",)),
     ("device_state_upsert", state.device_state_upsert, state.DEVICE_STATE_UPSERT_SQL, ("state_json",)),
     ("incremental_alert_run", jobs.incremental_alert_run, alerting.INCREMENTAL_ALERT_RUN_SQL, ()),
+    ("device_status", devices.device_status, devices.DEVICE_STATUS_SQL, ()),
+    ("alert_incidents", devices.alert_incidents, devices.ALERT_INCIDENTS_SQL, ()),
+    ("threshold_sweep", readings.threshold_sweep, readings.THRESHOLD_SWEEP_SQL, ()),
     ("replay_alert_job", jobs.replay_alert_job, alerting.ALERTS_SQL, ()),
 ]
 

@@ -26,7 +26,7 @@ from tripwire.operators import state as state_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
-from tripwire.schemas import ALERT, INVALID, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
+from tripwire.schemas import ALERT, INVALID, READING_SCHEMA, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
 from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
@@ -160,6 +160,33 @@ def run_increment(
     return spark.read.parquet(f"{store}/alerts/run={run_id}")
 
 
+def bring_up_to_date(spark: SparkSession, readings: DataFrame, rules: DataFrame, store: str) -> DataFrame:
+    """Make the outputs saved in `store` those of all records, whenever each of them landed.
+
+    Returns the readings whose standing changed since the last run, as they
+    arrived, with `change`: `added` to the alerts or `withdrawn` from them. On a
+    new store that is every alert; run again on the same records it is none.
+
+    A late rule counts from its own position on, so every reading is judged anew
+    and only the difference of the alerts is reported. Alerts, device state,
+    rules in force and changes are versioned tables. The alerts are written last
+    and commit the other three, which bear the same number: a run that stopped
+    earlier is repeated as if it had not begun.
+    """
+    version = max(committed_versions(spark, f"{store}/alerts"), default=-1) + 1
+    saved = read_latest(spark, f"{store}/alerts", READING_SCHEMA, before=version)
+    saved = spark.createDataFrame([], READING_SCHEMA) if saved is None else saved
+    log = spark.read.parquet(write_version(_judged_log(classify(readings, rules)), f"{store}/judged", version))
+    alerts = log.where(F.col("outcome") == ALERT).select(*reading_columns())
+    write_version(state_ops.device_state(state_ops.recorded(log)), f"{store}/device_state", version)
+    write_version(rule_ops.active_rules(rules), f"{store}/rules", version)
+    added = alerts.join(saved, "seq", "left_anti").withColumn("change", F.lit("added"))
+    withdrawn = saved.select(*reading_columns()).join(alerts, "seq", "left_anti").withColumn("change", F.lit("withdrawn"))
+    changes = write_version(added.unionByName(withdrawn), f"{store}/changes", version)
+    write_version(alerts, f"{store}/alerts", version)
+    return spark.read.parquet(changes)
+
+
 def incremental_alert_run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Resume the alert job after a stop at the midpoint of arrival.
 
