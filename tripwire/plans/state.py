@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tripwire.functions.values import is_valid_reading
 from tripwire.operators import state as state_ops
 from tripwire.operators.asof import SeqBuckets, plan_buckets
-from tripwire.operators.judge import classify
+from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import invalid_snapshot_rows
 from tripwire.plans.alerting import CUT_POSITION_SQL, READING_OUTCOMES_SQL
 from tripwire.schemas import SNAPSHOT_SCHEMA
-from tripwire.sources.store import cut_lineage, read_latest, run_folder, write_version
+from tripwire.sources.store import read_latest, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules, read_snapshot
 
 
@@ -74,9 +74,10 @@ def device_state_as_of(spark: SparkSession, data_dir: str, seq: int | None = Non
 def device_state_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded reading in arrival order per device, with the seq of the entry it replaced."""
     buckets = plan_buckets(read_readings(spark, data_dir))
-    # Both the in-bucket lag and the per-bucket ends read the recorded readings.
-    recorded_once = cut_lineage(_recorded(spark, data_dir, buckets=buckets))
-    return state_ops.changelog(recorded_once, buckets)
+    # The in-bucket lag and the per-bucket ends both read the recorded readings; the latter need no names or values.
+    written = f"{run_folder(spark, 'device_state_changelog')}/recorded"
+    _recorded(spark, data_dir, buckets=buckets).select(*reading_columns()).write.parquet(written)
+    return state_ops.changelog(spark.read.parquet(written), buckets)
 
 
 def device_state_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
