@@ -163,7 +163,20 @@ def test_near_duplicates_keep_one_document_each(spark):
     assert rows[4].fingerprint == "0" * 16 and rows[6].fingerprint == f"{xxhash.xxh64_intdigest(b'one two', 42):016x}"
     repeated = documents.union(documents).union(documents.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
     kept = simhash.drop_near_duplicates(repeated).collect()
-    assert sorted(row.doc_id if row.doc_id is not None else -1 for row in kept) == [-1, 0, 1, 4, 6]
+    assert sorted(row.doc_id for row in kept) == [0, 1, 4, 6]
+
+
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    texts = [" ".join(f"{name}{n}" for n in range(400)) for name in "abcd"]
+    a, b, c, d = texts
+    # Unrelated texts share id 0; some copies have another id or none.
+    rows = [(0, a), (0, b), (0, b), (5, b), (0, c), (None, c), (None, d), (None, d.upper()), (None, d)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((row.text.lower(), row.doc_id) for row in simhash.drop_near_duplicates(documents).collect())
+    assert kept == [(a, 0), (b, 0), (c, 0), (d, None)]
+    found = simhash.near_duplicates(documents, words=3, max_bits=2).collect()
+    assert len(found) == len(rows) and len({row.component for row in found}) == 4
+    assert Counter(row.component_id for row in found) == {0: 6, None: 3}
 
 
 def test_pipeline_keeps_documents_columns(spark, sf0001):

@@ -16,8 +16,8 @@ out each possible set of differing bits gives longer keys whose groups have a
 fixed greatest size. Nothing is capped or dropped.
 
 Null texts and texts without words have fingerprint zero and are linked like
-any other. Repeated rows stay; rows with a null id take part and get the
-component of their fingerprint.
+any other. Groups are made of fingerprints, so ids may be null or shared by
+documents that have nothing in common.
 """
 
 from __future__ import annotations
@@ -148,30 +148,45 @@ def near_links(distinct: DataFrame, max_bits: int, pairwise: int = PAIRWISE) ->
     return groups.mapInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame, words: int, max_bits: int) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id that links of near fingerprints reach.
+def near_groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """`distinct`, each `fingerprint` once, with `component`: the smallest fingerprint that links of near ones reach.
 
     `max_bits` is 1 or 2: further apart, a chain leaves too many bits open to bound the refined groups.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
+    linked = connected_components(near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    joined = distinct.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def near_duplicates(documents: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits), component_id and component of every document.
+
+    `component_id` is the smallest doc_id of the group. Groups whose documents share that id, or have none, are told
+    apart by `component`, the smallest fingerprint of the group as a signed integer.
+    """
     prints = cut_lineage(fingerprints(documents, words, ["doc_id"]))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    parts = connected_components(near_links(distinct.filter("id IS NOT NULL"), max_bits))
-    component = distinct.join(parts, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(component, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    groups = cut_lineage(near_groups(distinct, max_bits))
+    least = cut_lineage(groups.groupBy("component").agg(F.min("least").alias("component_id")))
+    return prints.join(groups.join(least, "component"), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component"
     )
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of 3 words, at most 2 differing bits."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, max_bits=2)
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, max_bits=2).drop("component")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once; rows without an id stay."""
-    groups = near_duplicates(documents, words, max_bits)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
-    return kept.union(documents.filter(F.col("doc_id").isNull()))
+    """Keep one document of each near-duplicate group: the smallest id, null last, and of equal ids the least text hash."""
+    marked = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    prints = fingerprints(marked, words, ["doc_id", "_row"])
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    chosen = near_groups(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    # Rows equal in id and text share `_row`. Another key for them has each task drop its copies before they meet in one.
+    kept = marked.join(chosen, "_row", "left_semi").withColumn("_row", F.bitwise_not("_row"))
+    return kept.dropDuplicates(["_row"]).select(*documents.columns)
