@@ -83,6 +83,9 @@ def test_token_totals_follow_signed_batches(spark):
         assert totals(token_counts.commit_batch(revised, store, 2)) == [(3, 10)]
     assert totals(token_counts.commit_batch(token_counts.inserts(counted), store, 1)) == [(3, 10)]
     assert totals(token_counts.commit_batch(token_counts.deletes(counted.filter("doc_id = 1")), store, 3)) == [(2, 9)]
+    token_counts.commit_batch(token_counts.inserts(one), store, 5)
+    with pytest.raises(ValueError, match="batch 4 was never committed"):
+        token_counts.commit_batch(token_counts.inserts(one), store, 4)
 
 
 def test_languages_are_told_apart_on_held_out_documents(spark, sf001):

@@ -7,8 +7,9 @@ both. A batch is aggregated first and then added to the totals it follows.
 
 Every batch has a number, in order. Its commit writes the totals after it as a
 new version; committing the same batch again writes the same version again, and
-a batch older than the newest changes nothing, so a job that was stopped can be
-repeated. One job at a time may commit.
+a committed batch older than the newest changes nothing, so a job that was
+stopped can be repeated. A batch that comes after a newer one was committed is
+an error, as the totals would lack it. One job at a time may commit.
 
 Null texts have no tokens; null sources and languages are values of their own.
 """
@@ -65,7 +66,11 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 def commit_batch(changes: DataFrame, store: str, batch: int) -> DataFrame:
     """Add a batch of changes (KEYS, sign, n_tokens) to the totals in `store` and return the totals in force."""
     spark = changes.sparkSession
-    if all(version <= batch for version in committed_versions(spark, store)):
+    committed = committed_versions(spark, store)
+    newest = max(committed, default=batch)
+    if batch < newest and batch not in committed:
+        raise ValueError(f"batch {batch} was never committed, but batch {newest} was; commit batches in order")
+    if batch >= newest:
         delta = changes.groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens"))
         before = read_latest(spark, store, schema=TOTALS, before=batch)
         both = delta if before is None else before.unionByName(delta)
