@@ -66,6 +66,15 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(table(spark, []), TOKENIZER).count() == 0
 
 
+def test_packing_spreads_documents_with_one_id(spark):
+    documents = table(spark, ["some words"] * 2000).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = packing.pack_documents(documents, TOKENIZER, capacity=64, block_tokens=1000).collect()
+    blocks = Counter()
+    for row in rows:
+        blocks[row.sequence_id >> 32] += row.length
+    assert len(rows) == 2000 and len(blocks) > 1 and max(blocks.values()) < 2000
+
+
 def test_best_fit_takes_the_tightest_open_sequence(spark):
     lengths = np.array([7, 6, 3, 4, 10])
     sequences, offsets = packing.best_fit_decreasing(lengths, 10)

@@ -143,15 +143,18 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], block_tokens: int =
     return pieces.groupBy(block.alias("block")).applyInArrow(run, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_token: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer: str | None = None, end_token: int = 2, capacity: int = 1024, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
     """Where each piece of each document goes: sequence_id and offset, with a checksum of its token ids.
 
     Only the checksums and lengths travel; a loader cuts the same pieces from the documents again.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(documents, tokenizer, end_token, capacity)
-    pieces = cut_lineage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack(pieces, capacity, ["doc_id", "piece"])
+    # A number of its own spreads every piece, whatever share of the documents has one id.
+    numbered = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("_row"))
+    return pack(cut_lineage(numbered), capacity, ["_row"], block_tokens).drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
