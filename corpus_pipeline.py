@@ -38,7 +38,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`; returns where each piece of each kept document goes."""
+    """Apply all stages to the documents of `sf_dir`; returns the kept documents as pieces of training sequences."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

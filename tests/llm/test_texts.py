@@ -66,6 +66,18 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(table(spark, []), TOKENIZER).count() == 0
 
 
+def test_packed_documents_fill_sequences_with_their_tokens(spark):
+    sequences = {}
+    for row in packing.pack_documents(table(spark, ODD), TOKENIZER, capacity=64).orderBy("sequence_id", "offset").collect():
+        tokens = sequences.setdefault(row.sequence_id, [])
+        assert len(tokens) == row.offset
+        tokens += np.frombuffer(row.ids, "<i4").tolist()
+    tokenizer = load_tokenizer(read_tokenizer(TOKENIZER))
+    wanted = Counter(token for text in ODD for token in [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+    assert Counter(token for tokens in sequences.values() for token in tokens) == wanted
+    assert max(map(len, sequences.values())) <= 64
+
+
 def test_packing_spreads_documents_with_one_id(spark):
     documents = table(spark, ["some words"] * 2000).withColumn("doc_id", F.lit(None).cast("long"))
     rows = packing.pack_documents(documents, TOKENIZER, capacity=64, block_tokens=1000).collect()

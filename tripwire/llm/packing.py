@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices
 from tripwire.llm.words import ENCODED_BYTES, WordTable, read_tokenizer
-from tripwire.sources.store import cut_lineage
+from tripwire.sources.store import run_folder
 
 # Tokens that one task packs at most, on average over the random blocks.
 BLOCK_TOKENS = 64 << 20
@@ -146,17 +146,22 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str], block_tokens: int =
 def pack_documents(
     documents: DataFrame, tokenizer: str | None = None, end_token: int = 2, capacity: int = 1024, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
-    """Where each piece of each document goes: sequence_id and offset, with a checksum of its token ids.
+    """The pieces of all documents with their token ids, sequence_id and offset there.
 
-    Only the checksums and lengths travel; a loader cuts the same pieces from the documents again.
+    The ids of a sequence are those of its pieces, by offset. Only lengths are packed; the ids join their places after.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(documents, tokenizer, end_token, capacity)
+    spark = documents.sparkSession
+    folder = f"{run_folder(spark, 'packing')}/pieces"
     # A number of its own spreads every piece, whatever share of the documents has one id.
-    numbered = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("_row"))
-    return pack(cut_lineage(numbered), capacity, ["_row"], block_tokens).drop("_row")
+    numbered = token_pieces(documents, tokenizer, end_token, capacity).withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    pieces = spark.read.schema(numbered.schema).parquet(folder)
+    places = pack(pieces.select("_row", "length"), capacity, ["_row"], block_tokens)
+    return pieces.join(places.drop("length"), "_row").drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's token ids."""
+    packed = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
