@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices, with_columns
-from tripwire.llm.words import ENCODED_BYTES, WordTable, read_tokenizer
+from tripwire.llm.encoder import TextEncoder
+from tripwire.llm.words import read_tokenizer
 from tripwire.sources.store import run_folder
 
 DIMENSIONS, BITS = 4, 15
@@ -40,10 +41,10 @@ SECTION_TOKENS = 16 << 20
 
 
 def token_directions(tokens: int, seed: int = 11) -> np.ndarray:
-    """For each token id, the projection of its hashed cell, with a random sign; all components lie between -1 and 1."""
+    """The projection of each token id's hashed cell, with a random sign: a row per dimension, between -1 and 1."""
     random = np.random.default_rng(seed)
-    cells = random.uniform(-1, 1, (CELLS, DIMENSIONS))
-    return (cells[random.integers(0, CELLS, tokens)] * random.choice([-1, 1], tokens)[:, None]).astype(np.float32)
+    cells = random.uniform(-1, 1, (DIMENSIONS, CELLS))
+    return (cells[:, random.integers(0, CELLS, tokens)] * random.choice([-1, 1], tokens)).astype(np.float32)
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -77,22 +78,20 @@ def curve_positions(documents: DataFrame, tokenizer: str, end_token: int) -> Dat
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(definition.value)
+        encoder = TextEncoder(definition.value)
         directions = token_directions(max(vocabulary_size(definition.value), end_token + 1))
-        kind = id_type(len(directions))
+        kind = id_type(directions.shape[1])
         for batch in batches:
-            for rows, texts in text_slices(batch, "text", ENCODED_BYTES):
-                flat, ends = table.encode(texts)
-                flat = np.insert(flat, ends, end_token)
-                ends = ends + np.arange(1, len(ends) + 1)
+            for rows, texts in text_slices(batch, "text"):
+                flat, ends = encoder.encode(texts, end_token)
                 sizes = np.diff(ends, prepend=0)
-                means = np.add.reduceat(directions[flat], ends - sizes, axis=0) / sizes[:, None]
+                means = np.stack([np.add.reduceat(direction[flat], ends - sizes) for direction in directions]) / sizes
                 cells = np.clip((means + 1) * (1 << BITS - 1), 0, (1 << BITS) - 1)
                 cuts = np.concatenate([[0], ends]) * kind.itemsize
                 ids = pa.BinaryArray.from_buffers(
                     pa.binary(), len(ends), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(flat.astype(kind))]
                 )
-                yield with_columns(rows, ["doc_id"], key=pa.array(hilbert_keys(cells.T, BITS)), doc_tokens=pa.array(sizes), ids=ids)
+                yield with_columns(rows, ["doc_id"], key=pa.array(hilbert_keys(cells, BITS)), doc_tokens=pa.array(sizes), ids=ids)
 
     added = [("key", T.LongType()), ("doc_tokens", T.LongType()), ("ids", T.BinaryType())]
     schema = T.StructType([documents.schema["doc_id"], *(T.StructField(*field) for field in added)])
