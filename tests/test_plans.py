@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tests.conftest import data_root
+from tripwire.operators.judge import classify
 from tripwire.plans import alerting, rules, state
+from tripwire.sources.tables import read_readings, read_rules
 
 
 def formatted(df) -> str:
@@ -29,18 +31,30 @@ def test_alerts_scan_each_reading_once_with_pushed_filters(spark, sf):
     ) in text
 
 
-def test_as_of_join_costs_one_shuffle_of_the_readings(spark, sf):
-    plan = alerting.reading_outcomes(spark, sf)._jdf.queryExecution().executedPlan().toString()
+def test_few_rules_are_looked_up_without_shuffling_the_readings(spark, sf):
+    plan = alerting.alerts(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("BroadcastHashJoin")
+    # the only shuffle above the lookup drops copies, and the filter on the outcome comes before it
+    assert above.count("Exchange") == 1 and "Filter CASE WHEN" in above.split("Exchange hashpartitioning(seq#")[1]
+    readings = below.split("BroadcastExchange")[0]
+    assert "device_readings.parquet" in readings and "Exchange" not in readings and "Sort" not in readings
+
+
+def test_as_of_join_of_many_rules_costs_one_shuffle_of_the_readings(spark, sf):
+    judged = classify(read_readings(spark, sf), read_rules(spark, sf), broadcast_bytes=0)
+    plan = judged.select("seq", "device", "parsed", "outcome")._jdf.queryExecution().executedPlan().toString()
     # the readings pass one exchange; the other two carry the (small) rule table
     assert plan.count("Exchange hashpartitioning") == 3
     assert len(re.findall(r"Exchange hashpartitioning\(device#\d+, bucket#\d+", plan)) == 2
     assert len(re.findall(r"Exchange hashpartitioning\(device#\d+, \d+\)", plan)) == 1
 
 
-def test_unused_reading_fields_stay_out_of_the_shuffle(spark, sf):
-    plan = alerting.rule_in_force(spark, sf)._jdf.queryExecution().executedPlan().toString()
-    union_inputs = [line for line in plan.split("\n") if "1 AS kind" in line]
-    assert union_inputs and all("name#" not in line and "value#" not in line for line in union_inputs)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_unused_reading_fields_stay_out_of_the_shuffle(spark, sf, broadcast_bytes):
+    judged = classify(read_readings(spark, sf), read_rules(spark, sf), broadcast_bytes=broadcast_bytes)
+    text = formatted(judged.select("seq", "device", "rule.operator"))
+    shuffled = [columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (\[.*\])", text) if "seq#" in columns]
+    assert shuffled and all(not re.search(r"\b(name|value|parsed)#", columns) for columns in shuffled)
 
 
 def test_only_the_bounded_rule_set_is_broadcast(spark, sf):
@@ -66,7 +80,7 @@ def test_alert_rate_counts_before_its_shuffle(spark, sf):
     partial = [i for i, line in enumerate(lines) if "partial_count" in line]
     # the judged readings are counted in place; only per-task counts reach the (device, hour) exchange
     assert len(partial) == 1 and "Exchange hashpartitioning(device#" in lines[partial[0] - 1]
-    assert plan.count("Exchange hashpartitioning") == 4  # three for the as-of join, one for the counts
+    assert plan.count("Exchange hashpartitioning") == 4  # two for the rule timeline, one to drop copies, one for the counts
 
 
 def test_noisiest_devices_limit_each_type_before_the_shuffle(spark, sf):

@@ -62,13 +62,28 @@ class SeqBuckets:
 
 # Quantiles taken of the positions. The finer ones at both ends keep a few records with a broken clock from
 # stretching a range over positions that hold nothing.
-_QUANTILES = sorted(
+QUANTILES = sorted(
     {i / 64 for i in range(65)} | {2.0**-k for k in range(7, 14)} | {1 - 2.0**-k for k in range(7, 14)}
 )
 _SAMPLED_POSITIONS = 200_000
 _WIDEST_RANGE = 1 << 62  # differences of positions inside a divided range stay 64-bit
 
 
+def buckets_between(cuts: list[int], shares: list[float], wanted: int) -> SeqBuckets:
+    """About `wanted` buckets that hold equal shares of the rows, given the positions `cuts` of the quantiles `shares`."""
+    ranges, start, share, bucket = [], cuts[0], 0.0, 0
+    for cut, upto in zip(cuts[1:], shares[1:]):
+        if cut < start:
+            continue  # the same position as the quantile before
+        span = cut - start + 1
+        parts = min(span, max(1, round(wanted * (upto - share)))) if span < _WIDEST_RANGE else 1
+        width = -(-span // parts)
+        parts = -(-span // width)
+        ranges.append((start, bucket, width, parts))
+        start, share, bucket = cut + 1, upto, bucket + parts
+    return SeqBuckets(tuple(ranges))
+
+
 def plan_buckets(
     readings: DataFrame, *, rows_per_bucket: int = 250_000, min_buckets: int | None = None
 ) -> SeqBuckets:
@@ -87,24 +102,14 @@ def plan_buckets(
     positions = readings.select("seq")
     rows = positions.count()
     wanted = max(1, math.ceil(rows / rows_per_bucket), min_buckets)
-    shares = [i / wanted for i in range(wanted + 1)] if wanted <= 64 else _QUANTILES
+    shares = [i / wanted for i in range(wanted + 1)] if wanted <= 64 else QUANTILES
     if rows > _SAMPLED_POSITIONS:
         positions = positions.sample(_SAMPLED_POSITIONS / rows, seed=0)
     cuts = positions.agg(F.percentile_approx("seq", shares, 10_000)).first()[0]
     if not cuts:
         return SeqBuckets(((0, 0, 1, 1),))
 
-    ranges, start, share, bucket = [], cuts[0], 0.0, 0
-    for cut, upto in zip(cuts[1:], shares[1:]):
-        if cut < start:
-            continue  # the same position as the quantile before
-        span = cut - start + 1
-        parts = min(span, max(1, round(wanted * (upto - share)))) if span < _WIDEST_RANGE else 1
-        width = -(-span // parts)
-        parts = -(-span // width)
-        ranges.append((start, bucket, width, parts))
-        start, share, bucket = cut + 1, upto, bucket + parts
-    return SeqBuckets(tuple(ranges))
+    return buckets_between(cuts, shares, wanted)
 
 
 def attach_rules(

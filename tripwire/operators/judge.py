@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.values import is_valid_reading, known_device, known_operator, parse_int32
 from tripwire.operators.asof import SeqBuckets, attach_rules, plan_buckets
+from tripwire.operators.lookup import BROADCAST_BYTES, drop_copies, look_up_rules, plan_timeline
 from tripwire.schemas import ALERT, INVALID, NO_RULE, QUIET, READING_FIELDS, RECORD_ONLY
 
 
@@ -83,9 +84,14 @@ def classify(
     *,
     ties: tuple[str, ...] = (),
     buckets: SeqBuckets | None = None,
+    positions: DataFrame | None = None,
     on_error: str = "quarantine",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Valid readings, once each, with the rule in force, `parsed` and `outcome`.
+    """Valid readings, once each, with the rule in force, `parsed` and `outcome`. Without a rule, all fields of `rule` are null.
+
+    Rules that take up to `broadcast_bytes` are looked up where the readings are. For more of them, or if `buckets`
+    are given, both sides are shuffled by position; the buckets are planned from `positions` (default: the readings).
 
     Invalid readings (a missing field or an unknown device symbol) are left out;
     they are reported by validation, not judged. Unknown rule devices can never
@@ -95,10 +101,13 @@ def classify(
     valid = readings.where(is_valid_reading()).select(
         "seq", *ties, *READING_FIELDS, parse_int32("value").alias("parsed")
     )
+    known_rules = prepare_rules(rules, ties=ties)
     if buckets is None:
-        buckets = plan_buckets(readings)  # the unfiltered input, so that only positions are read
-    paired = attach_rules(valid, prepare_rules(rules, ties=ties), buckets, ties=ties)
-    return judge(paired, on_error=on_error)
+        timeline = plan_timeline(known_rules, broadcast_bytes)
+        if timeline is not None:
+            return drop_copies(judge(look_up_rules(valid, known_rules, timeline, ties=ties), on_error=on_error), ties=ties)
+        buckets = plan_buckets(readings if positions is None else positions)  # unfiltered, so that only positions are read
+    return judge(attach_rules(valid, known_rules, buckets, ties=ties), on_error=on_error)
 
 
 def reading_columns(*extra: str) -> list[str]:

@@ -15,7 +15,6 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tripwire.functions import avro
 from tripwire.operators import rules as rule_ops
 from tripwire.operators import state as state_ops
-from tripwire.operators.asof import plan_buckets
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import MESSAGE_TIES, decode_readings as decode_reading_rows
 from tripwire.operators.messages import decode_rules as decode_rule_rows
@@ -73,7 +72,7 @@ def judged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_reading_rows(messages),
         decode_rule_rows(rule_messages(spark, data_dir)),
         ties=MESSAGE_TIES,
-        buckets=plan_buckets(with_arrival(messages)),  # from the timestamps, without decoding
+        positions=with_arrival(messages),  # from the timestamps, without decoding
     )
 
 
