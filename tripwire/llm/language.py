@@ -144,14 +144,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(documents, profiles, keep=["doc_id"]).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unknown_language(documents: DataFrame, min_score: float = 0.1, short: int = 200) -> DataFrame:
-    """The documents in one of the languages that `documents` itself labels, with their own columns.
-
-    Texts without letters go, and texts that resemble no profile by `min_score`. Texts of up to `short` characters
-    have too few letters to tell that, so any letter keeps them.
+def drop_unknown_language(
+    documents: DataFrame, profiles: dict[str, list[float]] | None = None, min_score: float = 0.1, margin: float = 1.4
+) -> DataFrame:
+    """The documents in one of the languages of `profiles`, with their own columns.
+
+    Without `profiles`, the languages are those that `documents` itself labels. If it labels none, no language can be
+    ruled out. Texts without letters always go, and so do texts that resemble no profile by `min_score`. The fewer
+    characters a text has, the less its score says, so `margin` over the root of their number is taken off that.
     """
-    profiles = learn(training_rows(documents))
+    profiles = learn(training_rows(documents)) if profiles is None else profiles
+    if not profiles:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
     marked = documents.withColumn("_document", F.struct(*documents.columns)).select("_document", F.col("text").alias("_text"))
     known = predict(marked, profiles, text="_text", keep=["_document"])
-    alike = (F.col("score") >= min_score) | (F.length("_document.text") <= short)
+    alike = F.col("score") >= min_score - margin / F.sqrt(F.length("_document.text"))
     return known.filter((F.col("lang_pred") != UNKNOWN) & alike).select("_document.*")
