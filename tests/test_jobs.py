@@ -156,7 +156,8 @@ def test_an_increment_stopped_between_two_writes_can_be_repeated(spark, sf, monk
     with pytest.raises(RuntimeError, match="stopped"):
         jobs.run_increment(spark, readings_, rules_, store, 0)
     monkeypatch.setattr(jobs, "write_version", write)
-    same(jobs.run_increment(spark, readings_, rules_, store, 0), alerting.alerts(spark, sf))
+    for _ in range(2):  # the second time it was committed, and nothing is left to judge
+        same(jobs.run_increment(spark, readings_, rules_, store, 0), alerting.alerts(spark, sf))
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
 
 

@@ -27,11 +27,11 @@ from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
 from tripwire.schemas import ALERT, INVALID, READING_SCHEMA, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
-from tripwire.sources.store import committed_versions, read_latest, require_new_folder, run_folder, write_version
+from tripwire.sources.store import committed_versions, is_written, read_latest, require_new_folder, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
-# The last position processed, and how many readings and rules the tables held up to it.
-_PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "readings", "rules")])
+# The last position processed, how many readings and rules the tables held up to it, and the run that got there.
+_PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "readings", "rules", "run_id")])
 _ACTIVE_RULES_SCHEMA = StructType(
     [StructField("device", RULE_SCHEMA["device"].dataType), StructField("rule_seq", LongType())]
     + [RULE_SCHEMA[c] for c in ("id", "name", "state", "timestamp", "value", "operator")]
@@ -101,8 +101,9 @@ def run_increment(
 
     Loads the rules in force and the device state the previous increment
     saved, judges only the new records, appends this increment's alerts
-    under `alerts/run=<run_id>` (rewritten, not duplicated, if the increment is
-    run again), and writes new versions of rules, device state and progress.
+    under `alerts/run=<run_id>` (rewritten, not duplicated, if the increment
+    stopped and is run again), and writes new versions of rules, device state and
+    progress. A run that was committed changes nothing when it is repeated.
     The progress version is written last and commits the other two, which bear
     its number: an increment that stopped before it starts from the versions
     of the last committed one and rewrites its own.
@@ -113,7 +114,12 @@ def run_increment(
     processed from then on.
     Returns this increment's alerts.
     """
-    version = max(committed_versions(spark, f"{store}/progress"), default=-1) + 1
+    versions = committed_versions(spark, f"{store}/progress")
+    version = max(versions, default=-1) + 1
+    if versions and is_written(spark, f"{store}/alerts/run={run_id}"):  # begun before; was it committed?
+        runs = spark.read.schema(_PROGRESS_SCHEMA).parquet(*[f"{store}/progress/v={v}" for v in versions])
+        if not runs.where(F.col("run_id") == run_id).isEmpty():
+            return spark.read.parquet(f"{store}/alerts/run={run_id}")
     progress = read_latest(spark, f"{store}/progress", _PROGRESS_SCHEMA)
     last_run = None if progress is None else progress.first()
     after = None if last_run is None else last_run["upto"]
@@ -156,7 +162,7 @@ def run_increment(
     last = max([v for v in (after, reached, upto) if v is not None], default=None)
     write_version(new_readings.select("seq"), f"{store}/positions", version)
     held = [0 if last is None else upto_position(table, last).count() for table in (readings, rules)]
-    write_version(spark.createDataFrame([(last, *held)], _PROGRESS_SCHEMA), f"{store}/progress", version)
+    write_version(spark.createDataFrame([(last, *held, run_id)], _PROGRESS_SCHEMA), f"{store}/progress", version)
     return spark.read.parquet(f"{store}/alerts/run={run_id}")
 
 

@@ -57,6 +57,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(folder)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to `folder` was committed."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a versioned table whose write committed, oldest first."""
     fs, root = _fs(spark, table)
