@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import data_root, rows_of
@@ -103,6 +105,34 @@ def test_rule_of_an_earlier_micro_batch_judges_later_arrivals(spark):
     assert judged == {3: (10, "alert")}
 
 
+def files(folder):
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_waiting_rules_are_stored_once_and_read_files_leave_the_log(spark):
+    """What a micro-batch writes and lists stays the same while thousands of rules wait for later readings."""
+    from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
+    from tripwire.streaming.alert_job import JudgeMicroBatch, read_committed_state, tagged
+
+    out = run_folder(spark, "test_constant_cost")
+    body = JudgeMicroBatch(f"{out}/store")
+    # A rule for every tenth position; its threshold is the position, so each reading of value 1 alerts.
+    rules_ = spark.createDataFrame([(10 * n, "r", "n", 1, 0, 10 * n + 2, "GREAT", "PIR") for n in range(3000)], RULE_SCHEMA)
+    listed = []
+    for batch in range(6):
+        readings = spark.createDataFrame([(10 * batch + k, f"d{k}", "n", "1", 0, "PIR") for k in (1, 5)], READING_SCHEMA)
+        body(tagged(readings, rules_ if batch == 0 else rules_.limit(0)), batch)
+        listed.append(len(files(f"{out}/store/recorded")))
+        start_state_query(spark, f"{out}/store", f"{out}/checkpoint", available_now=True).awaitTermination()
+    judged = spark.read.parquet(f"{out}/store/judged").select("seq", "rule_seq", "batch").collect()
+    assert sorted((row.seq, row.rule_seq, row.batch) for row in judged) == [(10 * b + k, 10 * b, b) for b in range(6) for k in (1, 5)]
+    assert spark.read.parquet(f"{out}/store/rules").count() == 3000
+    assert spark.read.parquet(f"{out}/store/progress").count() == 6  # one row for each micro-batch
+    assert max(listed[2:]) <= max(listed[:2]) + 2
+    state = {row.id: row.seq for row in read_committed_state(spark, f"{out}/checkpoint").collect()}
+    assert state == {"d1": 51, "d5": 55}
+
+
 def test_committed_state_after_first_slice_equals_batch_state_so_far(spark):
     from pyspark.sql import functions as F
 

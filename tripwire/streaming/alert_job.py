@@ -8,26 +8,30 @@ order is arrival order; a rule in a later micro-batch never re-judges earlier
 readings.
 
 Rules may run ahead of the readings, as when a limited number of readings per
-micro-batch works off a backlog. So the job keeps, with their positions, all
-rules that arrived after the last judged reading, and per device type the last
-one before it. Only those that are not ahead of the readings also apply to
-readings that arrive late, from before the rule.
+micro-batch works off a backlog. So the job keeps every rule that arrived after
+the last judged reading, and per device type the last one before it. Only those
+that are not ahead of the readings also apply to readings that arrive late, from
+before the rule.
 
 Per micro-batch `n` the job writes under its store folder:
 
 - `judged/batch=n`: alert, record_only and invalid rows (the job's log);
 - `alerts/batch=n`: the alerting readings (or alert messages for topics);
 - `quarantine/batch=n`: undecodable messages, invalid records and unparsable values;
-- `rules/v=n`: the rules that later readings can still meet.
+- `rules/batch=n`: the rules that arrived, each stored once;
+- `progress/v=n`: one row with the last judged position, the rules in force there,
+  and the micro-batches whose rules later readings can still meet;
+- `recorded`: a copy of the rows that change device state, for the second query.
 
 Every write is keyed by the micro-batch id and read-back of rules takes the
 version below it, so a micro-batch replayed after a failure rewrites the same
 outputs: delivery is at least once and the state is exact.
 
-Device state is a second query over the judged log: a streaming aggregate of
+Device state is a second query over the recorded rows: a streaming aggregate of
 the last recorded reading per (device type, id), kept in Spark's state store
-and committed with every micro-batch. Any batch query can read the committed
-state with the `statestore` data source while the job runs.
+and committed with every micro-batch. Files it has read move to `recorded_read`,
+so a trigger lists only new ones however long the job has run. Any batch query
+can read the committed state with the `statestore` data source meanwhile.
 """
 
 from __future__ import annotations
@@ -35,10 +39,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tripwire.functions.values import is_valid_reading, known_device, reading_json
-from tripwire.operators.asof import plan_buckets
 from tripwire.operators import rules as rule_ops
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.messages import encode_in_order
@@ -88,46 +91,81 @@ def _tie_fields(ties: tuple[str, ...]) -> list[StructField]:
     return [StructField(t, IntegerType() if t == "partition" else LongType()) for t in ties]
 
 
-def judged_log_schema(ties: tuple[str, ...] = ()) -> StructType:
-    """Schema of the judged log the job writes (with its `batch` partition column)."""
-    return StructType(
-        [StructField("seq", LongType()), *_tie_fields(ties)]
-        + [READING_SCHEMA[c] for c in READING_FIELDS]
-        + [StructField("rule_seq", LongType()), StructField("outcome", StringType()), StructField("batch", LongType())]
-    )
+def recorded_schema(ties: tuple[str, ...] = ()) -> StructType:
+    """Schema of the recorded rows that the state query reads."""
+    return StructType([StructField("seq", LongType()), *_tie_fields(ties), *[READING_SCHEMA[c] for c in READING_FIELDS]])
 
 
-def _kept_rules_schema(ties: tuple[str, ...]) -> StructType:
-    """Rules kept between micro-batches; `judged_upto` is the last position judged when they were written."""
+def _rules_schema(ties: tuple[str, ...]) -> StructType:
     return StructType(
         [StructField("device", StringType()), StructField("rule_seq", LongType()), *_tie_fields(ties)]
         + [RULE_SCHEMA[c] for c in _RULE_VALUES]
-        + [StructField("judged_upto", LongType())]
     )
 
 
-def _first_rules(kept: DataFrame, judged_upto: int | None, ties: tuple[str, ...]) -> DataFrame:
-    """Per device type, the kept rule that also judges late readings from before it.
-
-    That is the one in force at the last judged reading. Before any reading was
-    judged, it is the oldest rule.
-    """
-    kept = kept.drop("judged_upto")
-    if judged_upto is not None:
-        return kept.where(F.col("rule_seq") <= F.lit(judged_upto))
-    row = F.struct(*[F.col(c) for c in kept.columns])
-    oldest = F.min_by(row, F.struct("rule_seq", *ties))
-    return kept.groupBy("device").agg(oldest.alias("oldest")).select("oldest.*")
+def _progress_schema(ties: tuple[str, ...]) -> StructType:
+    """The last judged position, the micro-batches with rules after it (and their last position), the rules in force at it."""
+    batch = StructType([StructField("batch", LongType()), StructField("last", LongType())])
+    return StructType(
+        [
+            StructField("judged_upto", LongType()),
+            StructField("waiting", ArrayType(batch)),
+            StructField("in_force", ArrayType(_rules_schema(ties))),
+        ]
+    )
 
 
-def _rules_to_keep(known_rules: DataFrame, judged_upto: int | None, ties: tuple[str, ...]) -> DataFrame:
-    """The rules after the last judged reading and, per device type, the last one before it."""
-    rules = known_rules.where(known_device("device")).dropDuplicates(["device", "rule_seq", *ties])
-    if judged_upto is not None:
-        ahead = F.col("rule_seq") > F.lit(judged_upto)
-        in_force = rule_ops.active_rules(rules.where(~ahead).withColumnRenamed("rule_seq", "seq"), ties=ties)
-        rules = rules.where(ahead).unionByName(in_force)
-    return rules.withColumn("judged_upto", F.lit(judged_upto).cast("long"))
+def _oldest_rules(rules: DataFrame, ties: tuple[str, ...]) -> DataFrame:
+    """The oldest rule per device type."""
+    row = F.struct(*[F.col(c) for c in rules.columns])
+    return rules.groupBy("device").agg(F.min_by(row, F.struct("rule_seq", *ties)).alias("oldest")).select("oldest.*")
+
+
+class RuleLog:
+    """The rules a micro-batch needs: those in force at the last judged position and all that came after it."""
+
+    def __init__(self, spark: SparkSession, store: str, ties: tuple[str, ...], batch_id: int):
+        self.spark, self.store, self.ties, self.batch_id = spark, store, ties, batch_id
+        saved = read_latest(spark, f"{store}/progress", _progress_schema(ties), before=batch_id)
+        self.judged_upto, self.waiting, self.in_force = (None, [], []) if saved is None else saved.first()
+
+    def _stored(self) -> DataFrame:
+        """The stored rules after the last judged position."""
+        schema = _rules_schema(self.ties)
+        if not self.waiting:
+            return self.spark.createDataFrame([], schema)
+        rules = self.spark.read.schema(schema).parquet(*[f"{self.store}/rules/batch={batch}" for batch, _ in self.waiting])
+        return rules if self.judged_upto is None else rules.where(F.col("rule_seq") > self.judged_upto)
+
+    def add(self, arrived: DataFrame) -> DataFrame:
+        """Store the rules that arrived and return the changelog to judge this micro-batch by.
+
+        Late readings, from before all rules, meet the rule that was in force at
+        the last judged position; before any reading was judged, the oldest rule.
+        """
+        schema = _rules_schema(self.ties)
+        stored, in_force = self._stored(), self.spark.createDataFrame(self.in_force, schema)
+        for_late = _oldest_rules(stored, self.ties) if self.judged_upto is None else in_force
+        self.known = stored.unionByName(in_force)
+        arrived = arrived.where(known_device("device")).dropDuplicates(["device", "rule_seq", *self.ties])
+        last = arrived.agg(F.max("rule_seq")).first()[0]
+        if last is not None:
+            target = f"{self.store}/rules/batch={self.batch_id}"
+            arrived.write.mode("overwrite").parquet(target)
+            self.known = self.known.unionByName(self.spark.read.schema(schema).parquet(target))
+            self.waiting = [*self.waiting, (self.batch_id, last)]
+        return self.known.withColumn("seq", F.col("rule_seq")).unionByName(for_late.withColumn("seq", F.lit(_BEFORE_ALL)))
+
+    def commit(self, reached: int | None) -> None:
+        """Save the position judged up to, in one row, whatever number of rules waits for later readings."""
+        upto = max([position for position in (self.judged_upto, reached) if position is not None], default=None)
+        waiting, in_force = self.waiting, []
+        if upto is not None:
+            waiting = [(batch, last) for batch, last in waiting if last > upto]
+            passed = self.known.where(F.col("rule_seq") <= upto).withColumnRenamed("rule_seq", "seq")
+            in_force = rule_ops.active_rules(passed, ties=self.ties).collect()  # at most one per device type
+        progress = self.spark.createDataFrame([(upto, waiting, in_force)], _progress_schema(self.ties))
+        write_version(progress.coalesce(1), f"{self.store}/progress", self.batch_id)
 
 
 class JudgeMicroBatch:
@@ -154,21 +192,15 @@ class JudgeMicroBatch:
             new_rules = batch.where(F.col("kind") == _KIND_RULE).select(
                 F.col("seq").alias("rule_seq"), *ties, *[F.col(f"rule.{c}").alias(c) for c in ("device", *_RULE_VALUES)]
             )
-            kept = read_latest(spark, f"{store}/rules", _kept_rules_schema(ties), before=batch_id)
-            judged_before, known_rules, changelog = None, new_rules, new_rules.withColumn("seq", F.col("rule_seq"))
-            if kept is not None:
-                judged_before = kept.agg(F.max("judged_upto")).first()[0]
-                known_rules = new_rules.unionByName(kept.drop("judged_upto"))
-                changelog = known_rules.withColumn("seq", F.col("rule_seq")).unionByName(
-                    _first_rules(kept, judged_before, ties).withColumn("seq", F.lit(_BEFORE_ALL))
-                )
-            buckets = plan_buckets(readings)
-            judged = classify(readings, changelog, ties=ties, buckets=buckets)
+            rules = RuleLog(spark, store, ties, batch_id)
+            judged = classify(readings, rules.add(new_rules), ties=ties)
             log = judged.where(F.col("outcome").isin(ALERT, RECORD_ONLY, INVALID)).select(
                 *reading_columns(*ties), F.col("rule.seq").alias("rule_seq"), "outcome"
             )
             log.write.mode("overwrite").parquet(f"{store}/judged/batch={batch_id}")
             written = spark.read.parquet(f"{store}/judged/batch={batch_id}")
+            recorded = written.where(F.col("outcome").isin(*RECORDED_OUTCOMES)).select(*recorded_schema(ties).names)
+            recorded.write.mode("append").parquet(f"{store}/recorded")  # a repeated row leaves device state as it is
             alerts = written.where(F.col("outcome") == ALERT)
             target = f"{store}/alerts/batch={batch_id}"
             if self.alert_topic is None:
@@ -192,8 +224,7 @@ class JudgeMicroBatch:
                 "overwrite"
             ).parquet(f"{store}/quarantine/batch={batch_id}")
             reached = readings.where(is_valid_reading()).agg(F.max("seq")).first()[0]
-            judged_upto = max([p for p in (judged_before, reached) if p is not None], default=None)
-            write_version(_rules_to_keep(known_rules, judged_upto, ties), f"{store}/rules", batch_id)
+            rules.commit(reached)
         finally:
             batch.unpersist()
 
@@ -235,18 +266,18 @@ def start_state_query(
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep device state current from the judged log: last recorded reading per (device, id).
+    """Keep device state current from the recorded rows: last recorded reading per (device, id).
 
     `max` over a struct ordered by (seq, *ties) is an exact, idempotent
     "latest" that combines map-side; only keys touched by a micro-batch are
     read and written in the state store.
     """
-    make_folder(spark, f"{store}/judged")  # the alert query may not have written yet
-    log = spark.readStream.schema(judged_log_schema(ties)).parquet(f"{store}/judged")
+    make_folder(spark, f"{store}/recorded")  # the alert query may not have written yet
+    source = spark.readStream.schema(recorded_schema(ties)).option("cleanSource", "archive")
+    log = source.option("sourceArchiveDir", f"{store}/recorded_read").parquet(f"{store}/recorded")
     latest = F.max(F.struct(*[F.col(c) for c in ["seq", *ties, "name", "value", "timestamp"]])).alias("latest")
     writer = (
-        log.where(F.col("outcome").isin(*RECORDED_OUTCOMES))
-        .groupBy("device", "id")
+        log.groupBy("device", "id")
         .agg(latest)
         .writeStream.outputMode("update")
         .format("noop")
