@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripwire.llm import bpe, language, packing, quality, simhash, token_counts
 from tripwire.llm.components import connected_components
+from tripwire.llm.encoder import TextEncoder
 from tripwire.llm.words import WordTable, load_tokenizer, read_tokenizer
 from tripwire.sources.store import run_folder
 
@@ -39,6 +40,19 @@ def test_word_table_encodes_like_the_tokenizer(spark):
         assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_text_encoder_encodes_like_the_tokenizer(name):
+    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    tokenizer, encoder = load_tokenizer(definition), TextEncoder(definition)
+    random.seed(6)
+    parts = [" ", "  ", "\n", "the", "É", "b's", "'ll", "１２", ",", "###", "<|", "<|endoftext|>", "\x85", "\u00a0", "語", "😀"]
+    texts = ["", *["".join(random.choices(parts, k=random.randrange(12))) for _ in range(3000)], " " * 2_000_000 + "x", ""]
+    ids, ends = encoder.encode(pa.array(texts), end_token=7)
+    for text, start, end in zip(texts, [0, *ends[:-1]], ends):
+        assert ids[start:end].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], repr(text[:50])
+    assert [len(part) for part in encoder.encode(pa.array([], pa.string()), 7)] == [0, 0]
+
+
 def test_decoding_restores_the_text(spark):
     encoded = bpe.encode(table(spark, ODD), TOKENIZER)
     rows = {row.doc_id: row for row in bpe.decode(encoded, TOKENIZER).collect()}
@@ -49,8 +63,9 @@ def test_decoding_restores_the_text(spark):
 
 def test_packing_places_every_token_once(spark):
     texts = [*ODD, *["word " * (n % 40) for n in range(300)]]
+    blocks = 3
     pieces = packing.token_pieces(table(spark, texts), TOKENIZER, end_token=2, capacity=64)
-    rows = packing.pack(pieces, 64, ["doc_id", "piece"], block_tokens=4000).collect()
+    rows = packing.pack(pieces.withColumn("row", F.monotonically_increasing_id()), 64, "row", blocks).collect()
     tokenizer = load_tokenizer(read_tokenizer(TOKENIZER))
     for n, text in enumerate(texts):
         own = sorted((row for row in rows if row.doc_id == n), key=lambda row: row.piece)
@@ -62,7 +77,7 @@ def test_packing_places_every_token_once(spark):
         assert row.offset == ends[row.sequence_id]
         ends[row.sequence_id] += row.length
     total = sum(row.length for row in rows)
-    assert max(ends.values()) <= 64 and len(ends) <= -(-total // 64) + 2 * -(-total // 4000)
+    assert max(ends.values()) <= 64 and len(ends) <= -(-total // 64) + 2 * blocks
     assert packing.pack_documents(table(spark, []), TOKENIZER).count() == 0
 
 
@@ -80,7 +95,7 @@ def test_packed_documents_fill_sequences_with_their_tokens(spark):
 
 def test_packing_spreads_documents_with_one_id(spark):
     documents = table(spark, ["some words"] * 2000).withColumn("doc_id", F.lit(None).cast("long"))
-    rows = packing.pack_documents(documents, TOKENIZER, capacity=64, block_tokens=1000).collect()
+    rows = packing.pack_documents(documents, TOKENIZER, capacity=64, block_bytes=5000).collect()
     blocks = Counter()
     for row in rows:
         blocks[row.sequence_id >> 32] += row.length
@@ -126,6 +141,18 @@ def test_language_of_odd_rows(spark):
     assert language.drop_unknown_language(table(spark, [])).count() == 0
 
 
+def test_language_stage_keeps_unlabelled_documents_and_judges_all_lengths_alike(spark):
+    random.seed(8)
+    english = "the quick brown fox and the lazy dog went over the hill to see what was there and came back home again "
+    noise = "".join(random.choices("\u0e01\u0e02\u0e03\u0e04\u0e05\u0e06\u0e07\u0e08\u0e09\u0e0a", k=4000))
+    profiles = language.learn(table(spark, [english * 20], "en"))
+    texts = [*[(english * 40)[:size] for size in (2, 199, 200, 201, 4000)], noise, "", None, "12 34"]
+    kept = language.drop_unknown_language(table(spark, texts), profiles)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 4]
+    unlabelled = language.drop_unknown_language(table(spark, texts))
+    assert sorted(row.doc_id for row in unlabelled.collect()) == [0, 1, 2, 3, 4, 5]
+
+
 def repeated_words(words):
     windows = Counter(tuple(words[n : n + 8]) for n in range(len(words) - 7))
     return len({n + k for n in range(len(words) - 7) if windows[tuple(words[n : n + 8])] > 1 for k in range(8)})

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwire.llm.batches import text_slices
-from tripwire.llm.words import ENCODED_BYTES, WordTable, read_tokenizer
-from tripwire.sources.store import run_folder
+from tripwire.llm.encoder import TextEncoder
+from tripwire.llm.words import read_tokenizer
 
-# Tokens that one task packs at most, on average over the random blocks.
-BLOCK_TOKENS = 64 << 20
+# Text whose tokens one block holds on average. A text has at most one token a byte and its end token.
+BLOCK_BYTES = 32 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end_token: int, capacity: int) -> DataFrame:
@@ -38,12 +38,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_token: int, capacity:
     definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(definition.value)
+        encoder = TextEncoder(definition.value)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text", ENCODED_BYTES):
-                flat, ends = table.encode(texts)
-                flat = np.insert(flat, ends, end_token).astype("<i4")
-                ends = ends + np.arange(1, len(ends) + 1)
+            for rows, texts in text_slices(batch, "text"):
+                flat, ends = encoder.encode(texts, end_token)
                 sizes = np.diff(ends, prepend=0)
                 counts = -(-sizes // capacity)
                 row = np.repeat(np.arange(len(sizes)), counts)
@@ -53,7 +51,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_token: int, capacity:
                 length = np.where(piece == 0, first[row], capacity)
                 cuts = np.concatenate([[0], np.cumsum(length)]) * 4
                 ids = pa.BinaryArray.from_buffers(
-                    pa.binary(), len(row), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(flat)]
+                    pa.binary(), len(row), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(flat.astype("<u4", copy=False))]
                 )
                 doc_ids = rows.column(rows.schema.get_field_index("doc_id")).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
@@ -122,43 +120,36 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequences, offsets
 
 
-def pack(pieces: DataFrame, capacity: int, keys: list[str], block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, key: str, blocks: int) -> DataFrame:
     """Give every piece (`length` from 1 to `capacity`) a `sequence_id` and its `offset` there; other columns stay.
 
-    `keys` spread the pieces over blocks. Pieces equal in all keys share a block.
+    The integer column `key` deals the pieces into blocks. Pieces equal in it share a block.
     """
-    total = pieces.agg(F.sum("length")).first()[0] or 0
-    blocks = -(-total // block_tokens) or 1
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     names = pieces.columns
 
-    def run(key: tuple, rows: pa.Table) -> pa.Table:
+    def run(block: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.select(names)
-        rows = rows.sort_by([(name, "ascending") for name in keys])
         sequences, offsets = best_fit_decreasing(rows["length"].to_numpy(), capacity)
-        sequences += key[0].as_py() << 32
+        sequences += block[0].as_py() << 32
         return rows.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    block = F.pmod(F.xxhash64(*keys), F.lit(blocks))
-    return pieces.groupBy(block.alias("block")).applyInArrow(run, schema)
+    return pieces.groupBy(F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")).applyInArrow(run, schema)
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str | None = None, end_token: int = 2, capacity: int = 1024, block_tokens: int = BLOCK_TOKENS
+    documents: DataFrame, tokenizer: str | None = None, end_token: int = 2, capacity: int = 1024, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The pieces of all documents with their token ids, sequence_id and offset there.
 
-    The ids of a sequence are those of its pieces, by offset. Only lengths are packed; the ids join their places after.
+    The ids of a sequence are those of its pieces, by offset. They travel with
+    their pieces in the one shuffle that deals these into blocks.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    spark = documents.sparkSession
-    folder = f"{run_folder(spark, 'packing')}/pieces"
+    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     # A number of its own spreads every piece, whatever share of the documents has one id.
-    numbered = token_pieces(documents, tokenizer, end_token, capacity).withColumn("_row", F.monotonically_increasing_id())
-    numbered.write.parquet(folder)
-    pieces = spark.read.schema(numbered.schema).parquet(folder)
-    places = pack(pieces.select("_row", "length"), capacity, ["_row"], block_tokens)
-    return pieces.join(places.drop("length"), "_row").drop("_row")
+    pieces = token_pieces(documents, tokenizer, end_token, capacity).withColumn("_row", F.monotonically_increasing_id())
+    return pack(pieces, capacity, "_row", -(-size // block_bytes) or 1).drop("_row")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
