@@ -39,5 +39,5 @@ def test_the_timeline_is_broadcast_up_to_a_measured_size(spark):
         "id * 7 AS seq", "'r' AS id", "repeat('n', 500) AS name", "0 AS state", "0 AS timestamp", "1 AS value", "'LESS' AS operator", "'PIR' AS device"
     ).select(*columns)
     assert plan_timeline(prepare_rules(rules), 600_000) is None
-    assert plan_timeline(prepare_rules(rules), 900_000).count <= 200
+    assert plan_timeline(prepare_rules(rules), 2_000_000).count <= 200
     assert plan_timeline(prepare_rules(rules.limit(0)), 0).count == 1

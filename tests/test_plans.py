@@ -80,7 +80,7 @@ def test_alert_rate_counts_before_its_shuffle(spark, sf):
     partial = [i for i, line in enumerate(lines) if "partial_count" in line]
     # the judged readings are counted in place; only per-task counts reach the (device, hour) exchange
     assert len(partial) == 1 and "Exchange hashpartitioning(device#" in lines[partial[0] - 1]
-    assert plan.count("Exchange hashpartitioning") == 4  # two for the rule timeline, one to drop copies, one for the counts
+    assert plan.count("Exchange hashpartitioning") == 2  # one to drop copies, one for the counts
 
 
 def test_noisiest_devices_limit_each_type_before_the_shuffle(spark, sf):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators.asof import SeqBuckets, buckets_between
+from tripwire.schemas import DEVICE_TYPES
 
 # Measured size up to which every executor holds a copy of the timeline.
 BROADCAST_BYTES = 64 << 20
@@ -33,13 +34,13 @@ _SHARES = [0, 2.0**-12, 2.0**-6, *(n / 8 for n in range(1, 8)), 1 - 2.0**-6, 1 -
 def plan_timeline(rules: DataFrame, max_bytes: int = BROADCAST_BYTES) -> SeqBuckets | None:
     """Buckets for a timeline of `rules` (seq, device, rule), or None if it would take more than `max_bytes`."""
     texts = F.coalesce(F.octet_length("rule.id"), F.lit(0)) + F.coalesce(F.octet_length("rule.name"), F.lit(0))
-    row = rules.agg(F.count("*"), F.sum(texts), F.percentile_approx("seq", _SHARES, 10_000), F.count_distinct("device")).first()
-    count, text_bytes, cuts, devices = row
+    row = rules.agg(F.count("*"), F.sum(texts), F.percentile_approx("seq", _SHARES, 10_000)).first()
+    count, text_bytes, cuts = row
     if not count:
         return SeqBuckets(((0, 0, 1, 1),))
     buckets = buckets_between(cuts, _SHARES, math.ceil(count / _RULES_PER_BUCKET))
     # An interval is listed once more for each bucket border it crosses: one per device type and bucket at most.
-    rows = count + devices * buckets.count
+    rows = count + len(DEVICE_TYPES) * buckets.count
     return buckets if (_ROW_BYTES + text_bytes / count) * rows <= max_bytes else None
 
 
@@ -48,6 +49,7 @@ def look_up_rules(readings: DataFrame, rules: DataFrame, buckets: SeqBuckets, *,
 
     A rule on a reading's own position counts as earlier. Of several rules on one position the last by `ties` counts.
     """
+    rules = rules.repartition(1)  # few enough for one task, which then needs no further shuffle
     one = rules.groupBy("device", "seq").agg(F.max_by("rule", F.struct(*ties) if ties else F.lit(0)).alias("rule"))
     following = F.lead("seq").over(Window.partitionBy("device").orderBy("seq"))
     intervals = one.select(F.col("device").alias("_device"), F.col("seq").alias("_from"), following.alias("_to"), "rule")
