@@ -161,6 +161,21 @@ def test_an_increment_stopped_between_two_writes_can_be_repeated(spark, sf, monk
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
 
 
+def test_saved_state_is_looked_up_in_one_file(spark, sf):
+    store = run_folder(spark, "test_lookup")
+    assert jobs.saved_device_state(spark, store, "PIR").count() == 0
+    jobs.run_increment(spark, read_readings(spark, sf), read_rules(spark, sf), store, 0)
+    for device in ("PIR", "TEMPERATURE"):
+        want = state.device_state_lookup(spark, sf, device)
+        same(want, jobs.saved_device_state(spark, store, device).select(want.columns), ("state_json",))
+    saved = spark.read.parquet(f"{store}/device_state")
+    key, ranges = F.struct("device", "id"), saved.groupBy(F.input_file_name()).agg
+    spans = sorted((row.low, row.high) for row in ranges(F.min(key).alias("low"), F.max(key).alias("high")).collect())
+    assert all(one[1] < other[0] for one, other in zip(spans, spans[1:]))
+    one = saved.first()
+    assert [row.seq for row in jobs.saved_device_state(spark, store, one.device, one.id).collect()] == [one.seq]
+
+
 def test_an_increment_takes_in_rows_that_landed_late(spark):
     """Made-up rows: after the first increment, a reading and a rule land with earlier positions."""
     store = run_folder(spark, "test_late_rows")

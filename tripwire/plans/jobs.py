@@ -83,6 +83,23 @@ def replay_alert_job(
     return replay(spark, read_readings(spark, data_dir), read_rules(spark, data_dir), out, on_error=on_error)
 
 
+def by_device(state: DataFrame) -> DataFrame:
+    """Device state in the order of its keys, so that a lookup skips all files but the device's own by their statistics."""
+    return state.repartitionByRange("device", "id").sortWithinPartitions("device", "id")
+
+
+def saved_device_state(spark: SparkSession, store: str, device: str, device_id: str | None = None) -> DataFrame:
+    """The entries of one device type, or of one device, in the device state that the latest committed run saved.
+
+    Empty before the first run.
+    """
+    committed = max(committed_versions(spark, f"{store}/progress") + committed_versions(spark, f"{store}/alerts"), default=-1)
+    saved = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, before=committed + 1)
+    saved = spark.createDataFrame([], SNAPSHOT_SCHEMA) if saved is None else saved
+    saved = saved.where(F.col("device") == device)
+    return saved if device_id is None else saved.where(F.col("id") == device_id)
+
+
 def _saved_rules_as_changelog(saved: DataFrame | None, spark: SparkSession) -> DataFrame:
     if saved is None:
         return spark.createDataFrame([], RULE_SCHEMA)
@@ -156,7 +173,7 @@ def run_increment(
 
     current = state_ops.device_state(log.where(F.col("outcome").isin(ALERT, RECORD_ONLY)))
     merged = current if saved_state is None else state_ops.upsert(saved_state, current)
-    write_version(merged.select("device", "id", "state_json", "seq"), f"{store}/device_state", version)
+    write_version(by_device(merged.select("device", "id", "state_json", "seq")), f"{store}/device_state", version)
     write_version(rule_ops.active_rules(changelog), f"{store}/rules", version)
     reached = new_readings.agg(F.max("seq")).first()[0]
     last = max([v for v in (after, reached, upto) if v is not None], default=None)
@@ -184,7 +201,7 @@ def bring_up_to_date(spark: SparkSession, readings: DataFrame, rules: DataFrame,
     saved = spark.createDataFrame([], READING_SCHEMA) if saved is None else saved
     log = spark.read.parquet(write_version(_judged_log(classify(readings, rules)), f"{store}/judged", version))
     alerts = log.where(F.col("outcome") == ALERT).select(*reading_columns())
-    write_version(state_ops.device_state(state_ops.recorded(log)), f"{store}/device_state", version)
+    write_version(by_device(state_ops.device_state(state_ops.recorded(log))), f"{store}/device_state", version)
     write_version(rule_ops.active_rules(rules), f"{store}/rules", version)
     added = alerts.join(saved, "seq", "left_anti").withColumn("change", F.lit("added"))
     withdrawn = saved.select(*reading_columns()).join(alerts, "seq", "left_anti").withColumn("change", F.lit("withdrawn"))

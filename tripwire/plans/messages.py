@@ -189,18 +189,16 @@ def ingest(spark: SparkSession, messages: DataFrame, record, store: str) -> Data
             F.col("_upto").isNull() | (F.col("offset") > F.col("_upto"))
         ).drop("_upto")
     run_id = len(committed_versions(spark, f"{store}/progress"))
-    rows = decoded(fresh, record).persist()  # decoded once for the landed rows, the quarantine and progress
-    try:
-        records(rows).dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(
-            f"{store}/landed/run={run_id}"
-        )
-        failures(rows).write.mode("overwrite").parquet(f"{store}/quarantine/run={run_id}")
-        reached = rows.groupBy("partition").agg(F.max("offset").alias("offset"))
-        if saved is not None:
-            reached = saved.unionByName(reached).groupBy("partition").agg(F.max("offset").alias("offset"))
-        write_version(reached, f"{store}/progress")
-    finally:
-        rows.unpersist()
+    # Decoded once, into a scratch table, for the landed rows, the quarantine and the progress.
+    scratch = f"{run_folder(spark, 'ingest')}/decoded"
+    decoded(fresh, record).write.parquet(scratch)
+    rows = spark.read.parquet(scratch)
+    records(rows).dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(f"{store}/landed/run={run_id}")
+    failures(rows).write.mode("overwrite").parquet(f"{store}/quarantine/run={run_id}")
+    reached = rows.groupBy("partition").agg(F.max("offset").alias("offset"))
+    if saved is not None:
+        reached = saved.unionByName(reached).groupBy("partition").agg(F.max("offset").alias("offset"))
+    write_version(reached, f"{store}/progress")
     return spark.read.parquet(f"{store}/landed").drop("run")
 
 
