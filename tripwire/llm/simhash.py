@@ -96,13 +96,14 @@ def _forest(values: list[int], ids: list[int], start: int, max_bits: int) -> Ite
             root[node] = node = root[root[node]]
         return node
 
+    # The longest chain for each number of differing bits: a shorter one cannot hold more of them.
+    chains = {k * max_bits // SEGMENTS: BITS - k * SEGMENT for k in range(1, SEGMENTS)}.items()
     for a, b in combinations(range(len(ring)), 2):
         differing = ring[a] ^ ring[b]
+        if any((differing >> shift).bit_count() > budget for budget, shift in chains):
+            continue  # too far apart, or another start of the ring finds this pair
         if differing.bit_count() > max_bits:
             continue
-        links = range(1, SEGMENTS)
-        if any((differing >> BITS - k * SEGMENT).bit_count() > k * max_bits // SEGMENTS for k in links):
-            continue  # another start of the ring finds this pair
         if (x := top(a)) != (y := top(b)):
             root[max(x, y)] = min(x, y)
             yield ids[a], ids[b]
