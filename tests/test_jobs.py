@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root, rows_of
 from tripwire.plans import alerting, jobs, messages, readings, rules, state
-from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA
+from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA, SNAPSHOT_SCHEMA
+from tripwire.sources.layers import MERGE_EVERY, read_layers, write_layer
 from tripwire.sources.store import read_latest, run_folder
-from tripwire.sources.tables import read_readings, read_rules
+from tripwire.sources.tables import read_readings, read_rules, table_path
 
 
 def same(a, b, json_cols=()):
@@ -36,7 +37,8 @@ def test_incremental_run_equals_one_full_run(spark, sf):
     assert second.agg(F.min("seq")).first()[0] > cut
     everything = spark.read.parquet(f"{store}/alerts").select(*second.columns)
     same(everything, alerting.alerts(spark, sf))
-    same(read_latest(spark, f"{store}/device_state"), state.device_state(spark, sf), ("state_json",))
+    saved = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, ["device", "id"], 1)
+    same(saved, state.device_state(spark, sf), ("state_json",))
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
 
 
@@ -151,20 +153,19 @@ def test_an_increment_stopped_between_two_writes_can_be_repeated(spark, sf, monk
             raise RuntimeError("stopped")
         return write(df, table, version)
 
-    readings_, rules_ = read_readings(spark, sf), read_rules(spark, sf)
     monkeypatch.setattr(jobs, "write_version", stop)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.run_increment(spark, readings_, rules_, store, 0)
+        jobs.run_increment(spark, sf, store, 0)
     monkeypatch.setattr(jobs, "write_version", write)
     for _ in range(2):  # the second time it was committed, and nothing is left to judge
-        same(jobs.run_increment(spark, readings_, rules_, store, 0), alerting.alerts(spark, sf))
+        same(jobs.run_increment(spark, sf, store, 0), alerting.alerts(spark, sf))
     same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
 
 
 def test_saved_state_is_looked_up_in_one_file(spark, sf):
     store = run_folder(spark, "test_lookup")
     assert jobs.saved_device_state(spark, store, "PIR").count() == 0
-    jobs.run_increment(spark, read_readings(spark, sf), read_rules(spark, sf), store, 0)
+    jobs.run_increment(spark, sf, store, 0)
     for device in ("PIR", "TEMPERATURE"):
         want = state.device_state_lookup(spark, sf, device)
         same(want, jobs.saved_device_state(spark, store, device).select(want.columns), ("state_json",))
@@ -176,63 +177,115 @@ def test_saved_state_is_looked_up_in_one_file(spark, sf):
     assert [row.seq for row in jobs.saved_device_state(spark, store, one.device, one.id).collect()] == [one.seq]
 
 
+def land(spark, folder, readings_=(), rules_=()):
+    """Made-up rows (position, value) of one device, and of EQUAL rules for its type, in new files of the landed tables."""
+    for table, rows, schema in [
+        ("device_readings", [(seq, "a", "n", value, 0, "PIR") for seq, value in readings_], READING_SCHEMA),
+        ("alert_rules", [(seq, f"r{seq}", "n", 1, 0, value, "EQUAL", "PIR") for seq, value in rules_], RULE_SCHEMA),
+    ]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(table_path(folder, table))
+
+
 def test_an_increment_takes_in_rows_that_landed_late(spark):
     """Made-up rows: after the first increment, a reading and a rule land with earlier positions."""
-    store = run_folder(spark, "test_late_rows")
-
-    def run(readings_, rules_, run_id):
-        alerts = jobs.run_increment(
-            spark,
-            spark.createDataFrame([(seq, "a", "n", value, 0, "PIR") for seq, value in readings_], READING_SCHEMA),
-            spark.createDataFrame([(seq, f"r{seq}", "n", 1, 0, value, "EQUAL", "PIR") for seq, value in rules_], RULE_SCHEMA),
-            store,
-            run_id,
-        )
-        return sorted(r["seq"] for r in alerts.collect())
+    store, folder = run_folder(spark, "test_late_rows"), run_folder(spark, "test_landing")
 
-    assert run([(20, "1"), (60, "2")], [(10, 1), (50, 2)], 0) == [20, 60]
+    def run(run_id, upto=None):
+        return sorted(r["seq"] for r in jobs.run_increment(spark, folder, store, run_id, upto).collect())
+
+    land(spark, folder, [(20, "1"), (60, "2")], [(10, 1), (50, 2)])
+    assert run(0) == [20, 60]
     # The late reading at 30 meets the rule of its time; the late rule at 55 judges only what comes after it.
-    assert run([(20, "1"), (60, "2"), (30, "1"), (70, "3")], [(10, 1), (50, 2), (55, 3)], 1) == [30, 70]
-    assert json.loads(read_latest(spark, f"{store}/device_state").first()["state_json"])["value"] == "3"
+    # The reading at 20 is there once more, as if files had been rewritten.
+    land(spark, folder, [(30, "1"), (70, "3"), (20, "1")], [(55, 3)])
+    assert run(1) == [30, 70]
+    assert json.loads(jobs.saved_device_state(spark, store, "PIR").first()["state_json"])["value"] == "3"
+    # Files read up to a position are read on from there.
+    land(spark, folder, [(80, "3"), (90, "3"), (100, "3")])
+    assert [run(2, upto=80), run(3, upto=95), run(4), run(5)] == [[80], [90], [100], []]
+
+
+def test_an_increment_opens_only_new_files(spark, monkeypatch):
+    store, folder = run_folder(spark, "test_new_files"), run_folder(spark, "test_landing")
+    opened, read = [], jobs.read_unread
+    monkeypatch.setattr(jobs, "read_unread", lambda spark, files, *rest: opened.append(len(files)) or read(spark, files, *rest))
+    for run_id in range(3):
+        land(spark, folder, [(run_id * 10 + 5, "1")], [(run_id * 10, 1)])
+        jobs.run_increment(spark, folder, store, run_id)
+    assert len(set(opened)) == 1
+
+
+def landed_late(spark, sf, folder, rows):
+    """Append the rows of both tables that meet a condition to the landed tables in `folder`."""
+    for table, frame in (("device_readings", read_readings(spark, sf)), ("alert_rules", read_rules(spark, sf))):
+        frame.where(rows).write.mode("append").parquet(table_path(folder, table))
 
 
 def test_records_that_landed_late_correct_the_saved_outputs(spark, sf):
-    store = run_folder(spark, "test_corrections")
-    readings_, rules_ = read_readings(spark, sf), read_rules(spark, sf)
-    on_time = "seq % 7 != 0"
-    first = jobs.bring_up_to_date(spark, readings_.where(on_time), rules_.where(on_time), store)
-    saved = {r["seq"] for r in read_latest(spark, f"{store}/alerts").collect()}
+    store, folder = run_folder(spark, "test_corrections"), run_folder(spark, "test_landing")
+    landed_late(spark, sf, folder, "seq % 7 != 0")
+    first = jobs.bring_up_to_date(spark, folder, store)
+    saved = {r["seq"] for r in jobs.saved_alerts(spark, store).collect()}
     assert {tuple(r) for r in first.select("seq", "change").collect()} == {(seq, "added") for seq in saved}
 
-    changes = {r["seq"]: r["change"] for r in jobs.bring_up_to_date(spark, readings_, rules_, store).collect()}
+    landed_late(spark, sf, folder, "seq % 7 = 0")
+    changes = {r["seq"]: r["change"] for r in jobs.bring_up_to_date(spark, folder, store).collect()}
     withdrawn = {seq for seq, change in changes.items() if change == "withdrawn"}
     now = {r["seq"] for r in alerting.alerts(spark, sf).collect()}
     assert withdrawn and withdrawn <= saved and (saved - withdrawn) | (set(changes) - withdrawn) == now
-    for table, want, json_cols in [
-        ("alerts", alerting.alerts(spark, sf), ()),
-        ("device_state", state.device_state(spark, sf), ("state_json",)),
-        ("rules", rules.active_rules(spark, sf), ()),
-    ]:
-        same(read_latest(spark, f"{store}/{table}"), want, json_cols)
-    assert jobs.bring_up_to_date(spark, readings_, rules_, store).count() == 0
+    same(jobs.saved_alerts(spark, store), alerting.alerts(spark, sf))
+    same(read_latest(spark, f"{store}/rules"), rules.active_rules(spark, sf))
+    state_now = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, ["device", "id"], 1)
+    same(state_now, state.device_state(spark, sf), ("state_json",))
+    assert jobs.bring_up_to_date(spark, folder, store).count() == 0
+
+
+def test_a_correction_judges_only_what_late_records_affect(spark):
+    store, folder = run_folder(spark, "test_affected"), run_folder(spark, "test_landing")
+    land(spark, folder, [(seq, "1") for seq in range(100, 200)], [(0, 1), (150, 2)])
+    assert jobs.bring_up_to_date(spark, folder, store).count() == 50
+    land(spark, folder, [(50, "1")], [(145, 3)])
+    changes = {(r["seq"], r["change"]) for r in jobs.bring_up_to_date(spark, folder, store).collect()}
+    assert changes == {(50, "added"), *((seq, "withdrawn") for seq in range(145, 150))}
+    assert {r["seq"] for r in read_latest(spark, f"{store}/judged").collect()} == {50, *range(145, 150)}
+    # The device falls back to its last reading that still alerts, and has no entry once none does.
+    assert [r["seq"] for r in jobs.saved_device_state(spark, store, "PIR").collect()] == [144]
+    land(spark, folder, rules_=[(1, 4)])
+    assert jobs.bring_up_to_date(spark, folder, store).count() == 46
+    assert jobs.saved_device_state(spark, store, "PIR").count() == jobs.saved_alerts(spark, store).count() == 0
 
 
 def test_a_correction_stopped_before_its_commit_can_be_repeated(spark, monkeypatch):
-    store = run_folder(spark, "test_stopped_correction")
-    readings_ = spark.createDataFrame([(5, "a", "n", "1", 0, "PIR"), (9, "a", "n", "2", 0, "PIR")], READING_SCHEMA)
-    early = spark.createDataFrame([(1, "r", "n", 1, 0, 1, "EQUAL", "PIR")], RULE_SCHEMA)
-    late = spark.createDataFrame([(3, "r", "n", 1, 0, 2, "EQUAL", "PIR")], RULE_SCHEMA)
-    jobs.bring_up_to_date(spark, readings_, early, store)
+    store, folder = run_folder(spark, "test_stopped_correction"), run_folder(spark, "test_landing")
+    land(spark, folder, [(5, "1"), (9, "2")], [(1, 1)])
+    jobs.bring_up_to_date(spark, folder, store)
+    land(spark, folder, rules_=[(3, 2)])
     write = jobs.write_version
 
     def stop(df, table, version=None):
-        if table.endswith("/alerts"):
+        if table.endswith("/progress"):
             raise RuntimeError("stopped")
         return write(df, table, version)
 
     monkeypatch.setattr(jobs, "write_version", stop)
     with pytest.raises(RuntimeError, match="stopped"):
-        jobs.bring_up_to_date(spark, readings_, early.union(late), store)
+        jobs.bring_up_to_date(spark, folder, store)
     monkeypatch.setattr(jobs, "write_version", write)
-    changes = jobs.bring_up_to_date(spark, readings_, early.union(late), store)
+    changes = jobs.bring_up_to_date(spark, folder, store)
     assert {(r["seq"], r["change"]) for r in changes.collect()} == {(5, "withdrawn"), (9, "added")}
+
+
+def test_layers_hold_only_changes_and_read_as_the_whole_table(spark):
+    table, keys = f"{run_folder(spark, 'test_layers')}/table", ["device", "id"]
+    want = {}
+    for version in range(MERGE_EVERY + 2):
+        changes = [("PIR", str(n), f"{version}", version, False) for n in (version, version + 1)]
+        changes.append(("PIR", str(version - 3), None, None, True))
+        frame = spark.createDataFrame(changes, "device string, id string, state_json string, seq long, gone boolean")
+        folder = write_layer(frame, table, SNAPSHOT_SCHEMA, keys, version)
+        want.update({row[:2]: row[2:4] for row in changes if not row[4]})
+        want.pop(("PIR", str(version - 3)), None)
+        assert spark.read.parquet(folder).count() == (len(want) if version % MERGE_EVERY == 0 else 3)
+        if version in (0, 1, MERGE_EVERY - 1, MERGE_EVERY, MERGE_EVERY + 1):
+            rows = read_layers(spark, table, SNAPSHOT_SCHEMA, keys, version).collect()
+            assert len(rows) == len(want) and {(r.device, r.id): (r.state_json, r.seq) for r in rows} == want

@@ -84,12 +84,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "increment":
         from tripwire.plans.jobs import run_increment
         from tripwire.sources.store import committed_versions
-        from tripwire.sources.tables import read_readings, read_rules
 
         run_id = args.run_id if args.run_id is not None else len(committed_versions(spark, f"{args.store}/progress"))
-        run_increment(
-            spark, read_readings(spark, args.data), read_rules(spark, args.data), args.store, run_id, upto=args.upto
-        )
+        run_increment(spark, args.data, args.store, run_id, upto=args.upto)
     elif args.command == "messages":
         from tripwire.plans.messages import message_alert_job
 

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tripwire.functions.values import is_valid_reading, known_device, known_operator, parse_int32
 from tripwire.operators.asof import SeqBuckets, attach_rules, plan_buckets
 from tripwire.operators.lookup import BROADCAST_BYTES, drop_copies, look_up_rules, plan_timeline
+from tripwire.operators.rules import validity_intervals
 from tripwire.schemas import ALERT, INVALID, NO_RULE, QUIET, READING_FIELDS, RECORD_ONLY
+from tripwire.sources.store import cut_lineage
 
 
 def rule_struct(*extra: str) -> Column:
@@ -110,6 +112,35 @@ def classify(
     return judge(attach_rules(valid, known_rules, buckets, ties=ties), on_error=on_error)
 
 
+def governed(readings: DataFrame, rules: DataFrame, chosen: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The readings for which one of the `chosen` rules is the rule in force among `rules`.
+
+    Only the stretches of positions that the chosen rules govern are looked up, and the scan of the readings is
+    bounded by the first and last of these positions.
+    """
+    picked = chosen.select("device", F.col("seq").alias("rule_seq")).distinct()
+    stretches = cut_lineage(validity_intervals(rules).join(picked, ["device", "rule_seq"], "left_semi"))
+    first, last, endless = stretches.agg(
+        F.min("rule_seq"), F.max("until_seq"), F.bool_or(F.col("until_seq").isNull())
+    ).first()
+    if first is None:
+        return readings.where("false")
+    readings = readings.where(F.col("seq") >= F.lit(first))
+    if not endless:
+        readings = readings.where(F.col("seq") < F.lit(last))
+    starts = stretches.select("device", F.col("rule_seq").alias("seq"), F.lit(True).alias("chosen"))
+    ends = stretches.select("device", F.col("until_seq").alias("seq"), F.lit(False).alias("chosen"))
+    edges = starts.unionByName(ends.where("seq IS NOT NULL")).groupBy("device", "seq").agg(F.max("chosen").alias("chosen"))
+    # Shaped like rules without texts, so that they are planned and looked up as rules are.
+    edges = edges.select("device", "seq", F.struct(F.lit("").alias("id"), F.lit("").alias("name"), "chosen").alias("rule"))
+    timeline = plan_timeline(edges, broadcast_bytes)
+    if timeline is None:
+        found = attach_rules(readings, edges, plan_buckets(readings))
+    else:
+        found = look_up_rules(readings, edges, timeline)
+    return found.where("rule.chosen").select(*readings.columns)
+
+
 def reading_columns(*extra: str) -> list[str]:
     """The reading as it arrived, with its position."""
     return ["seq", *READING_FIELDS, *extra]

@@ -101,6 +101,13 @@ def changelog(recorded_readings: DataFrame, buckets: SeqBuckets | None = None) -
     )
 
 
+def newer_entries(saved: DataFrame, current: DataFrame) -> DataFrame:
+    """The entries of `current` that a saved state lacks or holds from an earlier reading, or from the same one."""
+    keys = ["device", "id"]
+    known = saved.join(current.select(*keys), keys, "left_semi").select(*keys, F.col("seq").alias("_saved"))
+    return current.join(known, keys, "left").where("_saved IS NULL OR _saved <= seq").select(*current.columns)
+
+
 def upsert(saved: DataFrame, current: DataFrame) -> DataFrame:
     """Merge this run's state into a saved state table; the newest entry per key wins.
 

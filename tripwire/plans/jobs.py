@@ -4,10 +4,11 @@ A job reads the landed tables with explicit schemas, judges every valid
 reading once, and writes its outputs under one folder:
 
 - `alerts/`: the alerting readings, unchanged, with seq;
-- `device_state/`: a versioned table of each device's last recorded reading;
+- `device_state/`: each device's last recorded reading; resumable jobs write only the devices that changed;
 - `rules/`: a versioned table of the rules in force (at most five rows);
 - `quarantine/`: invalid records and unparsable values, each with a reason;
 - `progress/`: a versioned table of the last arrival position processed;
+- `landed/`: a versioned manifest of the input files read, so that the next run reads only new ones;
 - `positions/`: the positions of the readings each increment processed.
 
 The judged rows that matter downstream (alert, record_only, invalid) are
@@ -19,19 +20,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwire.operators import rules as rule_ops
 from tripwire.operators import state as state_ops
-from tripwire.operators.judge import classify, reading_columns
+from tripwire.operators.judge import classify, governed, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
-from tripwire.schemas import ALERT, INVALID, READING_SCHEMA, RECORD_ONLY, RULE_SCHEMA, SNAPSHOT_SCHEMA
+from tripwire.schemas import ALERT, INVALID, READING_SCHEMA, RECORD_ONLY, RECORDED_OUTCOMES, RULE_SCHEMA, SNAPSHOT_SCHEMA
+from tripwire.sources.landed import MANIFEST, add_files, no_files, read_unread, unread_files
+from tripwire.sources.layers import read_layers, write_layer
 from tripwire.sources.store import committed_versions, is_written, read_latest, require_new_folder, run_folder, write_version
-from tripwire.sources.tables import read_readings, read_rules
+from tripwire.sources.tables import READINGS_TABLE, RULES_TABLE, read_readings, read_rules
 
-# The last position processed, how many readings and rules the tables held up to it, and the run that got there.
-_PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "readings", "rules", "run_id")])
+# The last position processed, and the run that got there.
+_PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "run_id")])
+# Readings that alerted or were recorded, as they arrived.
+_LOG_SCHEMA = StructType([*READING_SCHEMA.fields, StructField("outcome", StringType())])
+_DEVICE = ["device", "id"]
 _ACTIVE_RULES_SCHEMA = StructType(
     [StructField("device", RULE_SCHEMA["device"].dataType), StructField("rule_seq", LongType())]
     + [RULE_SCHEMA[c] for c in ("id", "name", "state", "timestamp", "value", "operator")]
@@ -83,52 +89,48 @@ def replay_alert_job(
     return replay(spark, read_readings(spark, data_dir), read_rules(spark, data_dir), out, on_error=on_error)
 
 
-def by_device(state: DataFrame) -> DataFrame:
-    """Device state in the order of its keys, so that a lookup skips all files but the device's own by their statistics."""
-    return state.repartitionByRange("device", "id").sortWithinPartitions("device", "id")
-
-
 def saved_device_state(spark: SparkSession, store: str, device: str, device_id: str | None = None) -> DataFrame:
     """The entries of one device type, or of one device, in the device state that the latest committed run saved.
 
     Empty before the first run.
     """
-    committed = max(committed_versions(spark, f"{store}/progress") + committed_versions(spark, f"{store}/alerts"), default=-1)
-    saved = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, before=committed + 1)
-    saved = spark.createDataFrame([], SNAPSHOT_SCHEMA) if saved is None else saved
+    committed = max(committed_versions(spark, f"{store}/progress"), default=-1)
+    saved = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, _DEVICE, committed)
     saved = saved.where(F.col("device") == device)
     return saved if device_id is None else saved.where(F.col("id") == device_id)
 
 
+def saved_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """The alerts that stand after the latest committed run of `bring_up_to_date`."""
+    committed = max(committed_versions(spark, f"{store}/progress"), default=-1)
+    log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], committed)
+    return log.where(F.col("outcome") == ALERT).select(*reading_columns())
+
+
 def _saved_rules_as_changelog(saved: DataFrame | None, spark: SparkSession) -> DataFrame:
     if saved is None:
         return spark.createDataFrame([], RULE_SCHEMA)
     return saved.select(F.col("rule_seq").alias("seq"), "id", "name", "state", "timestamp", "value", "operator", "device")
 
 
-def run_increment(
-    spark: SparkSession,
-    readings: DataFrame,
-    rules: DataFrame,
-    store: str,
-    run_id: int,
-    upto: int | None = None,
-) -> DataFrame:
+def run_increment(spark: SparkSession, data_dir: str, store: str, run_id: int, upto: int | None = None) -> DataFrame:
     """Process the records not processed before (up to `upto`) and save the new state.
 
-    Loads the rules in force and the device state the previous increment
-    saved, judges only the new records, appends this increment's alerts
-    under `alerts/run=<run_id>` (rewritten, not duplicated, if the increment
-    stopped and is run again), and writes new versions of rules, device state and
-    progress. A run that was committed changes nothing when it is repeated.
-    The progress version is written last and commits the other two, which bear
-    its number: an increment that stopped before it starts from the versions
-    of the last committed one and rewrites its own.
-
-    Records usually lie after the last saved position. Where the tables have
-    gained rows before it, the readings among them are found by their positions
-    and judged by the rule of their time; a late rule applies to the readings
-    processed from then on.
+    Reads only the files of the landed tables that earlier increments have not
+    read to their end, loads the rules in force and the device state the
+    previous increment saved, judges only the new records, appends this
+    increment's alerts under `alerts/run=<run_id>` (rewritten, not duplicated,
+    if the increment stopped and is run again), and writes the changes of device
+    state and new versions of rules, manifest and progress. A run that was
+    committed changes nothing when it is repeated. The progress version is
+    written last and commits the others, which bear its number: an increment
+    that stopped before it starts from the versions of the last committed one
+    and rewrites its own.
+
+    New files may hold readings from before the last saved position. Those that
+    were processed already, as when files were rewritten, are known by their
+    positions and left out; the others are judged by the rule of their time. A
+    late rule applies to the readings processed from then on.
     Returns this increment's alerts.
     """
     versions = committed_versions(spark, f"{store}/progress")
@@ -138,30 +140,24 @@ def run_increment(
         if not runs.where(F.col("run_id") == run_id).isEmpty():
             return spark.read.parquet(f"{store}/alerts/run={run_id}")
     progress = read_latest(spark, f"{store}/progress", _PROGRESS_SCHEMA)
-    last_run = None if progress is None else progress.first()
-    after = None if last_run is None else last_run["upto"]
+    after = None if progress is None else progress.first()["upto"]
     saved_rules = read_latest(spark, f"{store}/rules", _ACTIVE_RULES_SCHEMA, before=version)
-    saved_state = read_latest(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, before=version)
-
-    def window(df: DataFrame) -> DataFrame:
-        if after is not None:
-            df = df.where(F.col("seq") > F.lit(after))
+    saved_state = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, _DEVICE, version - 1)
+    manifest = no_files(spark) if version == 0 else read_latest(spark, f"{store}/landed", MANIFEST, before=version)
+    reading_files = unread_files(spark, data_dir, READINGS_TABLE, manifest)
+    rule_files = unread_files(spark, data_dir, RULES_TABLE, manifest)
+    new_readings = read_unread(spark, reading_files, READING_SCHEMA, upto)
+    new_rules = read_unread(spark, rule_files, RULE_SCHEMA, upto)
+
+    first, reached = new_readings.agg(F.min("seq"), F.max("seq")).first()
+    if after is not None and first is not None and first <= after:
+        late = new_readings.where(F.col("seq") <= F.lit(after))
+        processed = spark.read.parquet(*[f"{store}/positions/v={v}" for v in range(version)])
+        processed = processed.where(F.col("seq").between(first, after)).join(late.select("seq"), "seq", "left_semi")
+        new_readings = new_readings.where(F.col("seq") > F.lit(after)).unionByName(late.join(processed, "seq", "left_anti"))
+        new_rules = read_rules(spark, data_dir)  # the rules of their time
         if upto is not None:
-            df = df.where(F.col("seq") <= F.lit(upto))
-        return df
-
-    def upto_position(df: DataFrame, position: int | None) -> DataFrame:
-        return df if position is None else df.where(F.col("seq") <= F.lit(position))
-
-    new_readings, new_rules = window(readings), window(rules)
-    if after is not None:
-        late_readings = upto_position(readings, after).count() != last_run["readings"]
-        if late_readings:
-            processed = spark.read.parquet(*[f"{store}/positions/v={v}" for v in range(version)])
-            late = upto_position(readings, after).join(processed, "seq", "left_anti")
-            new_readings = new_readings.unionByName(late)
-        if late_readings or upto_position(rules, after).count() != last_run["rules"]:
-            new_rules = upto_position(rules, upto)
+            new_rules = new_rules.where(F.col("seq") <= F.lit(max(upto, after)))
     changelog = new_rules.unionByName(_saved_rules_as_changelog(saved_rules, spark))
     run = f"{store}/runs/run={run_id}"
     _judged_log(classify(new_readings, changelog)).write.mode("overwrite").parquet(f"{run}/judged")
@@ -171,42 +167,71 @@ def run_increment(
     )
     _quarantine(new_readings, log).write.mode("overwrite").parquet(f"{run}/quarantine")
 
-    current = state_ops.device_state(log.where(F.col("outcome").isin(ALERT, RECORD_ONLY)))
-    merged = current if saved_state is None else state_ops.upsert(saved_state, current)
-    write_version(by_device(merged.select("device", "id", "state_json", "seq")), f"{store}/device_state", version)
+    changed = state_ops.newer_entries(saved_state, state_ops.device_state(state_ops.recorded(log)))
+    _save_state(changed.withColumn("gone", F.lit(False)), store, version)
     write_version(rule_ops.active_rules(changelog), f"{store}/rules", version)
-    reached = new_readings.agg(F.max("seq")).first()[0]
-    last = max([v for v in (after, reached, upto) if v is not None], default=None)
     write_version(new_readings.select("seq"), f"{store}/positions", version)
-    held = [0 if last is None else upto_position(table, last).count() for table in (readings, rules)]
-    write_version(spark.createDataFrame([(last, *held, run_id)], _PROGRESS_SCHEMA), f"{store}/progress", version)
+    write_version(add_files(manifest, [*reading_files, *rule_files], upto), f"{store}/landed", version)
+    last = max([v for v in (after, reached, upto) if v is not None], default=None)
+    write_version(spark.createDataFrame([(last, run_id)], _PROGRESS_SCHEMA), f"{store}/progress", version)
     return spark.read.parquet(f"{store}/alerts/run={run_id}")
 
 
-def bring_up_to_date(spark: SparkSession, readings: DataFrame, rules: DataFrame, store: str) -> DataFrame:
-    """Make the outputs saved in `store` those of all records, whenever each of them landed.
+def _save_state(changes: DataFrame, store: str, version: int) -> None:
+    write_layer(changes, f"{store}/device_state", SNAPSHOT_SCHEMA, _DEVICE, version)
+
+
+def bring_up_to_date(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Make the outputs saved in `store` those of all landed records, whenever each of them landed.
 
     Returns the readings whose standing changed since the last run, as they
     arrived, with `change`: `added` to the alerts or `withdrawn` from them. On a
     new store that is every alert; run again on the same records it is none.
 
-    A late rule counts from its own position on, so every reading is judged anew
-    and only the difference of the alerts is reported. Alerts, device state,
-    rules in force and changes are versioned tables. The alerts are written last
-    and commit the other three, which bear the same number: a run that stopped
-    earlier is repeated as if it had not begun.
+    Only readings in new files are judged, and those saved ones that a rule in a
+    new file governs, from its own position to the next rule of its type. The
+    log of recorded readings and the device state take up just what changed.
+    Where a reading leaves the log, its device falls back to the last one still
+    there. Rules in force, manifest, changes and progress are versioned tables.
+    The progress is written last and commits the others, which bear the same
+    number: a run that stopped earlier is repeated as if it had not begun.
+    The store is not shared with `run_increment`, which never corrects alerts.
     """
-    version = max(committed_versions(spark, f"{store}/alerts"), default=-1) + 1
-    saved = read_latest(spark, f"{store}/alerts", READING_SCHEMA, before=version)
-    saved = spark.createDataFrame([], READING_SCHEMA) if saved is None else saved
-    log = spark.read.parquet(write_version(_judged_log(classify(readings, rules)), f"{store}/judged", version))
-    alerts = log.where(F.col("outcome") == ALERT).select(*reading_columns())
-    write_version(by_device(state_ops.device_state(state_ops.recorded(log))), f"{store}/device_state", version)
+    version = max(committed_versions(spark, f"{store}/progress"), default=-1) + 1
+    manifest = no_files(spark) if version == 0 else read_latest(spark, f"{store}/landed", MANIFEST, before=version)
+    reading_files = unread_files(spark, data_dir, READINGS_TABLE, manifest)
+    rule_files = unread_files(spark, data_dir, RULES_TABLE, manifest)
+    rules, affected = read_rules(spark, data_dir), read_unread(spark, reading_files, READING_SCHEMA)
+    if version and rule_files:
+        new_rules = read_unread(spark, rule_files, RULE_SCHEMA)
+        affected = affected.unionByName(governed(read_readings(spark, data_dir), rules, new_rules))
+
+    stays = F.col("outcome").isin(*RECORDED_OUTCOMES)
+    judged = classify(affected, rules).select(*reading_columns(), "outcome")
+    judged = judged if version else judged.where(stays)  # at first there is nothing that a quiet reading could undo
+    judged = spark.read.schema(_LOG_SCHEMA).parquet(write_version(judged, f"{store}/judged", version))
+    saved_log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], version - 1)
+    before = saved_log.join(judged.select("seq"), "seq", "left_semi").select("seq", F.col("outcome").alias("before"))
+    compared = judged.join(before, "seq", "left")
+
+    alerting, alerted = F.col("outcome") == ALERT, F.coalesce(F.col("before") == ALERT, F.lit(False))
+    change = F.when(alerting & ~alerted, "added").when(~alerting & alerted, "withdrawn")
+    changes = compared.select(*reading_columns(), change.alias("change")).where("change IS NOT NULL")
+    changes = write_version(changes, f"{store}/changes", version)
+
+    entries = compared.where(stays | F.col("before").isNotNull()).withColumn("gone", ~stays)
+    write_layer(entries, f"{store}/log", _LOG_SCHEMA, ["seq"], version)
+    undone = compared.where(~stays & F.col("before").isNotNull()).select(*_DEVICE).distinct()
+    log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], version)
+    latest = state_ops.device_state(judged.where(stays).unionByName(log.join(undone, _DEVICE, "left_semi").select(*judged.columns)))
+    saved_state = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, _DEVICE, version - 1)
+    changed = state_ops.newer_entries(saved_state.join(undone, _DEVICE, "left_anti"), latest)
+    emptied = undone.join(latest.select(*_DEVICE), _DEVICE, "left_anti").withColumn("gone", F.lit(True))
+    _save_state(changed.withColumn("gone", F.lit(False)).unionByName(emptied, allowMissingColumns=True), store, version)
+
     write_version(rule_ops.active_rules(rules), f"{store}/rules", version)
-    added = alerts.join(saved, "seq", "left_anti").withColumn("change", F.lit("added"))
-    withdrawn = saved.select(*reading_columns()).join(alerts, "seq", "left_anti").withColumn("change", F.lit("withdrawn"))
-    changes = write_version(added.unionByName(withdrawn), f"{store}/changes", version)
-    write_version(alerts, f"{store}/alerts", version)
+    write_version(add_files(manifest, [*reading_files, *rule_files]), f"{store}/landed", version)
+    write_version(spark.createDataFrame([(None, version)], _PROGRESS_SCHEMA), f"{store}/progress", version)
     return spark.read.parquet(changes)
 
 
@@ -220,7 +245,6 @@ def incremental_alert_run(spark: SparkSession, data_dir: str, store: str | None
     """
     if store is None:
         store = run_folder(spark, "incremental_alert_run")
-    readings, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
-    cut = median_position(readings, "seq")
-    run_increment(spark, readings, rules, store, 0, upto=cut)
-    return run_increment(spark, readings, rules, store, 1)
+    cut = median_position(read_readings(spark, data_dir), "seq")
+    run_increment(spark, data_dir, store, 0, upto=cut)
+    return run_increment(spark, data_dir, store, 1)
