@@ -12,18 +12,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripwire.sources.store import no_rows
 from tripwire.sources.tables import table_path
 
 # `upto`: the last position read of a file that was read only in part, null for one read to its end.
-MANIFEST = "table string, path string, length long, modified long, upto long"
 _FILE = ["table", "path", "length", "modified"]
+MANIFEST = StructType([StructField(name, StringType() if name in ("table", "path") else LongType()) for name in (*_FILE, "upto")])
 
 
 def no_files(spark: SparkSession) -> DataFrame:
     """The manifest of a job that has read nothing."""
-    return spark.createDataFrame([], MANIFEST)
+    return no_rows(spark, MANIFEST)
 
 
 def unread_files(spark: SparkSession, data_dir: str, table: str, manifest: DataFrame) -> list[Row]:
@@ -38,7 +39,7 @@ def unread_files(spark: SparkSession, data_dir: str, table: str, manifest: DataF
 
 def read_unread(spark: SparkSession, files: list[Row], schema: StructType, upto: int | None = None) -> DataFrame:
     """The rows of `files` that were not read before, up to the position `upto` if given."""
-    parts = [spark.createDataFrame([], schema)]
+    parts = [no_rows(spark, schema)]
     for start in {file.upto for file in files}:  # one position for each earlier run that stopped at one of its own
         rows = spark.read.schema(schema).parquet(*[file.path for file in files if file.upto == start])
         parts.append(rows if start is None else rows.where(F.col("seq") > F.lit(start)))
@@ -51,8 +52,6 @@ def _later(upto: int | None, before: int | None) -> int | None:
 
 
 def add_files(manifest: DataFrame, files: list[Row], upto: int | None = None) -> DataFrame:
-    """The manifest once `files` were read, up to the position `upto` if given."""
-    spark = manifest.sparkSession
+    """The manifest once `files`, which include all those it lists as read in part, were read up to `upto` if given."""
     read = [(file.table, file.path, file.length, file.modified, _later(upto, file.upto)) for file in files]
-    now = spark.createDataFrame(read, MANIFEST)
-    return manifest.join(now, _FILE, "left_anti").select(*now.columns).unionByName(now)
+    return manifest.where("upto IS NULL").unionByName(manifest.sparkSession.createDataFrame(read, MANIFEST))

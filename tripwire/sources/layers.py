@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tripwire.sources.store import write_version
+from tripwire.sources.store import no_rows, write_version
 
 # Versions from one whole copy of the table to the next.
 MERGE_EVERY = 16
@@ -22,7 +22,7 @@ MERGE_EVERY = 16
 def read_layers(spark: SparkSession, table: str, schema: StructType, keys: list[str], version: int) -> DataFrame:
     """The table as of `version`; empty for -1, the version before the first."""
     if version < 0:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     whole = version - version % MERGE_EVERY
     base = spark.read.schema(schema).parquet(f"{table}/v={whole}")
     if version == whole:

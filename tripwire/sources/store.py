@@ -15,6 +15,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +65,12 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return fs.exists(marker)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).where("false").select(*columns)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of a versioned table whose write committed, oldest first."""
     fs, root = _fs(spark, table)
