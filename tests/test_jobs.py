@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root, rows_of
+from tripwire.operators.judge import classify_each_operator
 from tripwire.plans import alerting, jobs, messages, readings, rules, state
 from tripwire.schemas import READING_SCHEMA, RULE_SCHEMA, SNAPSHOT_SCHEMA
 from tripwire.sources.layers import MERGE_EVERY, read_layers, write_layer
@@ -289,3 +290,28 @@ def test_layers_hold_only_changes_and_read_as_the_whole_table(spark):
         if version in (0, 1, MERGE_EVERY - 1, MERGE_EVERY, MERGE_EVERY + 1):
             rows = read_layers(spark, table, SNAPSHOT_SCHEMA, keys, version).collect()
             assert len(rows) == len(want) and {(r.device, r.id): (r.state_json, r.seq) for r in rows} == want
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_rule_replaces_only_its_own_operator(spark, broadcast_bytes):
+    """Made-up rows: a low and a high limit side by side, a rule without a threshold, one with an unknown operator."""
+    limits = [(1, 10, "GREAT"), (2, 20, "LESS"), (5, 12, "GREAT"), (8, None, "LESS"), (9, 5, "OTHER")]
+    rules_ = [(seq, "r", "n", 1, 0, value, operator, "PIR") for seq, value, operator in limits]
+    values = [(0, "5"), (3, "11"), (4, "25"), (6, "11"), (6, "11"), (7, "x"), (10, "25"), (11, "5")]
+    readings_ = [(seq, "a", "n", value, 0, "PIR") for seq, value in values]
+    found = classify_each_operator(
+        spark.createDataFrame(readings_, READING_SCHEMA), spark.createDataFrame(rules_, RULE_SCHEMA), broadcast_bytes
+    )
+    assert {(r.seq, r.rule_seq, r.outcome) for r in found.collect()} == {
+        (4, 2, "alert"), (6, 5, "alert"), (7, 5, "invalid"), (7, 2, "invalid"), (11, 5, "alert")
+    }
+    assert found.count() == 5
+
+
+def test_a_job_with_several_rules_writes_state_and_quarantine(spark, sf):
+    out = run_folder(spark, "test_multi_rule")
+    fired = jobs.multi_rule_alert_job(spark, sf, out=out)
+    last = fired.groupBy("device", "id").agg(F.max("seq").alias("seq"))
+    same(last, spark.read.parquet(f"{out}/device_state"))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == quarantine.select("seq").distinct().count() > 0

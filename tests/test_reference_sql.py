@@ -47,6 +47,8 @@ CASES = [
     ("incremental_alert_run", jobs.incremental_alert_run, alerting.INCREMENTAL_ALERT_RUN_SQL, ()),
     ("device_status", devices.device_status, devices.DEVICE_STATUS_SQL, ()),
     ("alert_incidents", devices.alert_incidents, devices.ALERT_INCIDENTS_SQL, ()),
+    ("unusual_readings", devices.unusual_readings, devices.UNUSUAL_READINGS_SQL, ()),
+    ("multi_rule_alert_job", jobs.multi_rule_alert_job, jobs.MULTI_RULE_ALERT_JOB_SQL, ()),
     ("threshold_sweep", readings.threshold_sweep, readings.THRESHOLD_SWEEP_SQL, ()),
     ("replay_alert_job", jobs.replay_alert_job, alerting.ALERTS_SQL, ()),
 ]

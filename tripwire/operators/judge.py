@@ -23,7 +23,7 @@ from tripwire.functions.values import is_valid_reading, known_device, known_oper
 from tripwire.operators.asof import SeqBuckets, attach_rules, plan_buckets
 from tripwire.operators.lookup import BROADCAST_BYTES, drop_copies, look_up_rules, plan_timeline
 from tripwire.operators.rules import validity_intervals
-from tripwire.schemas import ALERT, INVALID, NO_RULE, QUIET, READING_FIELDS, RECORD_ONLY
+from tripwire.schemas import ALERT, INVALID, NO_RULE, OPERATORS, QUIET, READING_FIELDS, RECORD_ONLY
 from tripwire.sources.store import cut_lineage
 
 
@@ -112,6 +112,34 @@ def classify(
     return judge(attach_rules(valid, known_rules, buckets, ties=ties), on_error=on_error)
 
 
+def classify_each_operator(readings: DataFrame, rules: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Valid readings with each rule in force for them, `parsed` and `outcome`, where a rule replaces only its own operator.
+
+    A device type has up to three rules in force: the last GREAT, LESS and EQUAL one. Rules of other operators play no
+    part. One row per reading and rule whose outcome is `alert` or `invalid`. Few enough rules are looked up where the
+    readings are, one operator after the other in the same pass, so that only these rows are shuffled, to drop copies.
+    """
+    found = readings.where(is_valid_reading()).select("seq", *READING_FIELDS, parse_int32("value").alias("parsed"))
+    for operator in OPERATORS:
+        own = prepare_rules(rules.where(F.col("operator") == operator))
+        timeline = plan_timeline(own, broadcast_bytes)
+        if timeline is None:
+            found = attach_rules(found, own, plan_buckets(readings))
+        else:
+            found = look_up_rules(found, own, timeline)
+        found = found.withColumnRenamed("rule", f"_{operator}")
+    in_force = F.explode(F.array(*[F.col(f"_{operator}") for operator in OPERATORS])).alias("rule")
+    judged = judge(found.select("seq", *READING_FIELDS, "parsed", in_force).where("rule.seq IS NOT NULL"))
+    judged = judged.where(F.col("outcome").isin(ALERT, INVALID)).select(
+        *reading_columns(),
+        F.col("rule.seq").alias("rule_seq"),
+        F.col("rule.operator").alias("operator"),
+        F.col("rule.value").alias("threshold"),
+        "outcome",
+    )
+    return judged.dropDuplicates(["seq", "operator"])
+
+
 def governed(readings: DataFrame, rules: DataFrame, chosen: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The readings for which one of the `chosen` rules is the rule in force among `rules`.
 

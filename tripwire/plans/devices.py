@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwire.functions.values import is_valid_reading, parse_int32
 from tripwire.operators.asof import plan_buckets
 from tripwire.operators.incidents import incidents
-from tripwire.operators.judge import classify
+from tripwire.operators.judge import classify, reading_columns
 from tripwire.plans.alerting import READING_OUTCOMES_SQL, judged
 from tripwire.schemas import ALERT
+from tripwire.sources.store import run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
 
@@ -41,6 +43,27 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents(classify(readings, read_rules(spark, data_dir), buckets=buckets), buckets)
 
 
+def unusual_readings(spark: SparkSession, data_dir: str, *, spreads: float = 5) -> DataFrame:
+    """Readings further from their own device's median than `spreads` times the median distance from it.
+
+    Both medians are exact. They are taken from the counts of each device's distinct values, so a device that sends a
+    large share of all readings adds no more than its values. With a spread of 0 every value but the median is unusual.
+    Rules play no part; readings that are invalid or hold no int32 are left out.
+    """
+    device = ["device", "id"]
+    valid = read_readings(spark, data_dir).where(is_valid_reading()).withColumn("parsed", parse_int32("value"))
+    valid = valid.where("parsed IS NOT NULL").dropDuplicates(["seq"])
+    counts = valid.groupBy(*device, "parsed").agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.read.parquet(write_version(counts, run_folder(spark, "value_counts")))
+    medians = counts.groupBy(*device).agg(F.percentile("parsed", 0.5, F.col("n")).alias("median"))
+    distance = F.abs(F.col("parsed") - F.col("median"))
+    distances = counts.join(medians, device).withColumn("distance", distance)
+    # The median is the same in all rows of a device.
+    levels = distances.groupBy(*device).agg(F.first("median").alias("median"), F.percentile("distance", 0.5, F.col("n")).alias("spread"))
+    unusual = valid.join(levels, device).where(distance > F.lit(spreads) * F.col("spread"))
+    return unusual.select(*reading_columns(), "median", "spread")
+
+
 # Reference SQL (DuckDB): the latest valid reading and the counts of each device.
 DEVICE_STATUS_SQL = f"""
 SELECT device, id, max(seq) AS seq, arg_max(name, seq) AS name, arg_max(value, seq) AS value,
@@ -62,3 +85,15 @@ WITH o AS (
 SELECT i.device, i.id, first_seq, last_seq, alerts, q.seq AS closed_seq
 FROM i LEFT JOIN o AS q ON q.outcome = 'quiet' AND q.device = i.device AND q.id = i.id AND q.quiets = i.quiets + 1
 """
+
+# Reference SQL (DuckDB): readings far from their device's median, measured in median distances from it.
+UNUSUAL_READINGS_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, id, name, value, "timestamp", device, TRY_CAST(value AS INTEGER) AS parsed FROM device_readings
+  WHERE id IS NOT NULL AND name IS NOT NULL AND "timestamp" IS NOT NULL
+    AND device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
+    AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+), m AS (SELECT *, median(parsed) OVER (PARTITION BY device, id) AS median FROM r),
+s AS (SELECT *, median(abs(parsed - median)) OVER (PARTITION BY device, id) AS spread FROM m)
+SELECT * FROM s WHERE abs(parsed - median) > 5 * spread
+"""

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwire.operators import rules as rule_ops
 from tripwire.operators import state as state_ops
-from tripwire.operators.judge import classify, governed, reading_columns
+from tripwire.operators.judge import classify, classify_each_operator, governed, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import checked_readings, invalid_readings
 from tripwire.schemas import ALERT, INVALID, READING_SCHEMA, RECORD_ONLY, RECORDED_OUTCOMES, RULE_SCHEMA, SNAPSHOT_SCHEMA
@@ -89,6 +89,25 @@ def replay_alert_job(
     return replay(spark, read_readings(spark, data_dir), read_rules(spark, data_dir), out, on_error=on_error)
 
 
+def multi_rule_alert_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The alert job with a low, a high and an equal limit per device type, each replaced only by its own kind.
+
+    Returns one row per reading and rule that fired. Under `out`, which must be missing or empty, it writes these as
+    `alerts/`, each device's last alerting reading as `device_state/`, and the invalid records and the readings whose
+    value cannot be judged as `quarantine/`.
+    """
+    out = run_folder(spark, "multi_rule_alert_job") if out is None else out
+    require_new_folder(spark, out)
+    readings = read_readings(spark, data_dir)
+    classify_each_operator(readings, read_rules(spark, data_dir)).write.parquet(f"{out}/judged")
+    log = spark.read.parquet(f"{out}/judged")
+    log.where(F.col("outcome") == ALERT).drop("outcome").write.parquet(f"{out}/alerts")
+    alerts = spark.read.parquet(f"{out}/alerts")
+    state_ops.device_state(alerts).write.parquet(f"{out}/device_state")
+    _quarantine(readings, log.dropDuplicates(["seq"])).write.parquet(f"{out}/quarantine")
+    return alerts
+
+
 def saved_device_state(spark: SparkSession, store: str, device: str, device_id: str | None = None) -> DataFrame:
     """The entries of one device type, or of one device, in the device state that the latest committed run saved.
 
@@ -248,3 +267,19 @@ def incremental_alert_run(spark: SparkSession, data_dir: str, store: str | None
     cut = median_position(read_readings(spark, data_dir), "seq")
     run_increment(spark, data_dir, store, 0, upto=cut)
     return run_increment(spark, data_dir, store, 1)
+
+
+# Reference SQL (DuckDB): one ASOF JOIN per operator, each with the rules of that operator only.
+MULTI_RULE_ALERT_JOB_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, id, name, value, "timestamp", device,
+    CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS INTEGER) END AS parsed
+  FROM device_readings WHERE id IS NOT NULL AND name IS NOT NULL AND "timestamp" IS NOT NULL
+    AND device IN ('PIR', 'CAMERA', 'SIREN', 'LIGHT', 'TEMPERATURE')
+), q AS (SELECT DISTINCT seq AS rule_seq, device, operator, value AS threshold FROM alert_rules),
+kinds AS (SELECT r.*, operator FROM r, (VALUES ('GREAT'), ('LESS'), ('EQUAL')) AS o(operator))
+SELECT k.seq, id, name, value, "timestamp", k.device, rule_seq, k.operator, threshold
+FROM kinds AS k ASOF JOIN q ON k.device = q.device AND k.operator = q.operator AND k.seq >= q.rule_seq
+WHERE (k.operator = 'GREAT' AND threshold > parsed) OR (k.operator = 'LESS' AND threshold < parsed)
+   OR (k.operator = 'EQUAL' AND threshold = parsed)
+"""
