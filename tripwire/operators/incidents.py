@@ -12,23 +12,32 @@ from tripwire.schemas import ALERT, QUIET
 def incidents(judged: DataFrame, buckets: SeqBuckets) -> DataFrame:
     """One row per incident: device, id, first_seq, last_seq, alerts and closed_seq (null while it is open).
 
-    `judged` has each reading once, with its outcome. The alerts of an incident
-    share the next quiet reading, which therefore names the incident. It is
-    looked up per (device, id, arrival bucket), so a device that sends a large
-    share of all readings is split. Only what touches the edge of a bucket, at
-    most two groups in each, is then matched across the buckets of a device.
+    `judged` has the readings with their outcomes; copies of one reading count
+    once. The alerts of an incident share the next quiet reading, which therefore
+    names the incident. It is looked up per (device, id, arrival bucket), so a
+    device that sends a large share of all readings is split. Only what touches
+    the edge of a bucket, at most two groups in each, is then matched across the
+    buckets of a device. Both windows run backwards in time: what comes next is
+    then a running value, where a frame of the following rows is read anew for
+    each row.
     """
     quiet_seq = F.when(F.col("outcome") == QUIET, F.col("seq"))
     alert_seq = F.when(F.col("outcome") == ALERT, F.col("seq"))
     counted = judged.where(F.col("outcome").isin(ALERT, QUIET)).select(
         "device", "id", "seq", buckets.of("seq").alias("bucket"), quiet_seq.alias("quiet"), alert_seq.alias("alert")
     )
-    arrival = Window.partitionBy("device", "id", "bucket").orderBy("seq")
-    onwards = arrival.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    whole = arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    next_quiet = F.first("quiet", ignorenulls=True)
+    backwards = Window.partitionBy("device", "id", "bucket").orderBy(F.col("seq").desc())
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_copy = F.coalesce(F.lag("seq").over(backwards) == F.col("seq"), F.lit(False))
     groups = (
-        counted.select("*", next_quiet.over(onwards).alias("closing"), next_quiet.over(whole).alias("first_quiet"))
+        counted.select(
+            "*",
+            F.last("quiet", ignorenulls=True).over(so_far).alias("closing"),
+            F.min("quiet").over(whole).alias("first_quiet"),
+            is_copy.alias("is_copy"),
+        )
+        .where("NOT is_copy")
         .groupBy("device", "id", "bucket", "closing", "first_quiet")
         .agg(F.min("alert").alias("first_seq"), F.max("alert").alias("last_seq"), F.count("alert").alias("alerts"))
         .where((F.col("alerts") > 0) | (F.col("closing") == F.col("first_quiet")))
@@ -37,11 +46,11 @@ def incidents(judged: DataFrame, buckets: SeqBuckets) -> DataFrame:
     inner = F.when(F.col("closing") != F.col("first_quiet"), F.col("closing"))
     later = (
         Window.partitionBy("device", "id", inner)
-        .orderBy("bucket", F.col("closing").asc_nulls_last())
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col("bucket").desc(), F.col("closing").desc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        groups.withColumn("closed_seq", F.first("closing", ignorenulls=True).over(later))
+        groups.withColumn("closed_seq", F.last("closing", ignorenulls=True).over(later))
         .groupBy("device", "id", "closed_seq")
         .agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"), F.sum("alerts").alias("alerts"))
         .where(F.col("alerts") > 0)

@@ -89,12 +89,15 @@ def classify(
     positions: DataFrame | None = None,
     on_error: str = "quarantine",
     broadcast_bytes: int = BROADCAST_BYTES,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """Valid readings, once each, with the rule in force, `parsed` and `outcome`. Without a rule, all fields of `rule` are null.
 
     Rules that take up to `broadcast_bytes` are looked up where the readings are. For more of them, or if `buckets`
     are given, both sides are shuffled by position; the buckets are planned from `positions` (default: the readings).
 
+    With `keep_copies`, copies of a reading may stay, for callers that count them once anyway; this saves a shuffle.
+
     Invalid readings (a missing field or an unknown device symbol) are left out;
     they are reported by validation, not judged. Unknown rule devices can never
     match a valid reading, so those rules are dropped before the shuffle.
@@ -107,7 +110,8 @@ def classify(
     if buckets is None:
         timeline = plan_timeline(known_rules, broadcast_bytes)
         if timeline is not None:
-            return drop_copies(judge(look_up_rules(valid, known_rules, timeline, ties=ties), on_error=on_error), ties=ties)
+            judged = judge(look_up_rules(valid, known_rules, timeline, ties=ties), on_error=on_error)
+            return judged if keep_copies else drop_copies(judged, ties=ties)
         buckets = plan_buckets(readings if positions is None else positions)  # unfiltered, so that only positions are read
     return judge(attach_rules(valid, known_rules, buckets, ties=ties), on_error=on_error)
 

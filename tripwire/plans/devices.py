@@ -40,7 +40,7 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's alerts grouped into incidents, which last until the device's next quiet reading."""
     readings = read_readings(spark, data_dir)
     buckets = plan_buckets(readings)
-    return incidents(classify(readings, read_rules(spark, data_dir), buckets=buckets), buckets)
+    return incidents(classify(readings, read_rules(spark, data_dir), keep_copies=True), buckets)
 
 
 def unusual_readings(spark: SparkSession, data_dir: str, *, spreads: float = 5) -> DataFrame:
