@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tripwire.operators.judge import classify
-from tripwire.plans import alerting, rules, state
+from tripwire.plans import alerting, devices, rules, state
 from tripwire.sources.tables import read_readings, read_rules
 
 
@@ -109,3 +109,11 @@ def test_outcomes_shuffle_the_parsed_value_not_its_text(spark, sf):
 def test_a_point_lookup_filters_the_scan(spark, sf):
     text = formatted(state.device_state_lookup_by_id(spark, sf, "PIR", "d1"))
     assert "EqualTo(device,PIR), EqualTo(id,d1)" in text
+
+
+def test_unusual_readings_are_neither_sorted_nor_shuffled_in_full(spark, sf):
+    plan = devices.unusual_readings(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("BroadcastHashJoin")
+    readings = below.split("BroadcastExchange")[0]
+    assert above.count("Exchange") == 1  # only the unusual ones, to drop copies
+    assert "device_readings.parquet" in readings and "Exchange" not in readings and "Sort" not in readings

@@ -9,11 +9,15 @@ from tripwire.functions.values import is_valid_reading, parse_int32
 from tripwire.operators.asof import plan_buckets
 from tripwire.operators.incidents import incidents
 from tripwire.operators.judge import classify, reading_columns
+from tripwire.operators.lookup import BROADCAST_BYTES
 from tripwire.plans.alerting import READING_OUTCOMES_SQL, judged
 from tripwire.schemas import ALERT
 from tripwire.sources.store import run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules
 
+# What a device's median and spread take in a hash table.
+_LEVEL_BYTES = 200
+
 
 def device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's latest valid reading, how it was judged, and the device's readings, alerts and last alert.
@@ -47,21 +51,27 @@ def unusual_readings(spark: SparkSession, data_dir: str, *, spreads: float = 5)
     """Readings further from their own device's median than `spreads` times the median distance from it.
 
     Both medians are exact. They are taken from the counts of each device's distinct values, so a device that sends a
-    large share of all readings adds no more than its values. With a spread of 0 every value but the median is unusual.
+    large share of all readings adds no more than its values. Copies of readings are dropped from the few columns that
+    this takes and, in full, only from the unusual readings. With a spread of 0 every value but the median is unusual.
     Rules play no part; readings that are invalid or hold no int32 are left out.
     """
     device = ["device", "id"]
     valid = read_readings(spark, data_dir).where(is_valid_reading()).withColumn("parsed", parse_int32("value"))
-    valid = valid.where("parsed IS NOT NULL").dropDuplicates(["seq"])
-    counts = valid.groupBy(*device, "parsed").agg(F.count(F.lit(1)).alias("n"))
-    counts = spark.read.parquet(write_version(counts, run_folder(spark, "value_counts")))
+    valid = valid.where("parsed IS NOT NULL")
+    single = valid.select("seq", *device, "parsed").distinct()
+    counts = single.groupBy(*device, "parsed").agg(F.count(F.lit(1)).alias("n"))
+    run = run_folder(spark, "unusual_readings")
+    counts = spark.read.parquet(write_version(counts, f"{run}/value_counts"))
     medians = counts.groupBy(*device).agg(F.percentile("parsed", 0.5, F.col("n")).alias("median"))
     distance = F.abs(F.col("parsed") - F.col("median"))
     distances = counts.join(medians, device).withColumn("distance", distance)
     # The median is the same in all rows of a device.
     levels = distances.groupBy(*device).agg(F.first("median").alias("median"), F.percentile("distance", 0.5, F.col("n")).alias("spread"))
+    levels = spark.read.parquet(write_version(levels, f"{run}/levels"))
+    # Either way the readings are not sorted for the join, and not shuffled unless there are very many devices.
+    levels = levels.hint("broadcast" if levels.count() * _LEVEL_BYTES <= BROADCAST_BYTES else "shuffle_hash")
     unusual = valid.join(levels, device).where(distance > F.lit(spreads) * F.col("spread"))
-    return unusual.select(*reading_columns(), "median", "spread")
+    return unusual.select(*reading_columns(), "median", "spread").dropDuplicates(["seq"])
 
 
 # Reference SQL (DuckDB): the latest valid reading and the counts of each device.
