@@ -45,7 +45,10 @@ class SeqBuckets:
         return first + buckets
 
     def of(self, seq: str = "seq") -> Column:
-        """The bucket of a position: a binary search over the ranges, then one division."""
+        """The bucket of a position: a binary search over the ranges, then one division.
+
+        The expression stays small, as Java only compiles the code of a step that is small enough.
+        """
 
         def search(ranges) -> str:
             if len(ranges) > 1:
@@ -54,8 +57,12 @@ class SeqBuckets:
             start, first, width, buckets = ranges[0]
             if buckets == 1:
                 return str(first)
-            last = min(start + width * buckets, 1 << 63) - 1
-            return f"{first} + int((greatest(least(`{seq}`, {last}L), {start}L) - ({start}L)) div {width}L)"
+            position = f"`{seq}`"  # within the range, unless that is the first or the last one
+            if ranges[0] == self.ranges[-1]:
+                position = f"least({position}, {min(start + width * buckets, 1 << 63) - 1}L)"
+            if ranges[0] == self.ranges[0]:
+                position = f"greatest({position}, {start}L)"
+            return f"{first} + int(({position} - ({start}L)) div {width}L)"
 
         return F.expr(search(self.ranges)).cast("int")
 
@@ -67,10 +74,14 @@ QUANTILES = sorted(
 )
 _SAMPLED_POSITIONS = 200_000
 _WIDEST_RANGE = 1 << 62  # differences of positions inside a divided range stay 64-bit
+_ALIKE = 1.25  # neighbouring ranges whose buckets differ by less in width are joined
 
 
 def buckets_between(cuts: list[int], shares: list[float], wanted: int) -> SeqBuckets:
-    """About `wanted` buckets that hold equal shares of the rows, given the positions `cuts` of the quantiles `shares`."""
+    """About `wanted` buckets that hold equal shares of the rows, given the positions `cuts` of the quantiles `shares`.
+
+    Where rows arrive evenly, neighbouring ranges are joined, so that few are left to search.
+    """
     ranges, start, share, bucket = [], cuts[0], 0.0, 0
     for cut, upto in zip(cuts[1:], shares[1:]):
         if cut < start:
@@ -79,6 +90,13 @@ def buckets_between(cuts: list[int], shares: list[float], wanted: int) -> SeqBuc
         parts = min(span, max(1, round(wanted * (upto - share)))) if span < _WIDEST_RANGE else 1
         width = -(-span // parts)
         parts = -(-span // width)
+        if ranges:
+            start_before, bucket_before, width_before, parts_before = ranges[-1]
+            joined, together = cut - start_before + 1, parts_before + parts
+            if joined < _WIDEST_RANGE and max(width, width_before) < _ALIKE * min(width, width_before):
+                ranges.pop()
+                start, bucket, width = start_before, bucket_before, -(-joined // together)
+                parts = -(-joined // width)
         ranges.append((start, bucket, width, parts))
         start, share, bucket = cut + 1, upto, bucket + parts
     return SeqBuckets(tuple(ranges))

@@ -81,13 +81,14 @@ def changelog(recorded_readings: DataFrame, buckets: SeqBuckets | None = None) -
     A device may hold a large share of all readings, so the lag runs per
     (device, id, arrival bucket); the first entry of a bucket takes the last
     seq of the device's previous non-empty bucket from a per-bucket table.
+    Copies of a reading follow each other there, and the first one stays.
     """
     base = recorded_readings.select("device", "id", "seq", *[c for c in READING_FIELDS if c not in ("device", "id")])
     if buckets is None:
         buckets = plan_buckets(base)
     tagged = base.withColumn("bucket", buckets.of("seq"))
     w = Window.partitionBy("device", "id", "bucket").orderBy("seq")
-    within = tagged.withColumn("_prev", F.lag("seq").over(w))
+    within = tagged.withColumn("_prev", F.lag("seq").over(w)).where("_prev IS NULL OR _prev <> seq")
     ends = tagged.groupBy("device", "id", "bucket").agg(F.max("seq").alias("_end"))
     carry = ends.withColumn(
         "_carry", F.lag("_end").over(Window.partitionBy("device", "id").orderBy("bucket"))

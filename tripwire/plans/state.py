@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.values import is_valid_reading
 from tripwire.operators import state as state_ops
-from tripwire.operators.asof import SeqBuckets, plan_buckets
+from tripwire.operators.asof import plan_buckets
 from tripwire.operators.judge import classify, reading_columns
 from tripwire.operators.positions import median_position
 from tripwire.operators.validation import invalid_snapshot_rows
@@ -17,12 +17,12 @@ from tripwire.sources.store import read_latest, run_folder, write_version
 from tripwire.sources.tables import read_readings, read_rules, read_snapshot
 
 
-def _recorded(spark: SparkSession, data_dir: str, upto: int | None = None, buckets: SeqBuckets | None = None) -> DataFrame:
+def _recorded(spark: SparkSession, data_dir: str, upto: int | None = None, *, keep_copies: bool = False) -> DataFrame:
     readings, rules = read_readings(spark, data_dir), read_rules(spark, data_dir)
     if upto is not None:
         readings = readings.where(F.col("seq") <= F.lit(upto))
         rules = rules.where(F.col("seq") <= F.lit(upto))
-    return state_ops.recorded(classify(readings, rules, buckets=buckets))
+    return state_ops.recorded(classify(readings, rules, keep_copies=keep_copies))
 
 
 def device_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def device_state_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = plan_buckets(read_readings(spark, data_dir))
     # The in-bucket lag and the per-bucket ends both read the recorded readings; the latter need no names or values.
     written = f"{run_folder(spark, 'device_state_changelog')}/recorded"
-    _recorded(spark, data_dir, buckets=buckets).select(*reading_columns()).write.parquet(written)
+    _recorded(spark, data_dir, keep_copies=True).select(*reading_columns()).write.parquet(written)
     return state_ops.changelog(spark.read.parquet(written), buckets)
 
 
