@@ -41,3 +41,13 @@ def test_the_timeline_is_broadcast_up_to_a_measured_size(spark):
     assert plan_timeline(prepare_rules(rules), 600_000) is None
     assert plan_timeline(prepare_rules(rules), 2_000_000).count <= 200
     assert plan_timeline(prepare_rules(rules.limit(0)), 0).count == 1
+
+
+def test_many_rules_without_their_texts_are_looked_up_in_place(spark):
+    """A rule takes little more than what it is judged by, whatever its texts; with these, so many are not broadcast."""
+    readings = spark.range(100).selectExpr("id AS seq", "'d' AS id", "'n' AS name", "'1' AS value", "0 AS timestamp", "'PIR' AS device")
+    rules = spark.range(3000).selectExpr(
+        "id * 7 AS seq", "'r' AS id", "repeat('n', 500) AS name", "0 AS state", "0 AS timestamp", "1 AS value", "'LESS' AS operator", "'PIR' AS device"
+    )
+    plans = [classify(readings, rules, broadcast_bytes=600_000, described=described)._jdf.queryExecution().executedPlan().toString() for described in (False, True)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]

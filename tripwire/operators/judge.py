@@ -27,10 +27,10 @@ from tripwire.schemas import ALERT, INVALID, NO_RULE, OPERATORS, QUIET, READING_
 from tripwire.sources.store import cut_lineage
 
 
-def rule_struct(*extra: str) -> Column:
-    """The rule fields carried by the as-of join, as one struct."""
-    names = ["seq", "id", "name", "state", "timestamp", "value", "operator", *extra]
-    return F.struct(*[F.col(n) for n in names])
+def rule_struct(*extra: str, described: bool = True) -> Column:
+    """The rule fields carried by the as-of join, as one struct: those that judge and, if `described`, the others."""
+    names = ["seq", "id", "name", "state", "timestamp", "value", "operator"] if described else ["seq", "value", "operator"]
+    return F.struct(*[F.col(n) for n in (*names, *extra)])
 
 
 def fires(operator: Column, threshold: Column, reading: Column) -> Column:
@@ -57,7 +57,7 @@ def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
     if on_error == "fail":
         invalid = F.raise_error(F.concat(F.lit("reading value is not an int32: seq="), F.col("seq").cast("string")))
     outcome = (
-        F.when(F.col("rule").isNull(), F.lit(NO_RULE))
+        F.when(F.col("rule.seq").isNull(), F.lit(NO_RULE))
         .when(~F.coalesce(known_operator(op), F.lit(False)), F.lit(RECORD_ONLY))
         .when(parsed.isNull(), invalid)
         .when(fires(op, threshold, parsed), F.lit(ALERT))
@@ -68,13 +68,13 @@ def judge(paired: DataFrame, *, on_error: str = "quarantine") -> DataFrame:
     return paired.select("*", outcome.alias("outcome"))
 
 
-def prepare_rules(rules: DataFrame, *, ties: tuple[str, ...] = ()) -> DataFrame:
+def prepare_rules(rules: DataFrame, *, ties: tuple[str, ...] = (), described: bool = True) -> DataFrame:
     """Rules of known device types shaped for the as-of join: seq, device, ties, rule.
 
     A rule carried over from an earlier run may sort by a position of its own
     (`seq`) while keeping its identity in `rule_seq`.
     """
-    struct = rule_struct(*ties)
+    struct = rule_struct(*ties, described=described)
     if "rule_seq" in rules.columns:
         struct = struct.withField("seq", F.coalesce(F.col("rule_seq"), F.col("seq")))
     return rules.where(known_device("device")).select("seq", "device", *ties, struct.alias("rule"))
@@ -90,12 +90,14 @@ def classify(
     on_error: str = "quarantine",
     broadcast_bytes: int = BROADCAST_BYTES,
     keep_copies: bool = False,
+    described: bool = False,
 ) -> DataFrame:
     """Valid readings, once each, with the rule in force, `parsed` and `outcome`. Without a rule, all fields of `rule` are null.
 
     Rules that take up to `broadcast_bytes` are looked up where the readings are. For more of them, or if `buckets`
     are given, both sides are shuffled by position; the buckets are planned from `positions` (default: the readings).
 
+    `rule` holds the rule's position, value and operator; with `described` also its id, name, state and timestamp.
     With `keep_copies`, copies of a reading may stay, for callers that count them once anyway; this saves a shuffle.
 
     Invalid readings (a missing field or an unknown device symbol) are left out;
@@ -106,7 +108,7 @@ def classify(
     valid = readings.where(is_valid_reading()).select(
         "seq", *ties, *READING_FIELDS, parse_int32("value").alias("parsed")
     )
-    known_rules = prepare_rules(rules, ties=ties)
+    known_rules = prepare_rules(rules, ties=ties, described=described)
     if buckets is None:
         timeline = plan_timeline(known_rules, broadcast_bytes)
         if timeline is not None:
@@ -125,7 +127,7 @@ def classify_each_operator(readings: DataFrame, rules: DataFrame, broadcast_byte
     """
     found = readings.where(is_valid_reading()).select("seq", *READING_FIELDS, parse_int32("value").alias("parsed"))
     for operator in OPERATORS:
-        own = prepare_rules(rules.where(F.col("operator") == operator))
+        own = prepare_rules(rules.where(F.col("operator") == operator), described=False)
         timeline = plan_timeline(own, broadcast_bytes)
         if timeline is None:
             found = attach_rules(found, own, plan_buckets(readings))
@@ -163,8 +165,8 @@ def governed(readings: DataFrame, rules: DataFrame, chosen: DataFrame, broadcast
     starts = stretches.select("device", F.col("rule_seq").alias("seq"), F.lit(True).alias("chosen"))
     ends = stretches.select("device", F.col("until_seq").alias("seq"), F.lit(False).alias("chosen"))
     edges = starts.unionByName(ends.where("seq IS NOT NULL")).groupBy("device", "seq").agg(F.max("chosen").alias("chosen"))
-    # Shaped like rules without texts, so that they are planned and looked up as rules are.
-    edges = edges.select("device", "seq", F.struct(F.lit("").alias("id"), F.lit("").alias("name"), "chosen").alias("rule"))
+    # Shaped like rules, so that they are planned and looked up as rules are.
+    edges = edges.select("device", "seq", F.struct("chosen").alias("rule"))
     timeline = plan_timeline(edges, broadcast_bytes)
     if timeline is None:
         found = attach_rules(readings, edges, plan_buckets(readings))

@@ -18,9 +18,9 @@ from tripwire.schemas import ALERT, INVALID, RECORD_ONLY
 from tripwire.sources.tables import read_readings, read_rules
 
 
-def judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid reading with its rule in force, `parsed` and `outcome`."""
-    return classify(read_readings(spark, data_dir), read_rules(spark, data_dir))
+def judged(spark: SparkSession, data_dir: str, *, described: bool = False) -> DataFrame:
+    """Every valid reading with its rule in force, `parsed` and `outcome`; with all fields of the rule if `described`."""
+    return classify(read_readings(spark, data_dir), read_rules(spark, data_dir), described=described)
 
 
 def reading_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def alerts_less(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid reading paired with the rule in force (all rule columns null if none)."""
-    return judged(spark, data_dir).select(
+    return judged(spark, data_dir, described=True).select(
         "seq",
         "device",
         F.col("rule.seq").alias("rule_seq"),
@@ -85,7 +85,7 @@ def record_without_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rule fired on which reading: the alert plus the rule's identity and threshold."""
     return (
-        judged(spark, data_dir)
+        judged(spark, data_dir, described=True)
         .where(F.col("outcome") == ALERT)
         .select(
             *reading_columns(),
