@@ -315,3 +315,22 @@ def test_a_job_with_several_rules_writes_state_and_quarantine(spark, sf):
     same(last, spark.read.parquet(f"{out}/device_state"))
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == quarantine.select("seq").distinct().count() > 0
+
+
+def test_the_first_run_shuffles_the_log_once_and_keeps_one_copy(spark, monkeypatch):
+    """Copies of a reading are dropped where the log is put in order, not in a shuffle before it."""
+    root = run_folder(spark, "test_one_shuffle")
+    readings = [(seq, "a", "n", "1", 0, "PIR") for seq in (5, 5, 7, 9, 9)]
+    spark.createDataFrame(readings, READING_SCHEMA).repartition(3).write.parquet(f"{root}/device_readings.parquet")
+    spark.createDataFrame([(1, "r", "n", 1, 0, 5, "GREAT", "PIR")], RULE_SCHEMA).write.parquet(f"{root}/alert_rules.parquet")
+    plans, write = {}, jobs.write_version
+
+    def spy(df, table, version=None):
+        plans[table.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, table, version)
+
+    monkeypatch.setattr(jobs, "write_version", spy)
+    changes = jobs.bring_up_to_date(spark, root, f"{root}/store")
+    assert "hashpartitioning(seq" not in plans["judged"]
+    assert sorted((row.seq, row.change) for row in changes.collect()) == [(5, "added"), (7, "added"), (9, "added")]
+    assert sorted(row.seq for row in jobs.saved_alerts(spark, f"{root}/store").collect()) == [5, 7, 9]

@@ -37,6 +37,8 @@ from tripwire.sources.tables import READINGS_TABLE, RULES_TABLE, read_readings,
 _PROGRESS_SCHEMA = StructType([StructField(c, LongType()) for c in ("upto", "run_id")])
 # Readings that alerted or were recorded, as they arrived.
 _LOG_SCHEMA = StructType([*READING_SCHEMA.fields, StructField("outcome", StringType())])
+# The same with the outcome that was saved before, if any.
+_COMPARED_SCHEMA = StructType([*_LOG_SCHEMA.fields, StructField("before", StringType())])
 _DEVICE = ["device", "id"]
 _ACTIVE_RULES_SCHEMA = StructType(
     [StructField("device", RULE_SCHEMA["device"].dataType), StructField("rule_seq", LongType())]
@@ -226,23 +228,28 @@ def bring_up_to_date(spark: SparkSession, data_dir: str, store: str) -> DataFram
         affected = affected.unionByName(governed(read_readings(spark, data_dir), rules, new_rules))
 
     stays = F.col("outcome").isin(*RECORDED_OUTCOMES)
-    judged = classify(affected, rules).select(*reading_columns(), "outcome")
+    # The first run keeps copies until the log is put in order, so its readings are shuffled once.
+    judged = classify(affected, rules, keep_copies=version == 0).select(*reading_columns(), "outcome")
     judged = judged if version else judged.where(stays)  # at first there is nothing that a quiet reading could undo
-    judged = spark.read.schema(_LOG_SCHEMA).parquet(write_version(judged, f"{store}/judged", version))
     saved_log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], version - 1)
-    before = saved_log.join(judged.select("seq"), "seq", "left_semi").select("seq", F.col("outcome").alias("before"))
-    compared = judged.join(before, "seq", "left")
+    compared = judged.join(saved_log.select("seq", F.col("outcome").alias("before")), "seq", "left")
+    compared = spark.read.schema(_COMPARED_SCHEMA).parquet(write_version(compared, f"{store}/judged", version))
+
+    entries = compared.where(stays | F.col("before").isNotNull()).withColumn("gone", ~stays)
+    write_layer(entries, f"{store}/log", _LOG_SCHEMA, ["seq"], version, copies=version == 0)
+    log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], version)
+    if version == 0:
+        compared = log.withColumn("before", F.lit(None).cast("string"))  # the same readings, without copies
 
     alerting, alerted = F.col("outcome") == ALERT, F.coalesce(F.col("before") == ALERT, F.lit(False))
     change = F.when(alerting & ~alerted, "added").when(~alerting & alerted, "withdrawn")
     changes = compared.select(*reading_columns(), change.alias("change")).where("change IS NOT NULL")
     changes = write_version(changes, f"{store}/changes", version)
 
-    entries = compared.where(stays | F.col("before").isNotNull()).withColumn("gone", ~stays)
-    write_layer(entries, f"{store}/log", _LOG_SCHEMA, ["seq"], version)
     undone = compared.where(~stays & F.col("before").isNotNull()).select(*_DEVICE).distinct()
-    log = read_layers(spark, f"{store}/log", _LOG_SCHEMA, ["seq"], version)
-    latest = state_ops.device_state(judged.where(stays).unionByName(log.join(undone, _DEVICE, "left_semi").select(*judged.columns)))
+    # Aggregated before it is joined, so that one row per device is shuffled and not the whole log.
+    fallen_back = state_ops.device_state(log).join(undone, _DEVICE, "left_semi")
+    latest = state_ops.device_state(compared.where(stays)).join(undone, _DEVICE, "left_anti").unionByName(fallen_back)
     saved_state = read_layers(spark, f"{store}/device_state", SNAPSHOT_SCHEMA, _DEVICE, version - 1)
     changed = state_ops.newer_entries(saved_state.join(undone, _DEVICE, "left_anti"), latest)
     emptied = undone.join(latest.select(*_DEVICE), _DEVICE, "left_anti").withColumn("gone", F.lit(True))

@@ -36,9 +36,12 @@ def read_layers(spark: SparkSession, table: str, schema: StructType, keys: list[
     return base.join(changed.select(*keys), keys, "left_anti").select(*schema.names).unionByName(present)
 
 
-def write_layer(changes: DataFrame, table: str, schema: StructType, keys: list[str], version: int) -> str:
+def write_layer(
+    changes: DataFrame, table: str, schema: StructType, keys: list[str], version: int, *, copies: bool = False
+) -> str:
     """Write `changes`, one row per key with the boolean `gone`, as `version` and return its folder.
 
+    With `copies`, rows may be there several times and are written once. This takes no shuffle of its own.
     Versions are written in turn; writing the newest one again replaces it.
     """
     if version % MERGE_EVERY == 0:
@@ -47,4 +50,6 @@ def write_layer(changes: DataFrame, table: str, schema: StructType, keys: list[s
         changes = kept.select(*schema.names).unionByName(changes.where("NOT gone").select(*schema.names))
     else:
         changes = changes.select(*schema.names, "gone")
-    return write_version(changes.repartitionByRange(*keys).sortWithinPartitions(*keys), table, version)
+    ordered = changes.repartitionByRange(*keys)
+    ordered = ordered.dropDuplicates(keys) if copies else ordered
+    return write_version(ordered.sortWithinPartitions(*keys), table, version)
