@@ -12,6 +12,7 @@ from tripwire.plans import alerting, messages, rules, state, streams
 from tripwire.sources import store
 from tripwire.sources.messages import with_arrival
 from tripwire.sources.store import run_folder
+from tripwire.sources.tables import read_readings
 from tripwire.streaming.alert_job import start_state_query
 
 
@@ -235,3 +236,14 @@ def test_only_the_version_before_a_micro_batch_is_looked_up(spark, monkeypatch):
         store.write_version(spark.range(version + 1), table, version)
     monkeypatch.setattr(store, "committed_versions", lambda *_: pytest.fail("listed all versions"))
     assert store.read_latest(spark, table, before=3).count() == 3
+
+
+def test_a_slice_of_the_readings_skips_row_groups_outside_it(spark):
+    folder = run_folder(spark, "test_slices")
+    spark.range(3000).selectExpr("id * 100 AS seq", "'a' AS id").write.parquet(f"{folder}/device_readings.parquet")
+    readings = read_readings(spark, folder)
+    bounds = streams.slice_bounds(readings, "seq", 3)
+    parts = [readings.where(streams._in_slice("seq", bounds, i)) for i in range(3)]
+    assert f"GreaterThan(seq,{bounds[0]})" in parts[1]._jdf.queryExecution().executedPlan().toString()
+    counts = [part.count() for part in parts]
+    assert sum(counts) == 3000 and max(counts) < 1.1 * min(counts)

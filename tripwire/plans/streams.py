@@ -31,6 +31,7 @@ from tripwire.streaming.alert_job import (
 from tripwire.streaming.topic_job import start_topic_job
 
 _ROWS_PER_SLICE = 100_000_000
+_SAMPLED_POSITIONS = 200_000
 
 
 @dataclass(frozen=True)
@@ -59,18 +60,25 @@ class StreamRun:
         return f"{self.root}/landing/{name}"
 
 
-def slice_bounds(df: DataFrame, column: str, slices: int) -> list[float]:
-    """Inner cut points that split `column` into about equal slices (approximate quantiles).
+def slice_bounds(df: DataFrame, column: str, slices: int) -> list[int]:
+    """Inner cut points that split `column` into about equal slices.
 
     Large tables get more slices than asked for, since a slice is one micro-batch.
+    The cuts are quantiles of about 200,000 positions: they only balance the slices.
+    They are integers like the positions, so that a slice reads only the row groups that overlap it.
     """
-    slices = max(slices, math.ceil(df.count() / _ROWS_PER_SLICE))
+    positions = df.select(column)
+    rows = positions.count()
+    slices = max(slices, math.ceil(rows / _ROWS_PER_SLICE))
     if slices <= 1:
         return []
-    return sorted(set(df.approxQuantile(column, [i / slices for i in range(1, slices)], 0.001)))
+    if rows > _SAMPLED_POSITIONS:
+        positions = positions.sample(_SAMPLED_POSITIONS / rows, seed=0)
+    cuts = positions.agg(F.percentile_approx(column, [i / slices for i in range(1, slices)], 10_000)).first()[0]
+    return sorted(set(cuts or []))
 
 
-def _in_slice(column: str, bounds: list[float], i: int):
+def _in_slice(column: str, bounds: list, i: int):
     cond = F.lit(True)
     if i > 0:
         cond = cond & (F.col(column) > F.lit(bounds[i - 1]))
