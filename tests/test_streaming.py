@@ -247,3 +247,14 @@ def test_a_slice_of_the_readings_skips_row_groups_outside_it(spark):
     assert f"GreaterThan(seq,{bounds[0]})" in parts[1]._jdf.queryExecution().executedPlan().toString()
     counts = [part.count() for part in parts]
     assert sum(counts) == 3000 and max(counts) < 1.1 * min(counts)
+
+
+def test_a_slice_of_the_messages_skips_row_groups_outside_it(spark):
+    folder = run_folder(spark, "test_message_slices")
+    rows = spark.range(3000).selectExpr("'devices.state' AS topic", "0 AS partition", "id AS offset", "timestamp_micros(id * 7) AS timestamp")
+    rows.write.parquet(f"{folder}/reading_messages.parquet")
+    topic = messages.reading_messages(spark, folder)
+    bounds = streams.message_bounds(topic, 3)
+    parts = [topic.where(streams._in_slice("timestamp", bounds, i)) for i in range(3)]
+    assert "GreaterThan(timestamp,1970" in parts[1]._jdf.queryExecution().executedPlan().toString()
+    assert sum(part.count() for part in parts) == 3000

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators.judge import reading_columns
@@ -78,6 +78,11 @@ def slice_bounds(df: DataFrame, column: str, slices: int) -> list[int]:
     return sorted(set(cuts or []))
 
 
+def message_bounds(messages: DataFrame, slices: int) -> list[Column]:
+    """The same cuts as timestamps. Files store these, not the positions computed from them, so scans can skip row groups."""
+    return [F.timestamp_micros(F.lit(cut)) for cut in slice_bounds(with_arrival(messages), "seq", slices)]
+
+
 def _in_slice(column: str, bounds: list, i: int):
     cond = F.lit(True)
     if i > 0:
@@ -123,12 +128,12 @@ def replay_tables(
 def replay_messages(spark: SparkSession, data_dir: str, slices: int = 4, run: StreamRun | None = None) -> StreamRun:
     """Stream the reading and rule topics (Parquet stand-ins) through the job in arrival-ordered slices."""
     run = run or StreamRun(run_folder(spark, "stream_message_job"))
-    reading_rows = with_arrival(read_topic(spark, READING_TOPIC, path=table_path(data_dir, READING_MESSAGES_TABLE)))
-    rule_rows = with_arrival(read_topic(spark, RULE_TOPIC, path=table_path(data_dir, RULE_MESSAGES_TABLE)))
-    bounds = slice_bounds(reading_rows, "seq", slices)
+    readings = read_topic(spark, READING_TOPIC, path=table_path(data_dir, READING_MESSAGES_TABLE))
+    rules = read_topic(spark, RULE_TOPIC, path=table_path(data_dir, RULE_MESSAGES_TABLE))
+    bounds = message_bounds(readings, slices)
     for i in range(len(bounds) + 1):
-        reading_rows.where(_in_slice("seq", bounds, i)).drop("seq").write.mode("append").parquet(run.landing("readings"))
-        rule_rows.where(_in_slice("seq", bounds, i)).drop("seq").write.mode("append").parquet(run.landing("rules"))
+        readings.where(_in_slice("timestamp", bounds, i)).write.mode("append").parquet(run.landing("readings"))
+        rules.where(_in_slice("timestamp", bounds, i)).write.mode("append").parquet(run.landing("rules"))
         start_topic_job(
             spark, run.store, f"{run.root}/checkpoints", reading_path=run.landing("readings"),
             rule_path=run.landing("rules"), available_now=True,
