@@ -186,9 +186,13 @@ class JudgeMicroBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store, ties = self.store, self.ties
-        batch = batch.persist()
+        # Reading fields are kept as columns of their own: they are stored compressed, and a step decodes only those it uses.
+        fields = [F.col(f"reading.{c}").alias(f"reading_{c}") for c in READING_FIELDS]
+        batch = batch.select("seq", *ties, "kind", *fields, "rule", "failure").persist()
         try:
-            readings = batch.where(F.col("kind") == _KIND_READING).select("seq", *ties, "reading.*")
+            readings = batch.where(F.col("kind") == _KIND_READING).select(
+                "seq", *ties, *[F.col(f"reading_{c}").alias(c) for c in READING_FIELDS]
+            )
             new_rules = batch.where(F.col("kind") == _KIND_RULE).select(
                 F.col("seq").alias("rule_seq"), *ties, *[F.col(f"rule.{c}").alias(c) for c in ("device", *_RULE_VALUES)]
             )
